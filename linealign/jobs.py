@@ -218,3 +218,123 @@ def char_confusions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def edition_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much each edition serves as a witness."""
     return stats.edition_usage(_aligned(spark, tables_dir))
+
+
+# ---- editions ----------------------------------------------------------------------
+
+from linealign.functions import cleaning as C  # noqa: E402
+from linealign.sources import editions as E  # noqa: E402
+
+
+def _edition_files(spark, tables_dir):
+    return load_table(spark, tables_dir, "edition_files")
+
+
+def strip_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Editions with #META header lines and the format marker removed."""
+    return E.transform_editions(_edition_files(spark, tables_dir), C.strip_headers)
+
+
+def strip_milestones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Editions with page markers and milestones removed."""
+    return E.transform_editions(_edition_files(spark, tables_dir), C.strip_milestones)
+
+
+def strip_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Editions with combining marks removed."""
+    return E.transform_editions(_edition_files(spark, tables_dir), C.strip_marks)
+
+
+def blank_punctuation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Editions with punctuation replaced by spaces."""
+    return E.transform_editions(_edition_files(spark, tables_dir), C.blank_punctuation)
+
+
+def squeeze_spaces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Editions with runs of spaces collapsed and spaces around newlines removed."""
+    return E.transform_editions(_edition_files(spark, tables_dir), C.squeeze_spaces)
+
+
+def import_editions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean edition table ``(id, text)``."""
+    return E.import_editions(_edition_files(spark, tables_dir))
+
+
+def validate_edition_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edition files that cannot be labels, with the reason."""
+    return E.edition_problems(_edition_files(spark, tables_dir))
+
+
+# ---- page scans --------------------------------------------------------------------
+
+from linealign.sources import images as I  # noqa: E402
+
+
+def _image_files(spark, tables_dir):
+    return load_table(spark, tables_dir, "image_files")
+
+
+def page_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scans to recognise with their book and first-round OCR output path."""
+    return I.page_catalog(_image_files(spark, tables_dir), "print")
+
+
+def page_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recognition batches of 100 pages per book."""
+    return I.page_batches(I.page_catalog(_image_files(spark, tables_dir), "print"), 100)
+
+
+def pending_ocr_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scans whose first-round OCR output does not exist yet."""
+    catalog = I.page_catalog(_image_files(spark, tables_dir), "print")
+    return I.pending_pages(catalog, load_table(spark, tables_dir, "alto_files").select("path"))
+
+
+def image_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Format and PNG pixel size of each scan."""
+    return I.image_sizes(_image_files(spark, tables_dir))
+
+
+def rescale_boxes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scale factor from ALTO coordinates to each page's scan, or why the page is skipped."""
+    return I.rescale_boxes(_scored(spark, tables_dir), _image_files(spark, tables_dir))
+
+
+# ---- ALTO files --------------------------------------------------------------------
+
+from linealign.operators import layout as L  # noqa: E402
+from linealign.sources import alto as X  # noqa: E402
+
+
+def _alto_words(spark, tables_dir):
+    return X.alto_words(X.parse_alto_files(load_table(spark, tables_dir, "alto_files")))
+
+
+def validate_alto_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """OCR files the ingest cannot read, with the first reason found."""
+    return X.alto_problems(X.parse_alto_files(load_table(spark, tables_dir, "alto_files")))
+
+
+def read_alto_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per word of each valid ALTO file."""
+    return X.read_alto_words(load_table(spark, tables_dir, "alto_files"))
+
+
+def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plain text of each valid ALTO file."""
+    return L.page_text(_alto_words(spark, tables_dir))
+
+
+def line_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Span of each OCR line in its page text."""
+    return L.line_spans(_alto_words(spark, tables_dir))
+
+
+def word_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Span and box of each OCR word with coordinates."""
+    return L.word_regions(_alto_words(spark, tables_dir))
+
+
+def ingest_alto_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page documents of the valid ALTO files."""
+    return L.page_documents(_alto_words(spark, tables_dir))

@@ -78,3 +78,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def ensure_dir(path: str) -> str:
     os.makedirs(local_path(path), exist_ok=True)
     return path
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send the functions of ``module_name`` to Python workers by value.
+
+    Workers then need not be able to import this package (for example when the
+    application is started from another directory or the package is not installed
+    on the executors).
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
