@@ -338,3 +338,40 @@ def word_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_alto_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page documents of the valid ALTO files."""
     return L.page_documents(_alto_words(spark, tables_dir))
+
+
+# ---- alignment input and n-grams ---------------------------------------------------
+
+from linealign.operators import grams as GR  # noqa: E402
+from linealign.plans import corpus as CO  # noqa: E402
+
+
+def _alignment_documents(spark, tables_dir):
+    return CO.alignment_documents(_aligned(spark, tables_dir), E.import_editions(_edition_files(spark, tables_dir)))
+
+
+def char_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Character 7-grams of page texts and clean editions."""
+    return GR.char_ngrams(_alignment_documents(spark, tables_dir), 7)
+
+
+def candidate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edition/page pairs sharing at least 5 rare 7-grams."""
+    return GR.candidate_pairs(_alignment_documents(spark, tables_dir), 7, 5, 100)
+
+
+def frequent_grams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """7-grams in more than 100 documents."""
+    return GR.frequent_grams(_alignment_documents(spark, tables_dir), 7, 100)
+
+
+def tag_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """OCR page documents (ref 0) and clean editions (ref 1) in one table, written partitioned by ref."""
+    from linealign.session import new_work_dir
+
+    pages = L.page_documents(_alto_words(spark, tables_dir))
+    editions = E.import_editions(_edition_files(spark, tables_dir))
+    corpus = CO.tag_corpus(pages, editions)
+    out = out_dir or new_work_dir(spark, "corpus")
+    CO.write_corpus(corpus, out)
+    return spark.read.parquet(out).select("id", F.col("ref").cast("int").alias("ref"), "text")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linealign.functions import alignment as A
+from linealign.session import spread
 
 _EMPTY_REGIONS = "array<struct<start:int,length:int,coords:struct<x:int,y:int,w:int,h:int,b:int>>>"
 
@@ -85,7 +86,7 @@ def placed_lines(docs: DataFrame, min_line: int = 5, fields: tuple[str, ...] = (
     transform as an inferred filter under the generator.
     """
     extra = list(fields)
-    witnessed = with_layout(docs).select(
+    witnessed = spread(with_layout(docs), "id").select(
         "id", *extra, F.size("lines").alias("nlines"), "pages", "lineIDs", _flat_regions().alias("regions"),
         F.filter(
             F.transform(

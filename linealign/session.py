@@ -92,3 +92,16 @@ def ship_by_value(module_name: str) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` by ``key`` when it has fewer partitions than the cluster has cores.
+
+    Heavy per-row work (XML parsing, per-character array work) on a handful of large
+    files would otherwise run on a few cores. A large input already arrives in many
+    splits and is left alone, so this adds no shuffle at scale.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism, key)
+    return df

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linealign.session import ship_by_value
+from linealign.session import ship_by_value, spread
 
 ship_by_value(__name__)
 
@@ -113,7 +113,7 @@ def parse_alto_files(files: DataFrame) -> DataFrame:
     placeholders for an empty line (null ``word_no``), page (null ``line_no``) or file
     (null ``page_no``).
     """
-    xml = files.filter(F.col("path").endswith(".xml")).select("path", "content")
+    xml = spread(files.filter(F.col("path").endswith(".xml")).select("path", "content"), "path")
     return xml.mapInArrow(_parse_batches, PARSED_SCHEMA)
 
 
