@@ -375,3 +375,141 @@ def tag_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     out = out_dir or new_work_dir(spark, "corpus")
     CO.write_corpus(corpus, out)
     return spark.read.parquet(out).select("id", F.col("ref").cast("int").alias("ref"), "text")
+
+
+# ---- training sets -----------------------------------------------------------------
+
+from linealign.operators import training as T  # noqa: E402
+
+
+def split_dataset(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train/validation split of the best label per line box, written as one set per split."""
+    from linealign.session import new_work_dir
+
+    rows = T.split_dataset(_best_per_box(spark, tables_dir), S.BOX_KEY)
+    out = out_dir or new_work_dir(spark, "dataset")
+    T.write_splits(rows.select(*S.BOX_KEY, "srcText", "split"), out)
+    return spark.read.parquet(out).select(*S.BOX_KEY, "split")
+
+
+def _normalized(spark, tables_dir):
+    best = _best_per_box(spark, tables_dir)
+    return best.select(*S.BOX_KEY, T.normalize_label(F.col("srcText")).alias("label"))
+
+
+def normalize_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels normalised as the trainer does: NFD and collapsed whitespace."""
+    return _normalized(spark, tables_dir)
+
+
+def new_characters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label characters the base print model lacks, with counts."""
+    alphabet = load_table(spark, tables_dir, "model_alphabet").filter(F.col("model") == "print-base")
+    return T.new_characters(_normalized(spark, tables_dir), alphabet, S.BOX_KEY)
+
+
+# ---- exports -----------------------------------------------------------------------
+
+from linealign.plans import export as EX  # noqa: E402
+
+_FIRST_ROUND = "print/"
+
+
+def _first_round(spark, tables_dir):
+    return _scored(spark, tables_dir).filter(F.col("id").startswith(_FIRST_ROUND))
+
+
+def _out(spark, out_dir, purpose):
+    from linealign.session import new_work_dir
+
+    return out_dir or new_work_dir(spark, purpose)
+
+
+def export_training_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = None, base: str = "") -> DataFrame:
+    """First-round scored lines as new ALTO training pages, best label per line box."""
+    pages = EX.training_pages(_first_round(spark, tables_dir))
+    return EX.write_training_pages(pages, _out(spark, out_dir, "training-pages"), base)
+
+
+def export_training_pages_capped(spark: SparkSession, tables_dir: str, out_dir: str | None = None, base: str = "") -> DataFrame:
+    """As the first-round export, with at most the best 1000 lines per book."""
+    pages = EX.training_pages(_first_round(spark, tables_dir), n=1000)
+    return EX.write_training_pages(pages, _out(spark, out_dir, "training-pages-capped"), base)
+
+
+def export_union_training_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = None, base: str = "") -> DataFrame:
+    """Scored lines of all rounds merged and exported as ALTO training pages."""
+    pages = EX.training_pages(_scored(spark, tables_dir))
+    return EX.write_training_pages(pages, _out(spark, out_dir, "training-pages-union"), base)
+
+
+def export_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total lines and written lines of the first-round export, without writing files."""
+    return EX.export_totals(EX.page_summary(EX.training_pages(_first_round(spark, tables_dir))))
+
+
+def training_manifest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The list of training pages written by the all-rounds export."""
+    out = _out(spark, out_dir, "training-pages-union")
+    export_union_training_pages(spark, tables_dir, out)
+    return EX.read_manifest(spark, out)
+
+
+def export_patched_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Original OCR files patched with the winning labels of their lines."""
+    patches = EX.file_patches(_scored(spark, tables_dir))
+    files = load_table(spark, tables_dir, "alto_files")
+    return EX.write_patched_pages(patches, files, _out(spark, out_dir, "patched-pages"))
+
+
+def apply_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each line of each patched OCR file, the label it receives, or none."""
+    patches = EX.file_patches(_scored(spark, tables_dir))
+    files = load_table(spark, tables_dir, "alto_files")
+    targets = files.join(patches.select(F.col("id").alias("path")), "path", "left_semi")
+    words = X.alto_words(X.parse_alto_files(targets))
+    return EX.label_assignments(words, patches)
+
+
+# ---- label merging and streams -----------------------------------------------------
+
+from linealign.plans import merge as MG  # noqa: E402
+
+# Recognition rounds in the order they are merged.
+ROUNDS = ("print", "gen1-print", "gen2-print")
+
+
+def merge_round_labels(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """One label per physical line, upserting the rounds in order; finished rounds are skipped on resume."""
+    state = _out(spark, state_dir, "round-labels")
+    scored = _scored(spark, tables_dir)
+    for name in ROUNDS:
+        MG.merge_round(spark, state, name, scored.filter(S.round_key("id") == name))
+    return MG.current_labels(spark, state)
+
+
+def stream_ocr_progress(spark: SparkSession, landing_dir: str, state_dir: str | None = None,
+                        fmt: str = "parquet") -> DataFrame:
+    """Run the OCR progress stream over everything landed in ``landing_dir``; return the totals."""
+    from linealign.schemas import FILE_LISTING
+    from linealign.streaming import progress
+
+    state = _out(spark, state_dir, "ocr-progress")
+    listing = spark.readStream.schema(FILE_LISTING).format(fmt).load(landing_dir)
+    query = progress.start_ocr_progress(listing.drop("content"), f"{state}/totals", f"{state}/checkpoint")
+    query.awaitTermination()
+    return progress.read_ocr_progress(spark, f"{state}/totals")
+
+
+def stream_ingest_alto(spark: SparkSession, landing_dir: str, state_dir: str | None = None,
+                       fmt: str = "parquet") -> DataFrame:
+    """Run the ALTO ingest stream over everything landed in ``landing_dir``; return the ingested files."""
+    from linealign.schemas import FILE_LISTING
+    from linealign.streaming import ingest
+
+    state = _out(spark, state_dir, "alto-ingest")
+    listing = spark.readStream.schema(FILE_LISTING).format(fmt).load(landing_dir)
+    query = ingest.start_alto_ingest(listing, f"{state}/pages", f"{state}/quarantine", f"{state}/checkpoint")
+    query.awaitTermination()
+    docs = ingest.read_ingested(spark, f"{state}/pages")
+    return docs.select("id", "text", F.size("lineIDs").cast("int").alias("n_lines"), "modificationTime")
