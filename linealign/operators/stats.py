@@ -154,7 +154,7 @@ SELECT s AS src_char, d AS dst_char, count(*) AS n FROM c WHERE s <> d GROUP BY
 EDITION_USAGE_SQL = """
 WITH l AS (SELECT id, unnest(lines) AS line, generate_subscripts(lines, 1) AS ln FROM aligned_docs),
 w AS (SELECT id, ln, line.wits AS wits FROM l WHERE len(line.wits) > 0),
-e AS (SELECT DISTINCT id, ln, unnest(list_transform(wits, x -> x.id)) AS edition,
+e AS (SELECT DISTINCT id, ln, unnest(list_transform(wits, lambda x: x.id)) AS edition,
              wits[1].id AS primary_id, wits[1].matches AS pm FROM w)
 SELECT edition,
        count(*) FILTER (WHERE edition = primary_id) AS n_primary,
