@@ -513,3 +513,43 @@ def stream_ingest_alto(spark: SparkSession, landing_dir: str, state_dir: str | N
     query.awaitTermination()
     docs = ingest.read_ingested(spark, f"{state}/pages")
     return docs.select("id", "text", F.size("lineIDs").cast("int").alias("n_lines"), "modificationTime")
+
+
+# ---- alignment and the whole build -------------------------------------------------
+
+from linealign.plans import align as AL  # noqa: E402
+
+
+def align_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid OCR pages of alto_files aligned with the clean editions (aligned documents)."""
+    pages = L.page_documents(_alto_words(spark, tables_dir))
+    editions = E.usable_editions(_edition_files(spark, tables_dir))
+    return AL.aligned_documents(pages, editions)
+
+
+def build_training_set(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest, align and score each round's OCR, merge the rounds, export training pages.
+
+    Rounds are the first path segment of the OCR files. Returns the written pages.
+    """
+    from linealign.plans.corpus import tag_corpus as tag
+    from linealign.session import cut_lineage
+
+    out = _out(spark, out_dir, "training-set")
+    pages = cut_lineage(L.page_documents(_alto_words(spark, tables_dir)))
+    editions = cut_lineage(E.usable_editions(_edition_files(spark, tables_dir)))
+    CO.write_corpus(tag(pages.select("id", "text"), editions), f"{out}/corpus")
+    scored = []
+    for name in ROUNDS:
+        round_pages = pages.filter(S.round_key("id") == name)
+        aligned = AL.aligned_documents(round_pages, editions)
+        scored.append(witness.score_lines(aligned))
+    lines = scored[0]
+    for more in scored[1:]:
+        lines = lines.unionByName(more)
+    lines.write.mode("overwrite").parquet(f"{out}/lines")
+    merged = spark.read.parquet(f"{out}/lines")
+    written = EX.write_training_pages(EX.training_pages(merged), f"{out}/pages")
+    T.write_splits(T.split_dataset(EX.training_pages(merged).select("img", "width", "height"), ["img", "width", "height"]),
+                   f"{out}/splits")
+    return written
