@@ -102,6 +102,10 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     files would otherwise run on a few cores. A large input already arrives in many
     splits and is left alone, so this adds no shuffle at scale.
     """
+    if "Exchange" in df._jdf.queryExecution().executedPlan().toString():
+        # Already shuffled: the shuffle sets the parallelism. Asking an adaptive plan
+        # for its partitions would run its shuffle stages early.
+        return df
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism, key)
