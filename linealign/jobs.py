@@ -483,8 +483,7 @@ def merge_round_labels(spark: SparkSession, tables_dir: str, state_dir: str | No
     """One label per physical line, upserting the rounds in order; finished rounds are skipped on resume."""
     state = _out(spark, state_dir, "round-labels")
     scored = _scored(spark, tables_dir)
-    for name in ROUNDS:
-        MG.merge_round(spark, state, name, scored.filter(S.round_key("id") == name))
+    MG.merge_rounds(spark, state, [(name, scored.filter(S.round_key("id") == name)) for name in ROUNDS])
     return MG.current_labels(spark, state)
 
 

@@ -32,6 +32,14 @@ def round_key(id_col) -> Column:
     return F.substring_index(c, "/", 1)
 
 
+def union_rounds(*rounds: DataFrame) -> DataFrame:
+    """All rows of several rounds' scored lines (union all, matched by column name)."""
+    out = rounds[0]
+    for more in rounds[1:]:
+        out = out.unionByName(more, allowMissingColumns=True)
+    return out
+
+
 def training_filter(lines: DataFrame, predicate: str = DEFAULT_FILTER) -> DataFrame:
     """Keep scored lines that satisfy ``predicate``, any SQL boolean expression over their columns."""
     return lines.filter(F.expr(predicate))

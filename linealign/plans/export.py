@@ -63,6 +63,37 @@ def write_file_atomically(target: str, data: bytes) -> None:
     os.replace(tmp, target)
 
 
+_FILE_RESULT = pa.schema([("path", pa.string()), ("status", pa.string())])
+
+
+def write_files(files: DataFrame, out_dir: str, path_col: str = "path", content_col: str = "content") -> DataFrame:
+    """Write each row's content (bytes or text, UTF-8) to ``<out_dir>/<path>``; returns ``path, status``.
+
+    Parent folders are created; paths that would leave ``out_dir`` are refused.
+    """
+    root = local_path(out_dir)
+
+    def write(batches):
+        for batch in batches:
+            out = {"path": [], "status": []}
+            for row in batch.to_pylist():
+                target = safe_target(root, row[path_col] or "")
+                data = row[content_col]
+                if target is None:
+                    status = "rejected_path"
+                elif data is None:
+                    status = "no_content"
+                else:
+                    write_file_atomically(target, data.encode("utf-8") if isinstance(data, str) else data)
+                    status = "written"
+                out["path"].append(row[path_col])
+                out["status"].append(status)
+            yield pa.RecordBatch.from_pydict(out, schema=_FILE_RESULT)
+
+    return files.select(F.col(path_col).alias(path_col), F.col(content_col).alias(content_col)).mapInArrow(
+        write, "path string, status string")
+
+
 # ---- new training pages ------------------------------------------------------------
 
 def _fmt(value, scale):

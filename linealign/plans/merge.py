@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from linealign.operators import selection as S
+from linealign.session import path_exists
 
 LABEL_COLUMNS = ["img", "lineID", "id", "srcText", "matchRate"]
 _LOG_SCHEMA = "round string, version int"
 
 
 def _log(spark: SparkSession, state_dir: str) -> list:
+    if not path_exists(spark, f"{state_dir}/log"):
+        return []
     try:
         return spark.read.schema(_LOG_SCHEMA).json(f"{state_dir}/log").collect()
     except AnalysisException:
@@ -34,6 +37,7 @@ def merged_rounds(spark: SparkSession, state_dir: str) -> list[str]:
     return [r["round"] for r in sorted(_log(spark, state_dir), key=lambda r: r["version"])]
 
 
+
 def current_labels(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """The latest committed version of the label table, or None before the first merge."""
     log = _log(spark, state_dir)
@@ -66,3 +70,26 @@ def merge_round(spark: SparkSession, state_dir: str, round_name: str, lines: Dat
     merged.write.mode("overwrite").parquet(f"{state_dir}/v{version:05d}")
     spark.createDataFrame([(round_name, version)], _LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{state_dir}/log")
     return True
+
+
+def merge_rounds(spark: SparkSession, state_dir: str, rounds: list[tuple[str, DataFrame]],
+                 predicate: str = S.DEFAULT_FILTER) -> list[str]:
+    """Merge every round not merged yet, in order, with one rewrite of the table.
+
+    The merge is a maximum, so folding several rounds into one new version gives the
+    same table as merging them one by one; each round is still logged. Returns the
+    rounds merged by this call.
+    """
+    log = _log(spark, state_dir)
+    done = {r["round"] for r in log}
+    todo = [(name, lines) for name, lines in rounds if name not in done]
+    if not todo:
+        return []
+    incoming = round_labels(todo[0][1], predicate)
+    for _, lines in todo[1:]:
+        incoming = incoming.unionByName(round_labels(lines, predicate))
+    version = max((r["version"] for r in log), default=0) + 1
+    upsert(current_labels(spark, state_dir), incoming).write.mode("overwrite").parquet(f"{state_dir}/v{version:05d}")
+    entries = [(name, version) for name, _ in todo]
+    spark.createDataFrame(entries, _LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{state_dir}/log")
+    return [name for name, _ in todo]

@@ -130,3 +130,13 @@ def alto_words(parsed: DataFrame) -> DataFrame:
 def read_alto_words(files: DataFrame) -> DataFrame:
     """One row per word of each valid file; empty lines and pages give placeholder rows."""
     return alto_words(parse_alto_files(files)).filter(F.col("page_no").isNotNull())
+
+
+def read_alto(spark, path: str, root: str | None = None) -> DataFrame:
+    """The parsed word table of every ``*.xml`` file under ``path`` (searched recursively).
+
+    ``id`` is the file's path relative to ``root`` (default: ``path``).
+    """
+    from linealign.sources.files import scan_files
+
+    return parse_alto_files(scan_files(spark, path, glob="*.xml", root=root if root is not None else path))

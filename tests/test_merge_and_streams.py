@@ -61,3 +61,17 @@ def test_ingest_stream_takes_each_file_once(spark, sf001, scratch):
     got = {r.id: r.text for r in result.collect()}
     assert result.count() == len(got)
     assert got == {r.id: r.text for r in batch_docs.collect()}
+
+
+def test_merging_all_rounds_at_once_equals_one_by_one(spark, sf001, scratch):
+    scored = load_table(spark, sf001, "scored_lines")
+    rounds = [(r, scored.filter(S.round_key("id") == r)) for r in ("print", "gen1-print", "gen2-print")]
+    one, many = os.path.join(scratch, "one"), os.path.join(scratch, "many")
+    M.merge_round(spark, one, "print", rounds[0][1])
+    assert M.merge_rounds(spark, one, rounds) == ["gen1-print", "gen2-print"]
+    assert M.merge_rounds(spark, one, rounds) == []
+    for name, lines in rounds:
+        M.merge_round(spark, many, name, lines)
+    rows = lambda d: sorted(tuple(r) for r in M.current_labels(spark, d).select(*M.LABEL_COLUMNS).collect())
+    assert rows(one) == rows(many)
+    assert sorted(M.merged_rounds(spark, one)) == sorted(M.merged_rounds(spark, many))
