@@ -350,6 +350,13 @@ def _alignment_documents(spark, tables_dir):
     return CO.alignment_documents(_aligned(spark, tables_dir), E.import_editions(_edition_files(spark, tables_dir)))
 
 
+def _stored_alignment_documents(spark, tables_dir):
+    """The alignment corpus written once to the shared folder, for jobs that read it more than once."""
+    from linealign.session import cut_lineage
+
+    return cut_lineage(_alignment_documents(spark, tables_dir))
+
+
 def char_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Character 7-grams of page texts and clean editions."""
     return GR.char_ngrams(_alignment_documents(spark, tables_dir), 7)
@@ -357,7 +364,7 @@ def char_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def candidate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Edition/page pairs sharing at least 5 rare 7-grams."""
-    return GR.candidate_pairs(_alignment_documents(spark, tables_dir), 7, 5, 100)
+    return GR.candidate_pairs(_stored_alignment_documents(spark, tables_dir), 7, 5, 100)
 
 
 def frequent_grams(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linealign.operators.grams import char_ngrams
+from linealign.operators.grams import char_ngrams, rare_document_grams
 from linealign.session import ship_by_value
 
 ship_by_value(__name__)
@@ -38,8 +38,8 @@ _NEG = -(1 << 40)
 def anchors(docs: DataFrame, n: int = 7, max_df: int = 100) -> DataFrame:
     """``(id, ref, gram, pos)`` of grams occurring once in their document and in at most ``max_df`` documents."""
     per_doc = char_ngrams(docs, n).groupBy("id", "ref", "gram").agg(F.count(F.lit(1)).alias("c"), F.min("pos").alias("pos"))
-    by_gram = per_doc.repartition("gram").withColumn("df", F.count(F.lit(1)).over(Window.partitionBy("gram")))
-    return by_gram.filter((F.col("c") == 1) & (F.col("df") <= max_df)).select("id", "ref", "gram", "pos")
+    rare = rare_document_grams(per_doc, max_df)
+    return rare.filter(F.col("c") == 1).select("id", "ref", "gram", "pos")
 
 
 def passage_hits(anchor: DataFrame, pairs: DataFrame) -> DataFrame:

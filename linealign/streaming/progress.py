@@ -20,9 +20,14 @@ from linealign.operators.selection import book_key
 PROGRESS_SCHEMA = "book string, day date, n_files bigint, n_bytes bigint, batch bigint"
 
 
+def utc_day(ts) -> F.Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
+
+
 def ocr_progress(listing: DataFrame) -> DataFrame:
     """Running totals per book (with its round) and UTC day of modification."""
-    return listing.groupBy(book_key("path").alias("book"), F.to_date("modificationTime").alias("day")).agg(
+    return listing.groupBy(book_key("path").alias("book"), utc_day(F.col("modificationTime")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_files"), F.sum("length").cast("long").alias("n_bytes")
     )
 

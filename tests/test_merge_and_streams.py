@@ -75,3 +75,15 @@ def test_merging_all_rounds_at_once_equals_one_by_one(spark, sf001, scratch):
     rows = lambda d: sorted(tuple(r) for r in M.current_labels(spark, d).select(*M.LABEL_COLUMNS).collect())
     assert rows(one) == rows(many)
     assert sorted(M.merged_rounds(spark, one)) == sorted(M.merged_rounds(spark, many))
+
+
+def test_utc_day_ignores_session_time_zone(spark):
+    from linealign.streaming.progress import utc_day
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        df = spark.sql("SELECT TIMESTAMP '2026-03-01 02:30:00 UTC' AS t")
+        assert str(df.select(utc_day(F.col("t")).alias("d")).first().d) == "2026-03-01"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
