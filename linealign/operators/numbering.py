@@ -18,9 +18,15 @@ from linealign.session import cut_lineage
 
 def number_rows(df: DataFrame, group: list[str], order: list[Column], name: str = "n",
                 num_partitions: int | None = None) -> DataFrame:
-    """Add ``name``: 1, 2, ... within each ``group`` in ``order`` (global when ``group`` is empty)."""
+    """Add ``name``: 1, 2, ... within each ``group`` in ``order`` (global when ``group`` is empty).
+
+    The range partitions number ``spark.sql.shuffle.partitions`` (at least the core
+    count) unless ``num_partitions`` is given, so their size follows the setting the
+    cluster already uses for shuffles of this data.
+    """
     keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
-    n = num_partitions or df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     ordered = cut_lineage(ordered)
     tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())

@@ -63,7 +63,7 @@ def chain_passages(hits: DataFrame, band: int = 50, min_match: int = 5) -> DataF
         F.count(F.lit(1)).alias("n_hits"),
         F.min("src_pos").alias("src_begin"), F.max("src_pos").alias("src_end"),
         F.min("dst_pos").alias("dst_begin"), F.max("dst_pos").alias("dst_end"),
-        F.percentile_approx("diag", 0.5).alias("diag"),
+        F.avg("diag").cast("int").alias("diag"),
     ).filter(F.col("n_hits") >= min_match)
     best = Window.partitionBy("src", "dst").orderBy(F.col("n_hits").desc(), "src_begin")
     return passages.withColumn("_r", F.row_number().over(best)).filter(F.col("_r") == 1).drop("_r", "island")
@@ -202,7 +202,7 @@ def _align_batches(width: int):
     return run
 
 
-def align_passages(passages: DataFrame, docs: DataFrame, width: int = 100) -> DataFrame:
+def align_passages(passages: DataFrame, docs: DataFrame, width: int = 64) -> DataFrame:
     """Aligned OCR lines ``(dst, src, begin, alg, alg2, matches)`` of every passage.
 
     Only the slice of the edition the passage can reach is sent to Python: the page's
@@ -256,14 +256,23 @@ def docwise(aligned_lines: DataFrame, page_docs: DataFrame) -> DataFrame:
 
 
 def aligned_documents(page_docs: DataFrame, editions: DataFrame, n: int = 7, min_match: int = 5,
-                      max_df: int = 100, band: int = 50, width: int = 100) -> DataFrame:
-    """OCR page documents aligned with clean editions, ready for scoring."""
-    from linealign.operators.grams import candidate_pairs
+                      max_df: int = 100, band: int = 50, width: int = 64) -> DataFrame:
+    """OCR page documents aligned with clean editions, ready for scoring.
+
+    Grams are cut once: the per-document gram table (count and first position) gives
+    both the candidate pairs (rare grams shared by an edition and a page) and the
+    anchors (rare grams occurring once in their document).
+    """
     from linealign.session import cut_lineage
 
     docs = page_docs.select("id", F.lit(0).alias("ref"), "text").unionByName(editions.select("id", F.lit(1).alias("ref"), "text"))
     docs = cut_lineage(docs)
-    pairs = candidate_pairs(docs, n, min_match, max_df)
-    passages = chain_passages(passage_hits(anchors(docs, n, max_df), pairs), band, min_match)
+    per_doc = char_ngrams(docs, n).groupBy("id", "ref", "gram").agg(F.count(F.lit(1)).alias("c"), F.min("pos").alias("pos"))
+    rare = cut_lineage(rare_document_grams(per_doc, max_df))
+    src = rare.filter(F.col("ref") == 1).select("gram", F.col("id").alias("src"))
+    dst = rare.filter(F.col("ref") == 0).select("gram", F.col("id").alias("dst"))
+    pairs = src.join(dst, "gram").groupBy("src", "dst").agg(F.count(F.lit(1)).alias("shared")).filter(F.col("shared") >= min_match)
+    anchor = rare.filter(F.col("c") == 1).select("id", "ref", "gram", "pos")
+    passages = chain_passages(passage_hits(anchor, pairs), band, min_match)
     lines = cut_lineage(align_passages(passages, docs, width))
     return docwise(lines, page_docs)
