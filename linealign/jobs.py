@@ -11,8 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linealign.functions import alignment as A
+from linealign.functions import cleaning as C
+from linealign.operators import grams as GR
+from linealign.operators import layout as L
 from linealign.operators import selection as S
 from linealign.operators import stats, witness
+from linealign.operators import training as T
+from linealign.plans import align as AL
+from linealign.plans import corpus as CO
+from linealign.plans import export as EX
+from linealign.plans import merge as MG
+from linealign.sources import alto as X
+from linealign.sources import editions as E
+from linealign.sources import images as I
 from linealign.sources.files import load_table
 
 
@@ -222,9 +233,6 @@ def edition_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- editions ----------------------------------------------------------------------
 
-from linealign.functions import cleaning as C  # noqa: E402
-from linealign.sources import editions as E  # noqa: E402
-
 
 def _edition_files(spark, tables_dir):
     return load_table(spark, tables_dir, "edition_files")
@@ -267,8 +275,6 @@ def validate_edition_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- page scans --------------------------------------------------------------------
 
-from linealign.sources import images as I  # noqa: E402
-
 
 def _image_files(spark, tables_dir):
     return load_table(spark, tables_dir, "image_files")
@@ -302,9 +308,6 @@ def rescale_boxes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- ALTO files --------------------------------------------------------------------
 
-from linealign.operators import layout as L  # noqa: E402
-from linealign.sources import alto as X  # noqa: E402
-
 
 def _alto_words(spark, tables_dir):
     return X.alto_words(X.parse_alto_files(load_table(spark, tables_dir, "alto_files")))
@@ -342,9 +345,6 @@ def ingest_alto_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- alignment input and n-grams ---------------------------------------------------
 
-from linealign.operators import grams as GR  # noqa: E402
-from linealign.plans import corpus as CO  # noqa: E402
-
 
 def _alignment_documents(spark, tables_dir):
     return CO.alignment_documents(_aligned(spark, tables_dir), E.import_editions(_edition_files(spark, tables_dir)))
@@ -386,8 +386,6 @@ def tag_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
 
 # ---- training sets -----------------------------------------------------------------
 
-from linealign.operators import training as T  # noqa: E402
-
 
 def split_dataset(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train/validation split of the best label per line box, written as one set per split."""
@@ -417,7 +415,6 @@ def new_characters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- exports -----------------------------------------------------------------------
 
-from linealign.plans import export as EX  # noqa: E402
 
 _FIRST_ROUND = "print/"
 
@@ -480,7 +477,6 @@ def apply_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- label merging and streams -----------------------------------------------------
 
-from linealign.plans import merge as MG  # noqa: E402
 
 # Recognition rounds in the order they are merged.
 ROUNDS = ("print", "gen1-print", "gen2-print")
@@ -523,8 +519,6 @@ def stream_ingest_alto(spark: SparkSession, landing_dir: str, state_dir: str | N
 
 # ---- alignment and the whole build -------------------------------------------------
 
-from linealign.plans import align as AL  # noqa: E402
-
 
 def align_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid OCR pages of alto_files aligned with the clean editions (aligned documents)."""
