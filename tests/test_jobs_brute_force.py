@@ -1,4 +1,4 @@
-"""Named jobs without reference SQL, checked against direct Python over the odd tables.
+"""Named jobs without an SQL statement of their result, checked against direct Python over the odd tables.
 
 The odd tables hold nulls, repeated rows and repeated keys.
 """
