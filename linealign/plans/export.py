@@ -132,7 +132,8 @@ def render_page(image_name: str, width: int, height: int, lines: list[dict], sca
     return ET.tostring(alto, encoding="UTF-8", xml_declaration=True)
 
 
-_PAGE_RESULT = pa.schema([("img", pa.string()), ("width", pa.int32()), ("height", pa.int32()), ("status", pa.string())])
+_PAGE_RESULT = pa.schema([("img", pa.string()), ("width", pa.int32()), ("height", pa.int32()), ("path", pa.string()),
+                          ("n_lines", pa.int32()), ("n_written", pa.int32()), ("status", pa.string())])
 
 
 def _page_writer(out_dir: str, base: str, scaled: bool):
@@ -140,7 +141,7 @@ def _page_writer(out_dir: str, base: str, scaled: bool):
 
     def write(batches):
         for batch in batches:
-            out = {"img": [], "width": [], "height": [], "status": []}
+            out = {name: [] for name in _PAGE_RESULT.names}
             for row in batch.to_pylist():
                 target = safe_target(root, (row["img"] or "") + ".xml")
                 scale = row.get("scale") if scaled else None
@@ -152,7 +153,7 @@ def _page_writer(out_dir: str, base: str, scaled: bool):
                     data = render_page(base + row["img"], row["width"], row["height"], row["lines"] or [], scale)
                     write_file_atomically(target, data)
                     status = "written"
-                for k in ("img", "width", "height"):
+                for k in ("img", "width", "height", "path", "n_lines", "n_written"):
                     out[k].append(row[k])
                 out["status"].append(status)
             yield pa.RecordBatch.from_pydict(out, schema=_PAGE_RESULT)
@@ -168,14 +169,18 @@ def training_pages(lines: DataFrame, predicate: str = S.DEFAULT_FILTER, n: int |
     return S.page_lines(S.best_per_box(S.complete_lines(kept)))
 
 
-def page_summary(pages: DataFrame) -> DataFrame:
-    """``img, width, height, path, n_lines, n_written`` of each page to render."""
-    return pages.select(
-        "img", "width", "height",
+def _page_counts() -> list:
+    """Output path, lines, and lines with a non-blank label, of a page row."""
+    return [
         F.concat("img", F.lit(".xml")).alias("path"),
         F.size("lines").cast("int").alias("n_lines"),
         F.size(F.filter("lines", lambda l: ~S.blank(l["srcText"]))).cast("int").alias("n_written"),
-    )
+    ]
+
+
+def page_summary(pages: DataFrame) -> DataFrame:
+    """``img, width, height, path, n_lines, n_written`` of each page to render."""
+    return pages.select("img", "width", "height", *_page_counts())
 
 
 def export_totals(summary: DataFrame) -> DataFrame:
@@ -194,14 +199,16 @@ def write_training_pages(pages: DataFrame, out_dir: str, base: str = "", images:
     from linealign.sources.images import rescale_boxes
 
     spark = pages.sparkSession
-    todo = pages
+    todo = pages.select("*", *_page_counts())
     if images is not None:
         factors = rescale_boxes(pages.select("img", "width", "height"), images).select("img", "width", "height", "scale")
-        todo = pages.join(factors, ["img", "width", "height"], "left")
-    status = todo.mapInArrow(_page_writer(out_dir, base, images is not None), "img string, width int, height int, status string")
-    written = page_summary(pages).join(status.filter(F.col("status") == "written"), ["img", "width", "height"], "inner")
+        todo = todo.join(factors, ["img", "width", "height"], "left")
+    result = todo.mapInArrow(
+        _page_writer(out_dir, base, images is not None),
+        "img string, width int, height int, path string, n_lines int, n_written int, status string",
+    )
     summary_path = f"{out_dir.rstrip('/')}/_pages"
-    written.drop("status").write.mode("overwrite").parquet(summary_path)
+    result.filter(F.col("status") == "written").drop("status").write.mode("overwrite").parquet(summary_path)
     summary = spark.read.parquet(summary_path)
     summary.select("path").write.mode("overwrite").text(f"{out_dir.rstrip('/')}/_manifest")
     total = export_totals(summary).first()
