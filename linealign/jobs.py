@@ -410,7 +410,7 @@ def normalize_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def new_characters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label characters the base print model lacks, with counts."""
     alphabet = load_table(spark, tables_dir, "model_alphabet").filter(F.col("model") == "print-base")
-    return T.new_characters(_normalized(spark, tables_dir), alphabet, S.BOX_KEY)
+    return T.new_characters(_normalized(spark, tables_dir), alphabet)
 
 
 # ---- exports -----------------------------------------------------------------------

@@ -63,13 +63,18 @@ def normalize_label(text: Column) -> Column:
     return F.regexp_replace(squeezed, r"\A +| +\z", "")
 
 
-def new_characters(labels: DataFrame, alphabet: DataFrame, key: list[str], label: str = "label") -> DataFrame:
+def new_characters(labels: DataFrame, alphabet: DataFrame, label: str = "label") -> DataFrame:
     """Label characters missing from ``alphabet``: ``ch``, occurrences ``n``, labels containing it ``n_lines``.
 
-    Characters are counted per label first (map-side), then per character. The
-    alphabet is at most one row per code point, so it is broadcast to the anti join.
+    Each label's characters are sorted inside its row and the first of each run is
+    flagged, so one explode gives both counts and only per-character partial sums are
+    shuffled. The alphabet is at most one row per code point, so it is broadcast to
+    the anti join.
     """
-    per_label = labels.select(*key, F.explode(chars(F.col(label))).alias("ch")).groupBy(*key, "ch").agg(F.count(F.lit(1)).alias("c"))
-    per_char = per_label.groupBy("ch").agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("n_lines"))
+    sorted_chars = labels.select(F.array_sort(chars(F.col(label))).alias("cs"))
+    flagged = sorted_chars.select(
+        F.inline(F.transform("cs", lambda c, i: F.struct(c.alias("ch"), ((i == 0) | (c != F.get(F.col("cs"), i - 1))).alias("first"))))
+    )
+    per_char = flagged.groupBy("ch").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("first").cast("long")).alias("n_lines"))
     known = F.broadcast(alphabet.select("ch").distinct())
     return per_char.join(known, "ch", "left_anti")

@@ -27,6 +27,6 @@ def test_normalize(spark):
 def test_new_characters(spark):
     labels = spark.createDataFrame([(1, "abca"), (2, "ax"), (3, "")], "k int, label string")
     alphabet = spark.createDataFrame([("m", "a", 1), ("m", "b", 1)], "model string, ch string, count long")
-    got = {r.ch: (r.n, r.n_lines) for r in T.new_characters(labels, alphabet, ["k"]).collect()}
+    got = {r.ch: (r.n, r.n_lines) for r in T.new_characters(labels, alphabet).collect()}
     counts = Counter("abca" + "ax")
     assert got == {"c": (counts["c"], 1), "x": (counts["x"], 1)}
