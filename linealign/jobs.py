@@ -105,7 +105,7 @@ def best_per_line(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The winning labels of each page image in reading order."""
-    return S.page_lines(_best_per_box(spark, tables_dir))
+    return S.best_lines_per_page(S.complete_lines(S.training_filter(_scored(spark, tables_dir))))
 
 
 def file_patches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -115,6 +115,16 @@ def page_lines(best: DataFrame) -> DataFrame:
     return best.groupBy(*PAGE_KEY).agg(F.sort_array(F.collect_list(line)).alias("lines"))
 
 
+def best_lines_per_page(lines: DataFrame) -> DataFrame:
+    """``page_lines`` of ``best_per_box``, with a single shuffle.
+
+    The lines are hash-partitioned by page once; both groupings (by box, then by page)
+    contain the page key, so neither needs another exchange. A page holds a bounded
+    number of lines, so no partition grows with a skewed book.
+    """
+    return page_lines(best_per_box(lines.repartition(*PAGE_KEY)))
+
+
 def file_patches(best: DataFrame) -> DataFrame:
     """Winning ``(lineID, srcText)`` pairs of each OCR file, sorted by lineID."""
     pair = F.struct("lineID", "srcText")

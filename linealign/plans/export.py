@@ -166,7 +166,7 @@ def training_pages(lines: DataFrame, predicate: str = S.DEFAULT_FILTER, n: int |
     kept = S.training_filter(lines, predicate)
     if n:
         kept = S.elect_lines(kept, S.top_lines_per_book(kept, n))
-    return S.page_lines(S.best_per_box(S.complete_lines(kept)))
+    return S.best_lines_per_page(S.complete_lines(kept))
 
 
 def _page_counts() -> list:
