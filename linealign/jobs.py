@@ -52,6 +52,16 @@ def round_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.round_summary(_scored(spark, tables_dir))
 
 
+def match_rate_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per round, scored lines in match-rate buckets of 0.05, to choose the filter threshold."""
+    return stats.match_rate_histogram(_scored(spark, tables_dir))
+
+
+def kept_lines_by_round(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per physical book and round, scored and kept lines: does each recognition round yield more labels?"""
+    return stats.kept_lines_by_round(_scored(spark, tables_dir))
+
+
 def match_rate_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per round: approximate 10th, 50th and 90th match-rate percentiles."""
     return stats.match_rate_quantiles(_scored(spark, tables_dir))
@@ -429,22 +439,33 @@ def _out(spark, out_dir, purpose):
     return out_dir or new_work_dir(spark, purpose)
 
 
-def export_training_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = None, base: str = "") -> DataFrame:
-    """First-round scored lines as new ALTO training pages, best label per line box."""
+def _scans(spark, tables_dir, scale):
+    return _image_files(spark, tables_dir) if scale else None
+
+
+def export_training_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = None, base: str = "",
+                          scale: bool = False) -> DataFrame:
+    """First-round scored lines as new ALTO training pages, best label per line box.
+
+    With ``scale``, coordinates are mapped onto each page's scan and pages whose scan
+    cannot be read are skipped.
+    """
     pages = EX.training_pages(_first_round(spark, tables_dir))
-    return EX.write_training_pages(pages, _out(spark, out_dir, "training-pages"), base)
+    return EX.write_training_pages(pages, _out(spark, out_dir, "training-pages"), base, _scans(spark, tables_dir, scale))
 
 
-def export_training_pages_capped(spark: SparkSession, tables_dir: str, out_dir: str | None = None, base: str = "") -> DataFrame:
+def export_training_pages_capped(spark: SparkSession, tables_dir: str, out_dir: str | None = None, base: str = "",
+                                 scale: bool = False) -> DataFrame:
     """As the first-round export, with at most the best 1000 lines per book."""
     pages = EX.training_pages(_first_round(spark, tables_dir), n=1000)
-    return EX.write_training_pages(pages, _out(spark, out_dir, "training-pages-capped"), base)
+    return EX.write_training_pages(pages, _out(spark, out_dir, "training-pages-capped"), base, _scans(spark, tables_dir, scale))
 
 
-def export_union_training_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = None, base: str = "") -> DataFrame:
+def export_union_training_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = None, base: str = "",
+                                scale: bool = False) -> DataFrame:
     """Scored lines of all rounds merged and exported as ALTO training pages."""
     pages = EX.training_pages(_scored(spark, tables_dir))
-    return EX.write_training_pages(pages, _out(spark, out_dir, "training-pages-union"), base)
+    return EX.write_training_pages(pages, _out(spark, out_dir, "training-pages-union"), base, _scans(spark, tables_dir, scale))
 
 
 def export_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -67,6 +67,27 @@ def match_rate_quantiles(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
+def match_rate_histogram(lines: DataFrame, width: float = 0.05) -> DataFrame:
+    """Rows per round and match-rate bucket: ``bucket`` is the bucket's lower bound.
+
+    A rate of exactly 1.0 falls in the last bucket below it; rows without a rate are
+    counted with a null bucket.
+    """
+    top = int(round(1 / width)) - 1
+    index = F.least(F.floor(F.col("matchRate") / width), F.lit(top))
+    return lines.groupBy(round_key("id").alias("round"), F.round(index * width, 2).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("n_rows")
+    )
+
+
+def kept_lines_by_round(lines: DataFrame, predicate: str = DEFAULT_FILTER) -> DataFrame:
+    """Scored and kept rows per physical book (the book without its round folder) and round."""
+    physical = F.regexp_replace(book_key("id"), r"\A[^/]*/", "")
+    return lines.groupBy(physical.alias("book"), round_key("id").alias("round")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum(is_training_line(predicate).cast("long")).alias("n_kept")
+    )
+
+
 def _witnessed_lines(docs: DataFrame) -> DataFrame:
     """One row per line element with a non-empty witness list."""
     return (
@@ -163,3 +184,18 @@ SELECT edition,
        coalesce(sum(pm) FILTER (WHERE edition = primary_id), 0)::BIGINT AS sum_matches
 FROM e WHERE edition IS NOT NULL GROUP BY edition
 """
+
+MATCH_RATE_HISTOGRAM_SQL = """
+SELECT split_part(id, '/', 1) AS round,
+       round(least(floor(matchRate / 0.05), 19) * 0.05, 2) AS bucket,
+       count(*) AS n_rows
+FROM scored_lines GROUP BY 1, 2
+"""
+
+KEPT_LINES_BY_ROUND_SQL = f"""
+SELECT regexp_replace(regexp_replace(id, '/[^/]*$', ''), '^[^/]*/', '') AS book,
+       split_part(id, '/', 1) AS round,
+       count(*) AS n_rows,
+       count(*) FILTER (WHERE {DEFAULT_FILTER}) AS n_kept
+FROM scored_lines GROUP BY 1, 2
+"""

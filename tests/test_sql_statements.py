@@ -17,6 +17,8 @@ STATEMENTS = {
     "usable_lines_per_book": (jobs.usable_lines_per_book, stats.USABLE_LINES_PER_BOOK_SQL),
     "rejection_reasons": (jobs.rejection_reasons, stats.REJECTION_REASONS_SQL),
     "round_summary": (jobs.round_summary, stats.ROUND_SUMMARY_SQL),
+    "match_rate_histogram": (jobs.match_rate_histogram, stats.MATCH_RATE_HISTOGRAM_SQL),
+    "kept_lines_by_round": (jobs.kept_lines_by_round, stats.KEPT_LINES_BY_ROUND_SQL),
     "char_confusions": (jobs.char_confusions, stats.CHAR_CONFUSIONS_SQL),
     "edition_usage": (jobs.edition_usage, stats.EDITION_USAGE_SQL),
     "training_filter": (jobs.training_filter, selection.TRAINING_FILTER_SQL),
