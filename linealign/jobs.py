@@ -62,6 +62,11 @@ def kept_lines_by_round(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.kept_lines_by_round(_scored(spark, tables_dir))
 
 
+def cer_by_round(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per round, the character error rate of the OCR against its label on the kept lines."""
+    return stats.cer_by_round(_scored(spark, tables_dir))
+
+
 def match_rate_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per round: approximate 10th, 50th and 90th match-rate percentiles."""
     return stats.match_rate_quantiles(_scored(spark, tables_dir))

@@ -190,3 +190,25 @@ def test_witness_columns_agree(spark, odd):
     for name, col in (("fix_hyphen", "srcOrig"), ("label_text", "srcText"), ("match_rate", "matchRate"), ("max_gap", "maxGap")):
         got = {(r.id, r.begin) for r in getattr(jobs, name)(spark, odd).select("id", "begin", col).collect()}
         assert got == set(base), name
+
+
+def _edits(a, b):
+    prev = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        cur = [i]
+        for j, y in enumerate(b, 1):
+            cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (x != y)))
+        prev = cur
+    return prev[-1]
+
+
+def test_cer_by_round(spark, odd, scored):
+    want = defaultdict(lambda: [0, 0, 0])
+    for r in scored:
+        if FILTER(r):
+            w = want[_round(r.id)]
+            w[0] += 1
+            w[1] += len(r.srcText.strip())
+            w[2] += _edits(r.dstText.strip(), r.srcText.strip())
+    got = {r["round"]: (r.n_lines, r.n_chars, r.n_edits) for r in jobs.cer_by_round(spark, odd).collect()}
+    assert got == {k: tuple(v) for k, v in want.items()}
