@@ -122,6 +122,11 @@ def tail_gap(src, dst) -> Column:
     return F.greatest(_tail(_col(src)), _tail(_col(dst)))
 
 
+def edge_gaps(src, dst) -> Column:
+    """``struct(leadGap, tailGap)``: gap runs at the two ends of an alignment."""
+    return F.struct(lead_gap(src, dst).alias("leadGap"), tail_gap(src, dst).alias("tailGap"))
+
+
 def digit_match(src, dst) -> Column:
     """Intersection over union of digit columns; 1.0 when neither side has a digit.
 

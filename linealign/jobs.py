@@ -498,7 +498,7 @@ def apply_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = load_table(spark, tables_dir, "alto_files")
     targets = files.join(patches.select(F.col("id").alias("path")), "path", "left_semi")
     words = X.alto_words(X.parse_alto_files(targets))
-    return EX.label_assignments(words, patches)
+    return EX.apply_labels(words, patches)
 
 
 # ---- label merging and streams -----------------------------------------------------

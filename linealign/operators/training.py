@@ -63,6 +63,11 @@ def normalize_label(text: Column) -> Column:
     return F.regexp_replace(squeezed, r"\A +| +\z", "")
 
 
+def normalize_labels(rows: DataFrame, text: str = "srcText", out: str = "label") -> DataFrame:
+    """Add ``out``: the label normalised as the trainer does (NFD, collapsed whitespace)."""
+    return rows.withColumn(out, normalize_label(F.col(text)))
+
+
 def new_characters(labels: DataFrame, alphabet: DataFrame, label: str = "label") -> DataFrame:
     """Label characters missing from ``alphabet``: ``ch``, occurrences ``n``, labels containing it ``n_lines``.
 

@@ -226,7 +226,7 @@ def align_passages(passages: DataFrame, docs: DataFrame, width: int = 64) -> Dat
     return job.mapInArrow(_align_batches(width), "dst string, src string, begin int, alg string, alg2 string, matches int")
 
 
-def docwise(aligned_lines: DataFrame, page_docs: DataFrame) -> DataFrame:
+def docwise_alignments(aligned_lines: DataFrame, page_docs: DataFrame) -> DataFrame:
     """Aligned documents: each page document with ``lines[]{begin, text, wits[]}``.
 
     Every line of the page is listed, with or without witnesses.
@@ -275,4 +275,4 @@ def aligned_documents(page_docs: DataFrame, editions: DataFrame, n: int = 7, min
     anchor = rare.filter(F.col("c") == 1).select("id", "ref", "gram", "pos")
     passages = chain_passages(passage_hits(anchor, pairs), band, min_match)
     lines = cut_lineage(align_passages(passages, docs, width))
-    return docwise(lines, page_docs)
+    return docwise_alignments(lines, page_docs)

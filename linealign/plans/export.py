@@ -100,7 +100,7 @@ def _fmt(value, scale):
     return str(value) if scale is None else str(value * scale)
 
 
-def render_page(image_name: str, width: int, height: int, lines: list[dict], scale: float | None = None) -> bytes:
+def render_alto(image_name: str, width: int, height: int, lines: list[dict], scale: float | None = None) -> bytes:
     """An ALTO v4 document for one page image holding its labelled lines.
 
     Labels are stripped and blank ones skipped. Numbers print as integers, or as
@@ -150,7 +150,7 @@ def _page_writer(out_dir: str, base: str, scaled: bool):
                 elif scaled and scale is None:
                     status = "skipped_scale"
                 else:
-                    data = render_page(base + row["img"], row["width"], row["height"], row["lines"] or [], scale)
+                    data = render_alto(base + row["img"], row["width"], row["height"], row["lines"] or [], scale)
                     write_file_atomically(target, data)
                     status = "written"
                 for k in ("img", "width", "height", "path", "n_lines", "n_written"):
@@ -238,7 +238,7 @@ def _valid_tree(content: bytes | None):
     return root
 
 
-def patch_document(root: ET.Element, file_id: str, labels: dict[str, str], image_root: str) -> int:
+def patch_alto(root: ET.Element, file_id: str, labels: dict[str, str], image_root: str) -> int:
     """Patch a parsed ALTO tree in place; returns how many labels matched a line ID.
 
     Direct ``String`` and ``SP`` children are removed from every line; a line whose ID
@@ -288,7 +288,7 @@ def _patch_writer(out_dir: str, image_root: str):
                 elif target is None:
                     status = "rejected_path"
                 else:
-                    applied = patch_document(tree, row["id"], labels, image_root)
+                    applied = patch_alto(tree, row["id"], labels, image_root)
                     write_file_atomically(target, ET.tostring(tree, encoding="UTF-8", xml_declaration=True))
                     status = "written"
                 out["id"].append(row["id"])
@@ -326,7 +326,7 @@ def write_patched_pages(patches: DataFrame, files: DataFrame, out_dir: str, imag
     return summary
 
 
-def label_assignments(words: DataFrame, patches: DataFrame) -> DataFrame:
+def apply_labels(words: DataFrame, patches: DataFrame) -> DataFrame:
     """Per TextLine of each patched file, the label it receives (null when none)."""
     lines = words.filter(F.col("line_no").isNotNull()).select("id", "line_no", "lineID").distinct()
     labels = patches.select("id", F.inline("lines"))

@@ -84,7 +84,7 @@ def test_patch_case(spark, scratch):
     assert l2.findall(f"{NS}String") == [] and l1.find(f"{NS}Shape") is not None and l2.find(f"{NS}Shape") is not None
     assert l1.findall(f"{NS}SP") == []
     words = X.alto_words(X.parse_alto_files(files))
-    got = sorted((r.line_no, r.lineID, r.srcText) for r in EX.label_assignments(words, patches).collect())
+    got = sorted((r.line_no, r.lineID, r.srcText) for r in EX.apply_labels(words, patches).collect())
     assert got == [(0, "l1", " label one "), (1, "l2", None)]
 
 
