@@ -516,14 +516,29 @@ def merge_round_labels(spark: SparkSession, tables_dir: str, state_dir: str | No
     return MG.current_labels(spark, state)
 
 
+def _listing_stream(spark: SparkSession, landing_dir: str, fmt: str) -> DataFrame:
+    """A streaming file listing: Parquet rows of a listing table, or the ALTO files themselves.
+
+    With ``fmt="binaryFile"`` every ``*.xml`` under ``landing_dir`` is one row and
+    ``path`` is made relative to ``landing_dir``.
+    """
+    from linealign.schemas import FILE_LISTING
+    from linealign.sources.files import relative_path
+
+    if fmt == "binaryFile":
+        raw = (spark.readStream.format("binaryFile").schema(FILE_LISTING).option("recursiveFileLookup", "true")
+               .option("pathGlobFilter", "*.xml").load(landing_dir))
+        return raw.withColumn("path", relative_path(F.col("path"), landing_dir))
+    return spark.readStream.schema(FILE_LISTING).format(fmt).load(landing_dir)
+
+
 def stream_ocr_progress(spark: SparkSession, landing_dir: str, state_dir: str | None = None,
                         fmt: str = "parquet") -> DataFrame:
     """Run the OCR progress stream over everything landed in ``landing_dir``; return the totals."""
-    from linealign.schemas import FILE_LISTING
     from linealign.streaming import progress
 
     state = _out(spark, state_dir, "ocr-progress")
-    listing = spark.readStream.schema(FILE_LISTING).format(fmt).load(landing_dir)
+    listing = _listing_stream(spark, landing_dir, fmt)
     query = progress.start_ocr_progress(listing.drop("content"), f"{state}/totals", f"{state}/checkpoint")
     query.awaitTermination()
     return progress.read_ocr_progress(spark, f"{state}/totals")
@@ -532,11 +547,10 @@ def stream_ocr_progress(spark: SparkSession, landing_dir: str, state_dir: str |
 def stream_ingest_alto(spark: SparkSession, landing_dir: str, state_dir: str | None = None,
                        fmt: str = "parquet") -> DataFrame:
     """Run the ALTO ingest stream over everything landed in ``landing_dir``; return the ingested files."""
-    from linealign.schemas import FILE_LISTING
     from linealign.streaming import ingest
 
     state = _out(spark, state_dir, "alto-ingest")
-    listing = spark.readStream.schema(FILE_LISTING).format(fmt).load(landing_dir)
+    listing = _listing_stream(spark, landing_dir, fmt)
     query = ingest.start_alto_ingest(listing, f"{state}/pages", f"{state}/quarantine", f"{state}/checkpoint")
     query.awaitTermination()
     docs = ingest.read_ingested(spark, f"{state}/pages")

@@ -87,3 +87,18 @@ def test_utc_day_ignores_session_time_zone(spark):
         assert str(df.select(utc_day(F.col("t")).alias("d")).first().d) == "2026-03-01"
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_ingest_stream_over_alto_files_on_disk(spark, sf001, scratch):
+    """OCR output landing as files: two batches of ALTO files, a restart between them."""
+    from linealign.plans.export import write_files
+
+    files = load_table(spark, sf001, "alto_files").filter(F.col("length") > 0).orderBy("path").limit(12)
+    rows = files.collect()
+    landing, state = os.path.join(scratch, "ocr"), os.path.join(scratch, "state")
+    for part in (rows[:6], rows[6:]):
+        write_files(spark.createDataFrame(part, files.schema), landing).collect()
+        result = jobs.stream_ingest_alto(spark, landing, state, fmt="binaryFile")
+    got = {r.id: r.text for r in result.collect()}
+    want = {r.id: r.text for r in jobs.page_text(spark, sf001).collect() if r.id in {x.path for x in rows}}
+    assert got == want
