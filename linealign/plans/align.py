@@ -32,7 +32,7 @@ ship_by_value(__name__)
 
 HYPHEN = "\u2010"  # a real hyphen inside an alignment
 MATCH, MISMATCH, GAP = 2, -1, 2
-_NEG = -(1 << 40)
+_NEG32 = -(1 << 29)  # below any reachable score; halving it stays far from int32 overflow
 
 
 def anchors(docs: DataFrame, n: int = 7, max_df: int = 100) -> DataFrame:
@@ -117,28 +117,31 @@ def _band_dp(items: list[tuple[str, str, int]], width: int) -> list[tuple[str, s
     ocrs = [o for o, _, _ in items]
     eds = [e for _, e, _ in items]
     lens = np.array([len(o) for o in ocrs])
-    ms = np.array([len(e) for e in eds])[:, None]
-    offs = np.array([off for _, _, off in items])[:, None]
+    ms = np.array([len(e) for e in eds], dtype=np.int64)[:, None]
+    offs = np.array([off for _, _, off in items], dtype=np.int64)[:, None]
     n_max = int(lens.max()) if len(lens) else 0
     a = _codes(ocrs, n_max)
     b = _codes(eds, int(ms.max()))
     ks = np.arange(2 * width + 1, dtype=np.int64)[None, :]
+    gap_ramp = (GAP * ks).astype(np.int32)
+    base = offs + ks - width  # edition index of band cell k in row 0
+    neg = np.int32(_NEG32)
     move = np.zeros((n_max + 1, len(items), ks.shape[1]), dtype=np.uint8)
-    j = offs + ks - width
-    score = np.where((j >= 0) & (j <= ms), 0, _NEG).astype(np.int64)
+    score = np.where((base >= 0) & (base <= ms), 0, neg).astype(np.int32)
     final = score.copy()
-    final[lens == 0] = score[lens == 0]
+    pad = np.full((len(items), 1), neg, dtype=np.int32)
     for i in range(1, n_max + 1):
-        j = i + offs + ks - width
+        j = base + i
         valid = (j >= 0) & (j <= ms)
         same = np.take_along_axis(b, np.clip(j - 1, 0, b.shape[1] - 1), axis=1) == a[:, i - 1:i]
-        diag = np.where(valid & (j >= 1), score + np.where(same, MATCH, MISMATCH), _NEG)
-        up = np.concatenate([score[:, 1:], np.full((len(items), 1), _NEG)], axis=1) - GAP
+        diag = score + np.where(same, np.int32(MATCH), np.int32(MISMATCH))
+        diag[~(valid & (j >= 1))] = neg
+        up = np.concatenate([score[:, 1:], pad], axis=1) - np.int32(GAP)
         best = np.maximum(diag, up)
-        step = np.where(diag >= up, 1, 2).astype(np.uint8)
-        row = np.maximum.accumulate(best + GAP * ks, axis=1) - GAP * ks
-        step = np.where(row > best, 3, step).astype(np.uint8)
-        score = np.where(valid & (row > _NEG // 2), row, _NEG)
+        row = np.maximum.accumulate(best + gap_ramp, axis=1) - gap_ramp
+        step = np.where(row > best, np.uint8(3), np.where(diag >= up, np.uint8(1), np.uint8(2)))
+        row[~valid | (row < neg // 2)] = neg
+        score = row
         move[i] = step
         ends = lens == i
         if ends.any():
@@ -147,12 +150,13 @@ def _band_dp(items: list[tuple[str, str, int]], width: int) -> list[tuple[str, s
     for p, (ocr, edition, offset) in enumerate(items):
         n, m = len(ocr), len(edition)
         last_j = n + offset + ks[0] - width
-        k = int(np.argmax(np.where((last_j >= 0) & (last_j <= m), final[p], _NEG)))
+        k = int(np.argmax(np.where((last_j >= 0) & (last_j <= m), final[p], neg)))
         src, dst = [], []
         i = n
+        moves = move[:, p, :]
         while i > 0:
             jj = i + offset + k - width
-            step = move[i, p, k]
+            step = moves[i, k]
             if step == 1:
                 src.append(edition[jj - 1])
                 dst.append(ocr[i - 1])
