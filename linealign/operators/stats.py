@@ -123,7 +123,8 @@ def char_confusions(docs: DataFrame) -> DataFrame:
     pairs = F.arrays_zip(chars(F.col("w.alg")).alias("s"), chars(F.col("w.alg2")).alias("d"))
     diffs = F.filter(pairs, lambda p: p["s"].isNotNull() & p["d"].isNotNull() & (p["s"] != p["d"]))
     return (
-        primary.select(F.inline(diffs))
+        primary.select(F.inline_outer(diffs))
+        .filter(F.col("s").isNotNull())
         .groupBy(F.col("s").alias("src_char"), F.col("d").alias("dst_char"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -139,7 +140,7 @@ def edition_usage(docs: DataFrame) -> DataFrame:
     )
     per_line = lines.select(
         F.col("id").alias("doc"),
-        F.explode("ids").alias("edition"),
+        F.explode_outer("ids").alias("edition"),
         F.col("primary.id").alias("primary_id"),
         F.col("primary.matches").alias("primary_matches"),
     )

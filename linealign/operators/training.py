@@ -78,8 +78,8 @@ def new_characters(labels: DataFrame, alphabet: DataFrame, label: str = "label")
     """
     sorted_chars = labels.select(F.array_sort(chars(F.col(label))).alias("cs"))
     flagged = sorted_chars.select(
-        F.inline(F.transform("cs", lambda c, i: F.struct(c.alias("ch"), ((i == 0) | (c != F.get(F.col("cs"), i - 1))).alias("first"))))
-    )
+        F.inline_outer(F.transform("cs", lambda c, i: F.struct(c.alias("ch"), ((i == 0) | (c != F.get(F.col("cs"), i - 1))).alias("first"))))
+    ).filter(F.col("ch").isNotNull())
     per_char = flagged.groupBy("ch").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("first").cast("long")).alias("n_lines"))
     known = F.broadcast(alphabet.select("ch").distinct())
     return per_char.join(known, "ch", "left_anti")

@@ -178,7 +178,8 @@ def attach_line_id(docs: DataFrame) -> DataFrame:
             ),
         ).alias("l"),
     )
-    return pairs.select("id", F.inline("l")).filter(F.col("dstLength") >= 5).select("id", "begin", "lineID")
+    rows = pairs.select("id", F.inline_outer("l")).filter(F.col("begin").isNotNull())
+    return rows.filter(F.col("dstLength") >= 5).select("id", "begin", "lineID")
 
 
 def score_lines(docs: DataFrame, min_line: int = 5, fix_case: bool = False, fix_long_s: bool = False,

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linealign.operators.grams import char_ngrams, rare_document_grams
+from linealign.operators.grams import gram_arrays, rare_document_grams
 from linealign.session import ship_by_value
 
 ship_by_value(__name__)
@@ -35,11 +35,30 @@ MATCH, MISMATCH, GAP = 2, -1, 2
 _NEG32 = -(1 << 29)  # below any reachable score; halving it stays far from int32 overflow
 
 
+def document_gram_table(docs: DataFrame, n: int = 7) -> DataFrame:
+    """``(id, ref, gram, pos, once)``: each distinct gram of a document, its first offset,
+    and whether it occurs only once there.
+
+    Worked out inside each document row: the document's grams are sorted by (gram,
+    offset) and the first and last of each run are flagged, so no shuffle is needed.
+    """
+    grams = gram_arrays(docs, n).select("id", "ref", F.array_sort(F.transform(
+        "grams", lambda g: F.struct(g["gram"].alias("gram"), g["pos"].alias("pos")))).alias("g"))
+    flagged = grams.select("id", "ref", F.filter(F.transform("g", lambda e, i: F.struct(
+        e["gram"].alias("gram"), e["pos"].alias("pos"),
+        ((i == 0) | (F.get(F.col("g"), i - 1)["gram"] != e["gram"])).alias("first"),
+        ((i == F.size("g") - 1) | (F.get(F.col("g"), i + 1)["gram"] != e["gram"])).alias("last"),
+    )), lambda e: e["first"]).alias("f"))
+    # inline_outer: a plain inline makes Catalyst add a size(f) > 0 filter that copies
+    # the whole array expression below the generator
+    rows = flagged.select("id", "ref", F.inline_outer("f")).filter(F.col("gram").isNotNull())
+    return rows.select("id", "ref", "gram", "pos", F.col("last").alias("once"))
+
+
 def anchors(docs: DataFrame, n: int = 7, max_df: int = 100) -> DataFrame:
     """``(id, ref, gram, pos)`` of grams occurring once in their document and in at most ``max_df`` documents."""
-    per_doc = char_ngrams(docs, n).groupBy("id", "ref", "gram").agg(F.count(F.lit(1)).alias("c"), F.min("pos").alias("pos"))
-    rare = rare_document_grams(per_doc, max_df)
-    return rare.filter(F.col("c") == 1).select("id", "ref", "gram", "pos")
+    rare = rare_document_grams(document_gram_table(docs, n), max_df)
+    return rare.filter(F.col("once")).select("id", "ref", "gram", "pos")
 
 
 def passage_hits(anchor: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -271,12 +290,11 @@ def aligned_documents(page_docs: DataFrame, editions: DataFrame, n: int = 7, min
 
     docs = page_docs.select("id", F.lit(0).alias("ref"), "text").unionByName(editions.select("id", F.lit(1).alias("ref"), "text"))
     docs = cut_lineage(docs)
-    per_doc = char_ngrams(docs, n).groupBy("id", "ref", "gram").agg(F.count(F.lit(1)).alias("c"), F.min("pos").alias("pos"))
-    rare = cut_lineage(rare_document_grams(per_doc, max_df))
+    rare = cut_lineage(rare_document_grams(document_gram_table(docs, n), max_df))
     src = rare.filter(F.col("ref") == 1).select("gram", F.col("id").alias("src"))
     dst = rare.filter(F.col("ref") == 0).select("gram", F.col("id").alias("dst"))
     pairs = src.join(dst, "gram").groupBy("src", "dst").agg(F.count(F.lit(1)).alias("shared")).filter(F.col("shared") >= min_match)
-    anchor = rare.filter(F.col("c") == 1).select("id", "ref", "gram", "pos")
+    anchor = rare.filter(F.col("once")).select("id", "ref", "gram", "pos")
     passages = chain_passages(passage_hits(anchor, pairs), band, min_match)
     lines = cut_lineage(align_passages(passages, docs, width))
     return docwise_alignments(lines, page_docs)

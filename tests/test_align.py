@@ -79,3 +79,12 @@ def test_planted_pages_are_recovered(spark, sf001):
                 assert len(wit.alg) == len(wit.alg2)
                 assert wit.alg2.replace("-", "").replace(HY, "-") == line.text
             assert [w.matches for w in line.wits] == sorted((w.matches for w in line.wits), reverse=True)
+
+
+def test_document_gram_table(spark):
+    docs = spark.createDataFrame([("a", 0, "abcdefgh abcdefgh xyz1234567"), ("b", 1, "short")], "id string, ref int, text string")
+    got = sorted(tuple(r) for r in AL.document_gram_table(docs, 7).collect())
+    kept = [(i, c.lower()) for i, c in enumerate(docs.first().text) if c.isalnum()]
+    grams = [(kept[i][0], "".join(c for _, c in kept[i:i + 7])) for i in range(len(kept) - 6)]
+    want = sorted(("a", 0, g, min(p for p, h in grams if h == g), sum(h == g for _, h in grams) == 1) for g in {h for _, h in grams})
+    assert got == want
