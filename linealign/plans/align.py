@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linealign.operators.grams import gram_arrays, rare_document_grams
+from linealign.operators.grams import char_ngrams, rare_document_grams
 from linealign.session import ship_by_value
 
 ship_by_value(__name__)
@@ -39,20 +39,13 @@ def document_gram_table(docs: DataFrame, n: int = 7) -> DataFrame:
     """``(id, ref, gram, pos, once)``: each distinct gram of a document, its first offset,
     and whether it occurs only once there.
 
-    Worked out inside each document row: the document's grams are sorted by (gram,
-    offset) and the first and last of each run are flagged, so no shuffle is needed.
+    A grouped aggregate, reduced map-side: a document's grams are cut in its row and
+    most repeats are merged before the shuffle.
     """
-    grams = gram_arrays(docs, n).select("id", "ref", F.array_sort(F.transform(
-        "grams", lambda g: F.struct(g["gram"].alias("gram"), g["pos"].alias("pos")))).alias("g"))
-    flagged = grams.select("id", "ref", F.filter(F.transform("g", lambda e, i: F.struct(
-        e["gram"].alias("gram"), e["pos"].alias("pos"),
-        ((i == 0) | (F.get(F.col("g"), i - 1)["gram"] != e["gram"])).alias("first"),
-        ((i == F.size("g") - 1) | (F.get(F.col("g"), i + 1)["gram"] != e["gram"])).alias("last"),
-    )), lambda e: e["first"]).alias("f"))
-    # inline_outer: a plain inline makes Catalyst add a size(f) > 0 filter that copies
-    # the whole array expression below the generator
-    rows = flagged.select("id", "ref", F.inline_outer("f")).filter(F.col("gram").isNotNull())
-    return rows.select("id", "ref", "gram", "pos", F.col("last").alias("once"))
+    per_doc = char_ngrams(docs, n).groupBy("id", "ref", "gram").agg(
+        F.min("pos").alias("pos"), (F.count(F.lit(1)) == 1).alias("once")
+    )
+    return per_doc.select("id", "ref", "gram", "pos", "once")
 
 
 def anchors(docs: DataFrame, n: int = 7, max_df: int = 100) -> DataFrame:
