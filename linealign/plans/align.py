@@ -271,19 +271,41 @@ def docwise_alignments(aligned_lines: DataFrame, page_docs: DataFrame) -> DataFr
     )
 
 
+def _as_docs(page_docs: DataFrame | None, editions: DataFrame | None) -> DataFrame:
+    parts = []
+    if page_docs is not None:
+        parts.append(page_docs.select("id", F.lit(0).alias("ref"), "text"))
+    if editions is not None:
+        parts.append(editions.select("id", F.lit(1).alias("ref"), "text"))
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def edition_gram_table(editions: DataFrame, n: int = 7) -> DataFrame:
+    """The editions' gram table, to reuse when several batches of pages are aligned."""
+    from linealign.session import cut_lineage
+
+    return cut_lineage(document_gram_table(_as_docs(None, editions), n))
+
+
 def aligned_documents(page_docs: DataFrame, editions: DataFrame, n: int = 7, min_match: int = 5,
-                      max_df: int = 100, band: int = 50, width: int = 64) -> DataFrame:
+                      max_df: int = 100, band: int = 50, width: int = 64,
+                      edition_grams: DataFrame | None = None) -> DataFrame:
     """OCR page documents aligned with clean editions, ready for scoring.
 
-    Grams are cut once: the per-document gram table (count and first position) gives
-    both the candidate pairs (rare grams shared by an edition and a page) and the
-    anchors (rare grams occurring once in their document).
+    Grams are cut once: the per-document gram table (first position, and whether the
+    gram occurs once) gives both the candidate pairs (rare grams shared by an edition
+    and a page) and the anchors (rare grams occurring once in their document).
+    ``edition_grams`` (from ``edition_gram_table``) saves cutting the editions again
+    when pages are aligned in several batches, such as recognition rounds.
     """
     from linealign.session import cut_lineage
 
-    docs = page_docs.select("id", F.lit(0).alias("ref"), "text").unionByName(editions.select("id", F.lit(1).alias("ref"), "text"))
-    docs = cut_lineage(docs)
-    rare = cut_lineage(rare_document_grams(document_gram_table(docs, n), max_df))
+    docs = cut_lineage(_as_docs(page_docs, editions))
+    if edition_grams is None:
+        table = document_gram_table(docs, n)
+    else:
+        table = document_gram_table(docs.filter(F.col("ref") == 0), n).unionByName(edition_grams)
+    rare = cut_lineage(rare_document_grams(table, max_df))
     src = rare.filter(F.col("ref") == 1).select("gram", F.col("id").alias("src"))
     dst = rare.filter(F.col("ref") == 0).select("gram", F.col("id").alias("dst"))
     pairs = src.join(dst, "gram").groupBy("src", "dst").agg(F.count(F.lit(1)).alias("shared")).filter(F.col("shared") >= min_match)

@@ -88,3 +88,16 @@ def test_document_gram_table(spark):
     grams = [(kept[i][0], "".join(c for _, c in kept[i:i + 7])) for i in range(len(kept) - 6)]
     want = sorted(("a", 0, g, min(p for p, h in grams if h == g), sum(h == g for _, h in grams) == 1) for g in {h for _, h in grams})
     assert got == want
+
+
+def test_precomputed_edition_grams_give_the_same_alignment(spark, sf001):
+    from linealign.operators import layout as LO
+    from linealign.sources import alto as XA
+
+    pages = LO.page_documents(XA.alto_words(XA.parse_alto_files(load_table(spark, sf001, "alto_files")))).cache()
+    eds = E.import_editions(load_table(spark, sf001, "edition_files")).cache()
+    plain = AL.aligned_documents(pages, eds)
+    reused = AL.aligned_documents(pages, eds, edition_grams=AL.edition_gram_table(eds))
+    flat = lambda df: sorted((r.id, l.begin, tuple((w.id, w.matches, w.alg, w.alg2) for w in l.wits))
+                             for r in df.collect() for l in r.lines)
+    assert flat(plain) == flat(reused)
