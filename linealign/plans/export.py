@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from linealign.functions import geometry as G
 from linealign.operators import selection as S
 from linealign.session import local_path, ship_by_value
+from linealign.sources.alto import check_alto
 
 ship_by_value(__name__)
 
@@ -222,22 +223,6 @@ def read_manifest(spark, out_dir: str) -> DataFrame:
 
 # ---- patched OCR files -------------------------------------------------------------
 
-def _valid_tree(content: bytes | None):
-    """The parsed tree, or None when the ingest would set the file aside."""
-    if not content:
-        return None
-    try:
-        root = ET.fromstring(content)
-    except (ET.ParseError, ValueError, UnicodeError):
-        return None
-    name = root.find(f".//{_q('sourceImageInformation')}/{_q('fileName')}")
-    if name is None or not (name.text or "").strip():
-        return None
-    if any(s.get("CONTENT") is None for s in root.iter(_q("String"))):
-        return None
-    return root
-
-
 def patch_alto(root: ET.Element, file_id: str, labels: dict[str, str], image_root: str) -> int:
     """Patch a parsed ALTO tree in place; returns how many labels matched a line ID.
 
@@ -280,7 +265,7 @@ def _patch_writer(out_dir: str, image_root: str):
             for row in batch.to_pylist():
                 pairs = row["lines"] or []
                 labels = {p["lineID"]: p["srcText"] for p in pairs}
-                tree = _valid_tree(row["content"])
+                tree, _ = check_alto(row["content"])
                 target = safe_target(root_dir, row["id"] or "")
                 applied = None
                 if tree is None:

@@ -48,20 +48,32 @@ def _number(value: str | None, default=None):
         return default
 
 
-def parse_alto(path: str, content: bytes | None) -> list[dict]:
-    """Rows of the word table for one file, or one row with the quarantine reason."""
+def check_alto(content: bytes | None) -> tuple[ET.Element | None, str | None]:
+    """``(root, None)`` for a file the ingest can read, else ``(None, reason)``.
+
+    Reasons, in the order checked: empty content, XML that is not well-formed, no
+    (or a blank) image file name, a ``String`` without ``CONTENT``.
+    """
     if not content:
-        return [{"id": path, "reason": "empty"}]
+        return None, "empty"
     try:
         root = ET.fromstring(content)
     except (ET.ParseError, ValueError, UnicodeError):
-        return [{"id": path, "reason": "malformed"}]
+        return None, "malformed"
     name = root.find(f".//{_q('sourceImageInformation')}/{_q('fileName')}")
-    img = (name.text or "").strip() if name is not None else ""
-    if not img:
-        return [{"id": path, "reason": "no_image"}]
+    if name is None or not (name.text or "").strip():
+        return None, "no_image"
     if any(s.get("CONTENT") is None for s in root.iter(_q("String"))):
-        return [{"id": path, "reason": "no_content"}]
+        return None, "no_content"
+    return root, None
+
+
+def parse_alto(path: str, content: bytes | None) -> list[dict]:
+    """Rows of the word table for one file, or one row with the quarantine reason."""
+    root, reason = check_alto(content)
+    if reason is not None:
+        return [{"id": path, "reason": reason}]
+    img = root.find(f".//{_q('sourceImageInformation')}/{_q('fileName')}").text.strip()
 
     rows: list[dict] = []
     line_no = 0
