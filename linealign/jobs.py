@@ -588,8 +588,9 @@ def build_training_set(spark: SparkSession, tables_dir: str, out_dir: str | None
     lines = scored[0]
     for more in scored[1:]:
         lines = lines.unionByName(more)
-    lines.write.mode("overwrite").parquet(f"{out}/lines")
-    merged = spark.read.parquet(f"{out}/lines")
+    # partitioned by round, so a one-round export or statistic reads only its folder
+    lines.withColumn("round", S.round_key("id")).write.mode("overwrite").partitionBy("round").parquet(f"{out}/lines")
+    merged = spark.read.parquet(f"{out}/lines").drop("round")
     written = EX.write_training_pages(EX.training_pages(merged), f"{out}/pages")
     T.write_splits(T.split_dataset(EX.training_pages(merged).select("img", "width", "height"), ["img", "width", "height"]),
                    f"{out}/splits")
