@@ -300,6 +300,8 @@ def aligned_documents(page_docs: DataFrame, editions: DataFrame, n: int = 7, min
     """
     from linealign.session import cut_lineage
 
+    # the page documents feed both the gram corpus and the final per-line assembly
+    page_docs = cut_lineage(page_docs)
     docs = cut_lineage(_as_docs(page_docs, editions))
     if edition_grams is None:
         table = document_gram_table(docs, n)
