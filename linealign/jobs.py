@@ -494,7 +494,10 @@ def export_patched_pages(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def apply_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each line of each patched OCR file, the label it receives, or none."""
-    patches = EX.file_patches(_scored(spark, tables_dir))
+    from linealign.session import cut_lineage
+
+    # used twice: to pick the files to parse and to look up their labels
+    patches = cut_lineage(EX.file_patches(_scored(spark, tables_dir)))
     files = load_table(spark, tables_dir, "alto_files")
     targets = files.join(patches.select(F.col("id").alias("path")), "path", "left_semi")
     words = X.alto_words(X.parse_alto_files(targets))
@@ -592,6 +595,7 @@ def build_training_set(spark: SparkSession, tables_dir: str, out_dir: str | None
     lines.withColumn("round", S.round_key("id")).write.mode("overwrite").partitionBy("round").parquet(f"{out}/lines")
     merged = spark.read.parquet(f"{out}/lines").drop("round")
     written = EX.write_training_pages(EX.training_pages(merged), f"{out}/pages")
-    T.write_splits(T.split_dataset(EX.training_pages(merged).select("img", "width", "height"), ["img", "width", "height"]),
+    # the trainer splits whole page files, so the split is keyed by page
+    T.write_splits(T.split_dataset(written.select("img", "width", "height", "path"), ["img", "width", "height"]),
                    f"{out}/splits")
     return written
