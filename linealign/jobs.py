@@ -592,7 +592,7 @@ def build_training_set(spark: SparkSession, tables_dir: str, out_dir: str | None
     for more in scored[1:]:
         lines = lines.unionByName(more)
     # partitioned by round, so a one-round export or statistic reads only its folder
-    lines.withColumn("round", S.round_key("id")).write.mode("overwrite").partitionBy("round").parquet(f"{out}/lines")
+    lines.withColumn("round", S.round_key("id")).write.partitionBy("round").parquet(f"{out}/lines")
     merged = spark.read.parquet(f"{out}/lines").drop("round")
     written = EX.write_training_pages(EX.training_pages(merged), f"{out}/pages")
     # the trainer splits whole page files, so the split is keyed by page

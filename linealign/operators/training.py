@@ -41,9 +41,9 @@ def split_dataset(rows: DataFrame, key: list[str], weights=DEFAULT_WEIGHTS, seed
     return rows.withColumn("split", split.otherwise(F.lit(last)))
 
 
-def write_splits(rows: DataFrame, path: str) -> None:
-    """Write each split as its own set (a ``split=<name>`` folder)."""
-    rows.write.mode("overwrite").partitionBy("split").parquet(path)
+def write_splits(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write each split as its own set (a ``split=<name>`` folder); an existing set is an error unless ``mode`` says otherwise."""
+    rows.write.mode(mode).partitionBy("split").parquet(path)
 
 
 def _nfd(s: pd.Series) -> pd.Series:

@@ -19,6 +19,8 @@ def alignment_documents(aligned: DataFrame, editions: DataFrame) -> DataFrame:
     return pages.unionByName(editions.select("id", F.lit(1).alias("ref"), "text"))
 
 
-def write_corpus(corpus: DataFrame, path: str) -> None:
-    """Write the corpus partitioned by ``ref``, so either side can be read alone."""
-    corpus.write.mode("overwrite").partitionBy("ref").parquet(path)
+def write_corpus(corpus: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write the corpus partitioned by ``ref``, so either side can be read alone.
+
+    An existing corpus at ``path`` is an error unless ``mode`` says otherwise."""
+    corpus.write.mode(mode).partitionBy("ref").parquet(path)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from linealign.functions import geometry as G
 from linealign.operators import selection as S
-from linealign.session import local_path, ship_by_value
+from linealign.session import local_path, path_exists, ship_by_value
 from linealign.sources.alto import check_alto
 
 ship_by_value(__name__)
@@ -200,6 +200,9 @@ def write_training_pages(pages: DataFrame, out_dir: str, base: str = "", images:
     from linealign.sources.images import rescale_boxes
 
     spark = pages.sparkSession
+    summary_path = f"{out_dir.rstrip('/')}/_pages"
+    if path_exists(spark, summary_path):
+        raise FileExistsError(f"{out_dir} already holds an export; choose a new folder")
     todo = pages.select("*", *_page_counts())
     if images is not None:
         factors = rescale_boxes(pages.select("img", "width", "height"), images).select("img", "width", "height", "scale")
@@ -208,10 +211,9 @@ def write_training_pages(pages: DataFrame, out_dir: str, base: str = "", images:
         _page_writer(out_dir, base, images is not None),
         "img string, width int, height int, path string, n_lines int, n_written int, status string",
     )
-    summary_path = f"{out_dir.rstrip('/')}/_pages"
-    result.filter(F.col("status") == "written").drop("status").write.mode("overwrite").parquet(summary_path)
+    result.filter(F.col("status") == "written").drop("status").write.parquet(summary_path)
     summary = spark.read.parquet(summary_path)
-    summary.select("path").write.mode("overwrite").text(f"{out_dir.rstrip('/')}/_manifest")
+    summary.select("path").write.text(f"{out_dir.rstrip('/')}/_manifest")
     total = export_totals(summary).first()
     log.info("training pages written to %s: %s lines", out_dir, total["n_lines"])
     return summary
@@ -301,10 +303,12 @@ def write_patched_pages(patches: DataFrame, files: DataFrame, out_dir: str, imag
     under ``<out_dir>/_patched``.
     """
     spark = patches.sparkSession
+    summary_path = f"{out_dir.rstrip('/')}/_patched"
+    if path_exists(spark, summary_path):
+        raise FileExistsError(f"{out_dir} already holds patched files; choose a new folder")
     joined = patches.join(files.select(F.col("path").alias("id"), "content"), "id", "inner")
     result = joined.mapInArrow(_patch_writer(out_dir, image_root or os.getcwd()), "id string, n_patches int, n_applied int, status string")
-    summary_path = f"{out_dir.rstrip('/')}/_patched"
-    result.filter(F.col("status") == "written").drop("status").write.mode("overwrite").parquet(summary_path)
+    result.filter(F.col("status") == "written").drop("status").write.parquet(summary_path)
     summary = spark.read.parquet(summary_path)
     total = summary.agg(F.sum("n_patches")).first()[0]
     log.info("patched files written to %s: %s labels", out_dir, total)

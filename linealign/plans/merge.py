@@ -5,13 +5,17 @@ keyed by ``(img, lineID)``: an incoming row replaces the stored one only if it i
 greater by ``(matchRate, id, srcText)``. The merge is a maximum, so merging a round
 twice, or the rounds in another order, gives the same table.
 
-Every merge writes a new version of the table and then records the round and the
-version in a log, both with Spark in the given folder. A job that stops between
-the two steps is resumed by redoing that round; a round already in the log is skipped.
+Every merge writes a new version of the table to a folder of its own and then
+records the round, the version and that folder in a log, both with Spark in the given
+folder. Nothing is overwritten: a job that stops between the two steps is resumed by
+redoing that round into a new folder (the unlogged one is never read); a round
+already in the log is skipped.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -20,7 +24,7 @@ from linealign.operators import selection as S
 from linealign.session import path_exists
 
 LABEL_COLUMNS = ["img", "lineID", "id", "srcText", "matchRate"]
-_LOG_SCHEMA = "round string, version int"
+_LOG_SCHEMA = "round string, version int, folder string"
 
 
 def _log(spark: SparkSession, state_dir: str) -> list:
@@ -32,6 +36,10 @@ def _log(spark: SparkSession, state_dir: str) -> list:
         return []
 
 
+def _version_folder(version: int) -> str:
+    return f"v{version:05d}-{uuid.uuid4().hex[:12]}"
+
+
 def merged_rounds(spark: SparkSession, state_dir: str) -> list[str]:
     """Rounds already merged, in merge order."""
     return [r["round"] for r in sorted(_log(spark, state_dir), key=lambda r: r["version"])]
@@ -43,8 +51,8 @@ def current_labels(spark: SparkSession, state_dir: str) -> DataFrame | None:
     log = _log(spark, state_dir)
     if not log:
         return None
-    version = max(r["version"] for r in log)
-    return spark.read.parquet(f"{state_dir}/v{version:05d}")
+    latest = max(log, key=lambda r: r["version"])
+    return spark.read.parquet(f"{state_dir}/{latest['folder']}")
 
 
 def round_labels(lines: DataFrame, predicate: str = S.DEFAULT_FILTER) -> DataFrame:
@@ -66,9 +74,10 @@ def merge_round(spark: SparkSession, state_dir: str, round_name: str, lines: Dat
     if any(r["round"] == round_name for r in log):
         return False
     version = max((r["version"] for r in log), default=0) + 1
+    folder = _version_folder(version)
     merged = upsert(current_labels(spark, state_dir), round_labels(lines, predicate))
-    merged.write.mode("overwrite").parquet(f"{state_dir}/v{version:05d}")
-    spark.createDataFrame([(round_name, version)], _LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{state_dir}/log")
+    merged.write.parquet(f"{state_dir}/{folder}")
+    spark.createDataFrame([(round_name, version, folder)], _LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{state_dir}/log")
     return True
 
 
@@ -89,7 +98,8 @@ def merge_rounds(spark: SparkSession, state_dir: str, rounds: list[tuple[str, Da
     for _, lines in todo[1:]:
         incoming = incoming.unionByName(round_labels(lines, predicate))
     version = max((r["version"] for r in log), default=0) + 1
-    upsert(current_labels(spark, state_dir), incoming).write.mode("overwrite").parquet(f"{state_dir}/v{version:05d}")
-    entries = [(name, version) for name, _ in todo]
+    folder = _version_folder(version)
+    upsert(current_labels(spark, state_dir), incoming).write.parquet(f"{state_dir}/{folder}")
+    entries = [(name, version, folder) for name, _ in todo]
     spark.createDataFrame(entries, _LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{state_dir}/log")
     return [name for name, _ in todo]

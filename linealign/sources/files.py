@@ -52,9 +52,11 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
-    """Overwrite a stage table."""
-    writer = df.write.mode("overwrite").format(fmt)
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
+                mode: str = "errorifexists") -> None:
+    """Write a stage table. An existing table is an error unless ``mode`` says otherwise
+    (``"overwrite"`` replaces it, ``"append"`` adds to it)."""
+    writer = df.write.mode(mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

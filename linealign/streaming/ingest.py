@@ -1,15 +1,18 @@
 """Continuous ALTO ingest: page documents appended as OCR batches finish.
 
 Each micro-batch of the file listing is parsed; readable files become page
-documents and the others go to a quarantine table with their reason. Both are
-written to folders named by the batch id, overwritten if a batch is replayed after
-a restart, and the checkpoint records which files were taken, so every file is
-ingested exactly once. Reading the table keeps one row per file id (the latest
-batch's), so a file that lands again replaces its earlier version.
+documents and the others go to a quarantine table with their reason. Each writing
+goes to a new folder, tagged with the batch id and the time of writing; the
+checkpoint records which files were taken, and a batch replayed after a restart
+writes the same rows again. Reading keeps one row per file id (the latest batch's
+latest writing), so every file appears exactly once, a file that lands again
+replaces its earlier version, and nothing is overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,9 +36,10 @@ def start_alto_ingest(listing: DataFrame, table_dir: str, quarantine_dir: str, c
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         docs, problems = ingest_batch(batch)
-        name = f"batch={batch_id:010d}"
-        docs.write.mode("overwrite").parquet(f"{table_dir}/{name}")
-        problems.write.mode("overwrite").parquet(f"{quarantine_dir}/{name}")
+        name = f"b{batch_id:010d}-{uuid.uuid4().hex[:12]}"
+        tag = [F.lit(batch_id).cast("long").alias("batch"), F.current_timestamp().alias("written_at")]
+        docs.select("*", *tag).write.parquet(f"{table_dir}/{name}")
+        problems.select("*", *tag).write.parquet(f"{quarantine_dir}/{name}")
         batch.unpersist()
 
     writer = listing.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
@@ -47,7 +51,7 @@ def start_alto_ingest(listing: DataFrame, table_dir: str, quarantine_dir: str, c
 
 
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The page-document table: one row per file id, from the latest batch that held it."""
-    rows = spark.read.option("basePath", table_dir).parquet(table_dir)
-    latest = Window.partitionBy("id").orderBy(F.col("batch").desc())
-    return rows.withColumn("_r", F.row_number().over(latest)).filter(F.col("_r") == 1).drop("_r", "batch")
+    """The page-document table: one row per file id, from the latest writing of the latest batch that held it."""
+    rows = spark.read.option("recursiveFileLookup", "true").parquet(table_dir)
+    latest = Window.partitionBy("id").orderBy(F.col("batch").desc(), F.col("written_at").desc())
+    return rows.withColumn("_r", F.row_number().over(latest)).filter(F.col("_r") == 1).drop("_r", "batch", "written_at")

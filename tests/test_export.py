@@ -94,3 +94,21 @@ def test_totals(spark):
     assert (row.n_lines, row.n_written) == (3, 2)
     empty = EX.export_totals(EX.page_summary(pages.filter(F.lit(False)))).first()
     assert (empty.n_lines, empty.n_written) == (None, None)
+
+
+def test_existing_outputs_are_not_replaced(spark, scratch):
+    import pytest
+
+    from linealign.sources.files import write_table
+
+    pages = _pages(spark, [("p", 10, 10, [(0, 1, 1, 1, 1, "x")])])
+    out = os.path.join(scratch, "out")
+    EX.write_training_pages(pages, out)
+    with pytest.raises(FileExistsError):
+        EX.write_training_pages(pages, out)
+    table = os.path.join(scratch, "table")
+    write_table(pages, table)
+    with pytest.raises(Exception):
+        write_table(pages, table)
+    write_table(pages, table, mode="append")
+    assert spark.read.parquet(table).count() == 2
