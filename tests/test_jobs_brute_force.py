@@ -4,6 +4,7 @@ The odd tables hold nulls, repeated rows and repeated keys.
 """
 
 import math
+import os
 import unicodedata
 import xml.etree.ElementTree as ET
 from collections import Counter, defaultdict
@@ -179,7 +180,7 @@ def test_normalize_and_new_characters(spark, odd, scored):
 
 
 def test_split_dataset_share(spark, sf001, scratch):
-    rows = jobs.split_dataset(spark, sf001, scratch).collect()
+    rows = jobs.split_dataset(spark, sf001, os.path.join(scratch, "splits")).collect()
     share = sum(r.split == "validation" for r in rows) / len(rows)
     assert len(rows) >= 1000 and abs(share - 0.1) <= 0.05
 
