@@ -83,6 +83,7 @@ def chain_passages(hits: DataFrame, band: int = 50, min_match: int = 5) -> DataF
 
 _FILLER = "\ue000"  # pads the edition so every OCR character has a column within the band
 _GROUP = 64  # pairs aligned together in one vectorised pass
+_MOVE_BUDGET = 1 << 28  # bytes of traceback moves held at once by one group
 
 
 def banded_alignment(ocr: str, edition: str, offset: int, width: int) -> tuple[str, str]:
@@ -94,6 +95,19 @@ def banded_alignment(ocr: str, edition: str, offset: int, width: int) -> tuple[s
     return banded_alignments([(ocr, edition, offset)], width)[0]
 
 
+def _groups(order: list[int], items: list[tuple[str, str, int]], width: int):
+    """Consecutive groups of at most ``_GROUP`` pairs whose traceback matrix stays within ``_MOVE_BUDGET`` bytes."""
+    group: list[int] = []
+    for t in order:
+        rows = len(items[t][0]) + 1  # the longest page so far, as pairs come sorted by length
+        if group and (len(group) >= _GROUP or rows * (len(group) + 1) * (2 * width + 1) > _MOVE_BUDGET):
+            yield group
+            group = []
+        group.append(t)
+    if group:
+        yield group
+
+
 def banded_alignments(items: list[tuple[str, str, int]], width: int) -> list[tuple[str, str]]:
     """Align many ``(ocr, edition, offset)`` triples; pairs of similar length share each pass.
 
@@ -102,8 +116,7 @@ def banded_alignments(items: list[tuple[str, str, int]], width: int) -> list[tup
     """
     results: list = [None] * len(items)
     order = sorted(range(len(items)), key=lambda t: len(items[t][0]))
-    for g in range(0, len(order), _GROUP):
-        group = order[g:g + _GROUP]
+    for group in _groups(order, items, width):
         padded = []
         for t in group:
             ocr, edition, offset = items[t]

@@ -101,3 +101,10 @@ def test_precomputed_edition_grams_give_the_same_alignment(spark, sf001):
     flat = lambda df: sorted((r.id, l.begin, tuple((w.id, w.matches, w.alg, w.alg2) for w in l.wits))
                              for r in df.collect() for l in r.lines)
     assert flat(plain) == flat(reused)
+
+
+def test_groups_bound_the_traceback_memory():
+    items = [("a" * 1_200_000 + "\n", "a", 0)] * 2 + [("ab\n", "ab", 0)] * 100
+    order = sorted(range(len(items)), key=lambda t: len(items[t][0]))
+    sizes = [len(g) for g in AL._groups(order, items, 64)]
+    assert sum(sizes) == len(items) and max(sizes) <= 64 and sizes[-2:] == [1, 1]
