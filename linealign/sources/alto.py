@@ -68,54 +68,49 @@ def check_alto(content: bytes | None) -> tuple[ET.Element | None, str | None]:
     return root, None
 
 
-def parse_alto(path: str, content: bytes | None) -> list[dict]:
-    """Rows of the word table for one file, or one row with the quarantine reason."""
+def parse_alto(path: str, content: bytes | None) -> list[tuple]:
+    """Rows of the word table for one file (tuples in ``PARSED_SCHEMA`` order), or one row with the quarantine reason."""
     root, reason = check_alto(content)
     if reason is not None:
-        return [{"id": path, "reason": reason}]
+        return [(path, reason) + (None,) * 13]
     img = root.find(f".//{_q('sourceImageInformation')}/{_q('fileName')}").text.strip()
-
-    rows: list[dict] = []
-    line_no = 0
-    pages = [p for p in root.iter(_q("Page"))]
+    pages = list(root.iter(_q("Page")))
     if not pages:
-        return [{"id": path, "img": img}]
+        return [(path, None, img) + (None,) * 12]
+    rows: list[tuple] = []
+    line_no = 0
     for page_no, page in enumerate(pages):
-        base = {
-            "id": path, "img": img, "page_no": page_no,
-            "seq": _number(page.get("PHYSICAL_IMG_NR"), 0),
-            "width": _number(page.get("WIDTH"), 0),
-            "height": _number(page.get("HEIGHT"), 0),
-        }
-        lines = [l for l in page.iter(_q("TextLine"))]
+        page_part = (path, None, img, page_no, _number(page.get("PHYSICAL_IMG_NR"), 0),
+                     _number(page.get("WIDTH"), 0), _number(page.get("HEIGHT"), 0))
+        lines = list(page.iter(_q("TextLine")))
         if not lines:
-            rows.append(dict(base))
+            rows.append(page_part + (None,) * 8)
             continue
         for line in lines:
-            line_base = {**base, "line_no": line_no, "lineID": line.get("ID")}
-            words = [w for w in line.iter(_q("String"))]
+            line_part = page_part + (line_no, line.get("ID"))
+            words = list(line.iter(_q("String")))
             if not words:
-                rows.append(line_base)
+                rows.append(line_part + (None,) * 6)
             for word_no, word in enumerate(words):
-                row = {**line_base, "word_no": word_no, "content": word.get("CONTENT")}
                 if word.get("HPOS") is not None:
-                    row.update(x=_number(word.get("HPOS")), y=_number(word.get("VPOS")),
-                               w=_number(word.get("WIDTH")), h=_number(word.get("HEIGHT")))
-                rows.append(row)
+                    box = (_number(word.get("HPOS")), _number(word.get("VPOS")),
+                           _number(word.get("WIDTH")), _number(word.get("HEIGHT")))
+                else:
+                    box = (None, None, None, None)
+                rows.append(line_part + (word_no, word.get("CONTENT")) + box)
             line_no += 1
     return rows
 
 
 def _parse_batches(batches):
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        out: dict[str, list] = {name: [] for name in _FIELDS}
-        for path, content in zip(paths, contents):
-            for row in parse_alto(path, content):
-                for name in _FIELDS:
-                    out[name].append(row.get(name))
-        yield pa.RecordBatch.from_pydict(out, schema=_ARROW_SCHEMA)
+        rows: list[tuple] = []
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+            rows.extend(parse_alto(path, content))
+        columns = list(zip(*rows)) if rows else [()] * len(_FIELDS)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(col), type=field.type) for col, field in zip(columns, _ARROW_SCHEMA)], schema=_ARROW_SCHEMA
+        )
 
 
 def parse_alto_files(files: DataFrame) -> DataFrame:
