@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linealign.llm import bpe, exact_dedup, language, packing, secret_scan, toxicity
+from linealign.llm import bpe, exact_dedup, jaccard_join, language, packing, secret_scan, toxicity
 from linealign.sources.files import load_table
 
 TOXIC_FROM = 0.7
@@ -60,3 +60,8 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find passwords, keys and other random strings in all documents."""
     docs = load_table(spark, tables_dir, "documents")
     return secret_scan.secret_counts(docs, secret_scan.fit_models(docs))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents that share nine tenths of their three-word sequences."""
+    return jaccard_join.near_duplicates(load_table(spark, tables_dir, "documents"), n=3, percent=90)

@@ -136,4 +136,4 @@ def redact_secrets(docs: DataFrame, models: LikelihoodRatio, threshold: float =
         out["text"] = [t and redact(t, find_secrets(t, models, threshold)) for t in out["text"]]
         return out
 
-    return map_columns(docs, names, replace, docs.schema.simpleString()[len("struct<") : -1])
+    return map_columns(docs, names, replace, docs.schema)

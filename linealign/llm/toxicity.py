@@ -185,3 +185,15 @@ def toxicity_scores(docs: DataFrame, model: ChainModel) -> DataFrame:
         return {"doc_id": doc_ids, "score": scores, "spans": spans}
 
     return map_columns(docs, ["doc_id", "text"], score, _SCORED)
+
+
+def drop_toxic(docs: DataFrame, model: ChainModel, threshold: float = 0.7) -> DataFrame:
+    """The documents that score below ``threshold``, with all their columns."""
+    names = docs.columns
+
+    def keep(*columns: list) -> dict[str, list]:
+        words = [_WORD.findall((text or "").lower()) for text in columns[names.index("text")]]
+        clean = [i for i, p in enumerate(model.tag(words)) if not len(p) or p.max() < threshold]
+        return {name: [column[i] for i in clean] for name, column in zip(names, columns)}
+
+    return map_columns(docs, names, keep, docs.schema)
