@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linealign.llm import bpe, exact_dedup, jaccard_join, language, packing, secret_scan, toxicity
+from linealign.llm import bpe, embedding_dedup, exact_dedup, jaccard_join, language, packing, secret_scan, toxicity
 from linealign.sources.files import load_table
 
 TOXIC_FROM = 0.7
@@ -65,3 +65,8 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents that share nine tenths of their three-word sequences."""
     return jaccard_join.near_duplicates(load_table(spark, tables_dir, "documents"), n=3, percent=90)
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group embeddings whose cosine is at least 0.95."""
+    return embedding_dedup.similar_vectors(load_table(spark, tables_dir, "embeddings"))
