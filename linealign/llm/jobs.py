@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linealign.llm import bpe, embedding_dedup, exact_dedup, jaccard_join, language, packing, secret_scan, toxicity
+from linealign.llm import (
+    bpe,
+    embedding_dedup,
+    exact_dedup,
+    jaccard_join,
+    language,
+    license_scan,
+    packing,
+    repeated_text,
+    secret_scan,
+    toxicity,
+)
 from linealign.sources.files import load_table
 
 TOXIC_FROM = 0.7
@@ -70,3 +81,14 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group embeddings whose cosine is at least 0.95."""
     return embedding_dedup.similar_vectors(load_table(spark, tables_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove every passage of 400 bytes or more that occurs more than once in the corpus."""
+    found = repeated_text.remove_repeated(load_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the licence notices in all documents."""
+    return license_scan.license_notices(load_table(spark, tables_dir, "documents"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -27,11 +28,11 @@ _REMEMBERED = 400_000
 _SCORED = "doc_id bigint, score double, spans array<struct<start: bigint, end: bigint>>"
 
 
-def features(word: str) -> list[int]:
+@lru_cache(maxsize=200_000)
+def features(word: str) -> tuple[int, ...]:
     """Hashed features of a word: itself and its beginnings. A short word repeats itself."""
-    data = word.encode()
-    whole = crc32(b"=" + data) % _FEATURES
-    return [whole] + [crc32(word[:n].encode()) % _FEATURES if len(word) > n else whole for n in _PREFIXES]
+    whole = crc32(b"=" + word.encode()) % _FEATURES
+    return whole, *(crc32(word[:n].encode()) % _FEATURES if len(word) > n else whole for n in _PREFIXES)
 
 
 def marginals(unary: np.ndarray, used: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -77,7 +78,7 @@ class ChainModel:
     def _log_odds(self, word: str) -> float:
         if len(self._words) >= _REMEMBERED:
             self._words.clear()
-        self._words[word] = value = self.bias + float(self.weights[features(word)].sum())
+        self._words[word] = value = self.bias + float(self.weights[list(features(word))].sum())
         return value
 
     def tag(self, texts: list[list[str]]) -> list[np.ndarray]:
@@ -93,17 +94,18 @@ class ChainModel:
         return np.split(found, np.cumsum(lengths)[:-1])
 
 
-def toxic_features(texts: list[list[str]], toxic: np.ndarray, least: int = 3) -> set[int]:
+def toxic_features(texts: list[list[str]], toxic: np.ndarray) -> set[int]:
     """Features that account for the toxic documents and hardly occur in others.
 
     The feature in most of the toxic documents not yet accounted for is taken, again and
-    again, while it is in ``least`` of them. It may be in one clean document per hundred toxic ones.
+    again, while it is in more of them than chance explains: three, or one in 300 of all toxic
+    ones. It may be in one clean document per hundred toxic ones.
     """
     sets = [np.unique([f for w in set(words) for f in features(w)]).astype(np.int64) for words in texts]
     count = lambda chosen: np.bincount(np.concatenate([np.zeros(0, np.int64), *chosen]), minlength=_FEATURES)
     bad = [s for s, y in zip(sets, toxic) if y]
     allowed = count([s for s, y in zip(sets, toxic) if not y]) <= count(bad) / 100
-    found: set[int] = set()
+    least, found = max(3, len(bad) / 300), set()
     while bad:
         counts = count(bad) * allowed
         best = int(counts.argmax())
@@ -157,7 +159,7 @@ def train(texts: list[list[str]], toxic: np.ndarray, rounds: int = 60, rate: flo
     return model
 
 
-def fit(docs: DataFrame, labels: DataFrame, per_class: int = 1500) -> ChainModel:
+def fit(docs: DataFrame, labels: DataFrame, per_class: int = 1000) -> ChainModel:
     """Train on about ``per_class`` toxic and as many clean documents.
 
     ``labels`` has the columns ``doc_id`` and ``toxic`` (0 or 1); null labels are ignored. The
