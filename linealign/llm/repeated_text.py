@@ -29,7 +29,7 @@ from linealign.llm.batches import map_columns, map_groups, stored
 
 SPAN = 400
 GRAM = SPAN // 2
-SORTED_TOGETHER = 20_000  # stretches of one anchor; beyond it, each window is counted by itself
+SORTED_TOGETHER = 4000  # stretches of one anchor; beyond it, each window is counted by itself
 _BLOCK = 1 << 20  # windows of a text whose hashes are held at once
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = np.random.default_rng(3).integers(0, 2**63, 256, np.uint64)
@@ -106,72 +106,78 @@ def _cut_out(texts: list, stretches_of: list) -> dict[str, list]:
     return out
 
 
-def sort_suffixes(data: np.ndarray, starts: list[int], length: int) -> list[int]:
-    """The order of suffixes of ``data``, by at most ``length`` bytes.
+def sort_suffixes(data: np.ndarray, sums: np.ndarray) -> list[int]:
+    """The order of strings of equal length, the rows of ``data``, given their prefix hash sums.
 
     Python's sort is a mergesort. A comparison takes logarithmic time: a binary search over
-    the prefix hashes finds how far two suffixes agree, and the next byte decides.
+    the prefix hashes finds how far two strings agree, and the next byte decides.
     """
-    hashes = PrefixHashes(data)
-    sums, inverse, mask = hashes.sums.tolist(), hashes.inverse[: len(data) + 1].tolist(), 2**64 - 1
-    values = data.tolist()
+    length, prefixes = data.shape[1], sums.tolist()
 
     def compare(i: int, j: int) -> int:
-        a, b = starts[i], starts[j]
+        first, second = prefixes[i], prefixes[j]
         same, most = 0, length
         while same < most:
             middle = (same + most + 1) // 2
-            left = (sums[a + middle] - sums[a]) * inverse[a] & mask
-            if left == (sums[b + middle] - sums[b]) * inverse[b] & mask:
-                same = middle
-            else:
+            if (first[middle] - first[0] - second[middle] + second[0]) & (2**64 - 1):
                 most = middle - 1
-        return 0 if same == length else values[a + same] - values[b + same]
+            else:
+                same = middle
+        return 0 if same == length else int(data[i, same]) - int(data[j, same])
+
+    return sorted(range(len(data)), key=cmp_to_key(compare))
 
-    return sorted(range(len(starts)), key=cmp_to_key(compare))
 
+def repeated_windows(data: list[bytes], before: np.ndarray, windows: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Which windows of each stretch also occur in another of its group; a column per distance from the anchor.
 
-def repeated_windows(data: list[bytes], before: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    """Which windows of the stretches of one anchor also occur in another: a row each, a column per window's distance."""
-    n, width = len(data), GRAM + SPAN
-    table = np.zeros((n, width), np.uint8)
-    for i, one in enumerate(data):
-        table[i, GRAM - before[i] : GRAM - before[i] + len(one)] = np.frombuffer(one, np.uint8)
-    order = np.array(sort_suffixes(table.ravel(), [i * width + GRAM for i in range(n)], SPAN))
-    found = np.zeros((n, GRAM + 1), bool)
-    hashes = PrefixHashes(table.ravel())
+    ``groups`` is in ascending order.
+    """
+    table = np.zeros((len(data), GRAM + SPAN), np.uint8)
+    for row, one, left in zip(table, data, (GRAM - before).tolist()):
+        row[left : left + len(one)] = np.frombuffer(one, np.uint8)
+    powers, inverse = _powers(1024)
+    sums = np.zeros((len(data), GRAM + SPAN + 1), np.uint64)
+    np.cumsum(_VALUES[table] * powers[: GRAM + SPAN], axis=1, out=sums[:, 1:])
+    starts = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]])
+    order = np.concatenate(
+        [start + np.array(sort_suffixes(table[start:end, GRAM:], sums[start:end, GRAM:])) for start, end in zip(starts, np.r_[starts[1:], len(data)])]
+    )
+    number = np.searchsorted(groups[starts], groups) << 8
+    found = np.zeros((len(data), GRAM + 1), bool)
     for distance in range(int(before.max()) + 1):
+        first = GRAM - distance
         if distance:
-            order = order[np.argsort(table[order, GRAM - distance], kind="stable")]
+            order = order[np.argsort(number[order] | table[order, first], kind="stable")]
         present = order[(distance <= before[order]) & (distance > before[order] - windows[order])]
-        at = present * width + GRAM - distance
-        window = hashes.of(at, at + SPAN)
-        pairs = np.flatnonzero(window[1:] == window[:-1])
-        if len(pairs):
-            first, second = present[pairs], present[pairs + 1]
-            span = slice(GRAM - distance, GRAM - distance + SPAN)
-            equal = (table[first, span] == table[second, span]).all(axis=1)
-            found[first[equal], distance] = found[second[equal], distance] = True
+        window = (sums[present, first + SPAN] - sums[present, first]) * inverse[first]
+        pairs = np.flatnonzero((window[1:] == window[:-1]) & (number[present[1:]] == number[present[:-1]]))
+        one, other = present[pairs], present[pairs + 1]
+        equal = (table[one, first : first + SPAN] == table[other, first : first + SPAN]).all(axis=1)
+        found[one[equal], distance] = found[other[equal], distance] = True
     return found
 
 
 def _compare(table: pa.Table, starts: np.ndarray) -> dict[str, list]:
     """The runs of repeated windows in stretches that share an anchor."""
     out: dict[str, list] = {name: [] for name in ("anchor", "stretch", "skip", "n")}
-    columns = {name: table[name].to_numpy() for name in ("anchor", "stretch", "windows", "before")}
-    data = table["data"].to_pylist()
-    for start, end in zip(starts[:-1], starts[1:]):
-        rows = start + np.unique(columns["stretch"][start:end], return_index=True)[1]
-        before = columns["before"][rows]
-        found = repeated_windows([data[i] for i in rows], before, columns["windows"][rows])
+    anchors, stretch, windows, before = (table[name].to_numpy() for name in ("anchor", "stretch", "windows", "before"))
+    first = 0
+    while first < len(starts) - 1:
+        # As many anchors at a time as have SORTED_TOGETHER stretches, one at least.
+        last = max(first + 1, int(np.searchsorted(starts, starts[first] + SORTED_TOGETHER, "right")) - 1)
+        rows = np.arange(starts[first], starts[last])
+        rows = rows[np.unique(np.stack([anchors[rows], stretch[rows]]), axis=1, return_index=True)[1]]
+        data = table["data"].take(pa.array(rows)).to_pylist()
+        found = repeated_windows(data, before[rows], windows[rows], anchors[rows])
         for i in np.flatnonzero(found.any(axis=1)):
-            skips = before[i] - np.flatnonzero(found[i])[::-1]
-            firsts = np.flatnonzero(np.r_[True, np.diff(skips) > 1])
-            for first, last in zip(firsts, np.r_[firsts[1:], len(skips)]):
-                out["anchor"].append(int(columns["anchor"][start]))
-                out["stretch"].append(int(columns["stretch"][rows[i]]))
-                out["skip"].append(int(skips[first]))
-                out["n"].append(int(last - first))
+            skips = before[rows[i]] - np.flatnonzero(found[i])[::-1]
+            runs = np.flatnonzero(np.r_[True, np.diff(skips) > 1])
+            out["anchor"] += [int(anchors[rows[i]])] * len(runs)
+            out["stretch"] += [int(stretch[rows[i]])] * len(runs)
+            out["skip"] += skips[runs].tolist()
+            out["n"] += np.diff(np.r_[runs, len(skips)]).tolist()
+        first = last
     return out
 
 
