@@ -14,19 +14,21 @@ from pyspark.sql.types import StructType
 
 from linealign.session import new_work_dir
 
+_ROWS = 256  # texts that a function gets at once, which bounds what it holds in memory
+
 
 def map_columns(df: DataFrame, columns: list[str], function: Callable[..., dict[str, list]], schema: str | StructType) -> DataFrame:
-    """Call ``function`` with the named columns of each batch as lists; it returns the new columns.
+    """Call ``function`` with the named columns of some rows as lists; it returns the new columns.
 
-    The result may have more or fewer rows than the batch. Only the named columns reach
+    The result may have more or fewer rows. Only the named columns reach
     Python, so the scan reads nothing else.
     """
     arrow = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                out = function(*(column.to_pylist() for column in batch.columns))
+            for start in range(0, batch.num_rows, _ROWS):
+                out = function(*(column.to_pylist() for column in batch.slice(start, _ROWS).columns))
                 yield pa.RecordBatch.from_pydict({field.name: out[field.name] for field in arrow}, schema=arrow)
 
     return df.select(*columns).mapInArrow(run, schema)

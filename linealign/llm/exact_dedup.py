@@ -9,7 +9,7 @@ last step as one row per salt.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALTS = 64
@@ -26,34 +26,6 @@ def _best(doc_id: Column, n_chars: Column) -> Column:
     return F.struct((-n_chars).alias("order"), doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"))
 
 
-def _with_group(docs: DataFrame, salts: int) -> DataFrame:
-    """``docs`` with ``text_sha256`` and, for texts that occur more than once, the copy that stays and their number."""
-    keyed = docs.withColumns(
-        {
-            "_salt": F.pmod(F.xxhash64("doc_id"), F.lit(salts)),
-            "text_sha256": F.sha2(normalised(F.col("text")), 256),
-        }
-    )
-    texts = keyed.select(
-        "doc_id",
-        "_salt",
-        "text_sha256",
-        normalised(F.col("text")).alias("content"),
-        F.length(F.coalesce("text", F.lit(""))).alias("n_chars"),
-    )
-    shares = texts.groupBy("text_sha256", "content", "_salt").agg(
-        F.min(_best(F.col("doc_id"), F.col("n_chars"))).alias("best"), F.count("*").alias("n")
-    )
-    groups = shares.groupBy("text_sha256", "content").agg(F.min("best").alias("best"), F.sum("n").alias("_size"))
-    copied = groups.where("_size > 1").select(
-        "text_sha256",
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))).alias("_salt"),
-        F.col("best.doc_id").alias("_keep_id"),
-        "_size",
-    )
-    return keyed.join(copied, ["text_sha256", "_salt"], "left").drop("_salt")
-
-
 def duplicate_groups(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     """One row per document: the copy that stays, the number of copies, and whether this one stays.
 
@@ -61,11 +33,25 @@ def duplicate_groups(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     ``doc_id``. A null or blank text is a copy of every other blank one. Rows that repeat a
     ``doc_id`` count one by one, and all of them are marked as kept if that id stays.
     """
-    keep_id = F.when(F.col("_size").isNull(), F.col("doc_id")).otherwise(F.col("_keep_id"))
-    return _with_group(docs.select("doc_id", "text"), salts).select(
+    texts = docs.select(
+        "doc_id",
+        F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt"),
+        normalised(F.col("text")).alias("content"),
+        F.length(F.coalesce("text", F.lit(""))).alias("n_chars"),
+    ).withColumn("text_sha256", F.sha2("content", 256))
+    shares = texts.groupBy("text_sha256", "content", "salt").agg(
+        F.min(_best(F.col("doc_id"), F.col("n_chars"))).alias("best"), F.count("*").alias("n")
+    )
+    groups = shares.groupBy("text_sha256", "content").agg(F.min("best").alias("best"), F.sum("n").alias("group_size"))
+    every_salt = F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))
+    copied = groups.where("group_size > 1").select(
+        "text_sha256", F.explode(every_salt).alias("salt"), F.col("best.doc_id").alias("keep_id"), "group_size"
+    )
+    keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
+    return texts.select("doc_id", "text_sha256", "salt").join(copied, ["text_sha256", "salt"], "left").select(
         "doc_id",
         keep_id.alias("keep_id"),
-        F.coalesce("_size", F.lit(1)).alias("group_size"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
         F.col("doc_id").eqNullSafe(keep_id).alias("kept"),
         "text_sha256",
     )
@@ -73,8 +59,9 @@ def duplicate_groups(docs: DataFrame, salts: int = SALTS) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     """The documents that stay, with their columns; of rows that repeat an id and its text, one stays."""
-    grouped = _with_group(docs.withColumnRenamed("text_sha256", "_text_sha256"), salts)
-    single = grouped.where(F.col("_size").isNull())
-    copied = grouped.where(F.col("doc_id").eqNullSafe(F.col("_keep_id")) & F.col("_size").isNotNull())
-    kept = single.unionByName(copied.dropDuplicates(["doc_id", "text_sha256"]))
-    return kept.drop("text_sha256", "_size", "_keep_id").withColumnRenamed("_text_sha256", "text_sha256").select(docs.columns)
+    kept = duplicate_groups(docs, salts).where("kept")
+    kept = kept.select(F.concat_ws(":", "text_sha256", "doc_id").alias("_key")).distinct()
+    key = F.concat_ws(":", F.sha2(normalised(F.col("text")), 256), "doc_id")
+    repeated = Window.partitionBy("_key").orderBy("_key")
+    found = docs.withColumn("_key", key).join(kept, "_key").withColumn("_row", F.row_number().over(repeated))
+    return found.where("_row = 1").select(docs.columns)
