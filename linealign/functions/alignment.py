@@ -46,41 +46,48 @@ def fix_hyphen(src, dst) -> Column:
     return F.when(applies, repaired).otherwise(s)
 
 
-def fix_case(src, dst) -> Column:
-    """Copy the OCR's letter case where an isolated column differs only in case.
+def repair_letters(src, dst, case: bool = True, long_s: bool = True) -> Column:
+    """Copy the OCR's letter case, then its long s, into the edition side.
+
+    *Case:* a column takes the OCR's letter where the two differ only in case, the next
+    column matches, and the previous one matches or there is none. Changing a column
+    would need its neighbour to match already, so a change never enables the next one and
+    all columns can be decided at once. *Long s:* an edition ``s`` becomes a long s where the
+    OCR read a long s or ``f``. The last column never changes.
 
-    Column ``i`` takes ``dst[i]`` when the two differ, their lower-case forms are equal,
-    column ``i+1`` matches, and column ``i-1`` matches or ``i = 0``. The last column never
-    changes. Changing column ``i-1`` would need column ``i`` to match already, so a change
-    never enables the next one and all columns can be decided at once.
+    Each side is split once; its neighbours are the same array, shifted.
     """
-    s, d = _col(src), _col(dst)
-    sa, da = chars(s), chars(d)
-    fixed = F.transform(
-        sa,
-        lambda c, i: F.when(
-            (i < F.size(sa) - 1)
-            & (c != F.get(da, i))
-            & (F.lower(c) == F.lower(F.get(da, i)))
-            & (F.get(sa, i + 1) == F.get(da, i + 1))
-            & ((i == 0) | (F.get(sa, i - 1) == F.get(da, i - 1))),
-            F.get(da, i),
-        ).otherwise(c),
+    s, d = chars(_col(src)), chars(_col(dst))
+    before = F.array(F.lit(None).cast("string"))
+    columns = F.arrays_zip(
+        s.alias("s"),
+        d.alias("d"),
+        F.slice(s, 2, F.greatest(F.size(s), F.lit(1))).alias("next_s"),
+        F.slice(d, 2, F.greatest(F.size(d), F.lit(1))).alias("next_d"),
+        F.concat(before, s).alias("last_s"),
+        F.concat(before, d).alias("last_d"),
     )
-    return F.array_join(fixed, "")
+
+    def letter(c: Column, i: Column) -> Column:
+        out = c["s"]
+        if case:
+            alone = (F.lower(c["s"]) == F.lower(c["d"])) & (c["next_s"] == c["next_d"])
+            out = F.when(alone & ((i == 0) | (c["last_s"] == c["last_d"])), c["d"]).otherwise(out)
+        if long_s:
+            out = F.when(c["next_s"].isNotNull() & (out == "s") & c["d"].isin(LONG_S, "f"), F.lit(LONG_S)).otherwise(out)
+        return out
+
+    return F.array_join(F.transform(columns, letter), "")
+
+
+def fix_case(src, dst) -> Column:
+    """Copy the OCR's letter case where an isolated column differs only in case."""
+    return repair_letters(src, dst, long_s=False)
 
 
 def fix_long_s(src, dst) -> Column:
     """Write long s where the OCR read long s or ``f`` over an edition ``s`` (not the last column)."""
-    s, d = _col(src), _col(dst)
-    sa, da = chars(s), chars(d)
-    fixed = F.transform(
-        sa,
-        lambda c, i: F.when(
-            (i < F.size(sa) - 1) & (c == "s") & F.get(da, i).isin(LONG_S, "f"), F.lit(LONG_S)
-        ).otherwise(c),
-    )
-    return F.array_join(fixed, "")
+    return repair_letters(src, dst, case=False)
 
 
 def label_text(src) -> Column:

@@ -278,14 +278,14 @@ def squeeze_spaces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.transform_editions(_edition_files(spark, tables_dir), C.squeeze_spaces)
 
 
-def import_editions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean edition table ``(id, text)``."""
-    return E.import_editions(_edition_files(spark, tables_dir))
+def import_editions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The clean edition table ``(id, text)``, written as a table."""
+    return _written(spark, E.import_editions(_edition_files(spark, tables_dir)), out_dir, "editions")
 
 
-def validate_edition_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Edition files that cannot be labels, with the reason."""
-    return E.edition_problems(_edition_files(spark, tables_dir))
+def validate_edition_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Edition files that cannot be labels, with the reason, written as a table."""
+    return _written(spark, E.edition_problems(_edition_files(spark, tables_dir)), out_dir, "edition-quarantine")
 
 
 # ---- page scans --------------------------------------------------------------------
@@ -328,9 +328,9 @@ def _alto_words(spark, tables_dir):
     return X.alto_words(X.parse_alto_files(load_table(spark, tables_dir, "alto_files")))
 
 
-def validate_alto_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """OCR files the ingest cannot read, with the first reason found."""
-    return X.alto_problems(X.parse_alto_files(load_table(spark, tables_dir, "alto_files")))
+def validate_alto_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """OCR files the ingest cannot read, with the first reason found, written as a table."""
+    return _written(spark, X.alto_problems(X.parse_alto_files(load_table(spark, tables_dir, "alto_files"))), out_dir, "alto-quarantine")
 
 
 def read_alto_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -353,9 +353,9 @@ def word_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.word_regions(_alto_words(spark, tables_dir))
 
 
-def ingest_alto_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Page documents of the valid ALTO files."""
-    return L.page_documents(_alto_words(spark, tables_dir))
+def ingest_alto_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Page documents of the valid ALTO files, written as a table."""
+    return _written(spark, L.page_documents(_alto_words(spark, tables_dir)), out_dir, "page-documents")
 
 
 # ---- alignment input and n-grams ---------------------------------------------------
@@ -444,6 +444,13 @@ def _out(spark, out_dir, purpose):
     return out_dir or new_work_dir(spark, purpose)
 
 
+def _written(spark: SparkSession, df: DataFrame, out_dir: str | None, purpose: str) -> DataFrame:
+    """Write a job's result to ``out_dir``, or to a new folder, and read it from there."""
+    path = _out(spark, out_dir, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _scans(spark, tables_dir, scale):
     return _image_files(spark, tables_dir) if scale else None
 
@@ -507,15 +514,21 @@ def apply_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- label merging and streams -----------------------------------------------------
 
 
-# Recognition rounds in the order they are merged.
+# The usual recognition rounds, in the order they are merged.
 ROUNDS = ("print", "gen1-print", "gen2-print")
 
 
+def _rounds(rows: DataFrame) -> list[str]:
+    """The rounds that occur in the data: the usual ones in their order, then any others by name."""
+    found = {row[0] for row in rows.select(S.round_key("id")).distinct().collect()}
+    return [name for name in ROUNDS if name in found] + sorted(name for name in found if name and name not in ROUNDS)
+
+
 def merge_round_labels(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """One label per physical line, upserting the rounds in order; finished rounds are skipped on resume."""
     state = _out(spark, state_dir, "round-labels")
     scored = _scored(spark, tables_dir)
-    MG.merge_rounds(spark, state, [(name, scored.filter(S.round_key("id") == name)) for name in ROUNDS])
+    MG.merge_rounds(spark, state, [(name, scored.filter(S.round_key("id") == name)) for name in _rounds(scored)])
     return MG.current_labels(spark, state)
 
 
@@ -584,7 +597,7 @@ def build_training_set(spark: SparkSession, tables_dir: str, out_dir: str | None
     CO.write_corpus(tag(pages.select("id", "text"), editions), f"{out}/corpus")
     edition_grams = AL.edition_gram_table(editions)
     scored = []
-    for name in ROUNDS:
+    for name in _rounds(pages):
         round_pages = pages.filter(S.round_key("id") == name)
         aligned = AL.aligned_documents(round_pages, editions, edition_grams=edition_grams)
         scored.append(witness.score_lines(aligned))

@@ -67,7 +67,6 @@ def top_lines_per_book(lines: DataFrame, n: int | None = 1000, book_col: Column
     book = book_col if book_col is not None else book_key("id")
     ranked = lines.select(book.alias("book"), "id", "lineID", "matchRate")
     if n:
-        _allow_group_limit(lines.sparkSession, n)
         order = Window.partitionBy("book").orderBy(
             F.col("matchRate").desc_nulls_last(), F.col("id").desc_nulls_last(), F.col("lineID").desc_nulls_last()
         )
@@ -75,18 +74,6 @@ def top_lines_per_book(lines: DataFrame, n: int | None = 1000, book_col: Column
     return ranked.filter(F.col("lineID").isNotNull()).select("book", "id", "lineID").distinct()
 
 
-def _allow_group_limit(spark, n: int) -> None:
-    """Let the optimizer limit each book to ``n`` rows before the shuffle.
-
-    Spark applies the window group limit only up to
-    ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000 by default); a larger cap
-    raises it, so a large book is still cut down in every partition.
-    """
-    key = "spark.sql.optimizer.windowGroupLimitThreshold"
-    if int(spark.conf.get(key, "1000")) < n:
-        spark.conf.set(key, str(n))
-
-
 def elect_lines(lines: DataFrame, chosen: DataFrame) -> DataFrame:
     """Rows of ``lines`` whose ``(id, lineID)`` was chosen; duplicates stay."""
     return lines.join(chosen.select("id", "lineID"), on=["id", "lineID"], how="left_semi")
@@ -122,7 +109,7 @@ def best_lines_per_page(lines: DataFrame) -> DataFrame:
     contain the page key, so neither needs another exchange. A page holds a bounded
     number of lines, so no partition grows with a skewed book.
     """
-    return page_lines(best_per_box(lines.repartition(*PAGE_KEY)))
+    return page_lines(best_per_box(lines.repartition("img")))
 
 
 def file_patches(best: DataFrame) -> DataFrame:
@@ -135,8 +122,10 @@ def rank_lines(lines: DataFrame) -> DataFrame:
     """All rows numbered ``pos`` = 1..N by matchRate, best first, nulls last.
 
     A global ``row_number`` would run in one task; the numbering is distributed instead.
+    Ties are ordered by line, as many lines match perfectly and would share a task.
     """
-    ranked = number_rows(lines.select("id", "begin", "matchRate"), [], [F.col("matchRate").desc_nulls_last()], "pos")
+    order = [F.col("matchRate").desc_nulls_last(), F.col("id"), F.col("begin")]
+    ranked = number_rows(lines.select("id", "begin", "matchRate"), [], order, "pos")
     return ranked.select("id", "begin", "matchRate", "pos")
 
 

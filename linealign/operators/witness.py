@@ -202,10 +202,8 @@ def score_lines(docs: DataFrame, min_line: int = 5, fix_case: bool = False, fix_
     src_orig = A.fix_hyphen("srcAlg0", "dstAlg")
     rows = rows.withColumn("srcOrig", src_orig)
     repaired = F.col("srcOrig")
-    if fix_case:
-        repaired = A.fix_case(repaired, F.col("dstAlg"))
-    if fix_long_s:
-        repaired = A.fix_long_s(repaired, F.col("dstAlg"))
+    if fix_case or fix_long_s:
+        repaired = A.repair_letters(repaired, F.col("dstAlg"), fix_case, fix_long_s)
     rows = rows.withColumn("srcAlg", repaired).withColumn("srcText", A.label_text(F.col("srcAlg")))
     return rows.select(
         "id", *extra, "nlines", "begin", "dstText", "src", "matches", "srcAlg", "dstAlg", "dstLength",
@@ -225,8 +223,6 @@ def repaired_lines(docs: DataFrame, fix_case: bool = False, fix_long_s: bool = F
     """Witness lines with ``srcOrig`` (hyphen repair) and the optionally repaired ``srcAlg``."""
     rows = witness_lines(docs).withColumn("srcOrig", A.fix_hyphen("srcAlg", "dstAlg"))
     repaired = F.col("srcOrig")
-    if fix_case:
-        repaired = A.fix_case(repaired, F.col("dstAlg"))
-    if fix_long_s:
-        repaired = A.fix_long_s(repaired, F.col("dstAlg"))
+    if fix_case or fix_long_s:
+        repaired = A.repair_letters(repaired, F.col("dstAlg"), fix_case, fix_long_s)
     return rows.withColumn("srcAlgRepaired", repaired)

@@ -16,7 +16,6 @@ can write (a shared filesystem mount).
 
 from __future__ import annotations
 
-import logging
 import os
 import uuid
 import xml.etree.ElementTree as ET
@@ -32,7 +31,6 @@ from linealign.sources.alto import check_alto
 
 ship_by_value(__name__)
 
-log = logging.getLogger(__name__)
 
 ALTO_NS = "http://www.loc.gov/standards/alto/ns-v4#"
 # Namespaces kept with their usual prefixes when an existing file is rewritten.
@@ -101,9 +99,12 @@ def _fmt(value, scale):
     return str(value) if scale is None else str(value * scale)
 
 
-def render_alto(image_name: str, width: int, height: int, lines: list[dict], scale: float | None = None) -> bytes:
+def render_alto(image_name: str, pages: list[dict]) -> bytes:
     """An ALTO v4 document for one page image holding its labelled lines.
 
+    ``pages`` has one entry for each size that the image was recognised at: ``width``,
+    ``height``, ``lines`` and optionally ``scale``.
+
     Labels are stripped and blank ones skipped. Numbers print as integers, or as
     decimals when ``scale`` is given.
     """
@@ -114,8 +115,15 @@ def render_alto(image_name: str, width: int, height: int, lines: list[dict], sca
     ET.SubElement(desc, _q("MeasurementUnit")).text = "pixel"
     ET.SubElement(ET.SubElement(desc, _q("sourceImageInformation")), _q("fileName")).text = image_name
     ET.SubElement(ET.SubElement(alto, _q("Tags")), _q("OtherTag"), ID="TYPE_1", LABEL="default")
-    page = ET.SubElement(ET.SubElement(alto, _q("Layout")), _q("Page"),
-                         WIDTH=_fmt(width, scale), HEIGHT=_fmt(height, scale), ID="page_0")
+    layout = ET.SubElement(alto, _q("Layout"))
+    for number, page in enumerate(pages):
+        _add_page(layout, number, page["width"], page["height"], page["lines"] or [], page.get("scale"))
+    ET.indent(alto)
+    return ET.tostring(alto, encoding="UTF-8", xml_declaration=True)
+
+
+def _add_page(layout: ET.Element, number: int, width: int, height: int, lines: list[dict], scale: float | None) -> None:
+    page = ET.SubElement(layout, _q("Page"), WIDTH=_fmt(width, scale), HEIGHT=_fmt(height, scale), ID=f"page_{number}")
     space = ET.SubElement(page, _q("PrintSpace"), HPOS="0", VPOS="0",
                           WIDTH=_fmt(width, scale), HEIGHT=_fmt(height, scale))
     block = ET.SubElement(space, _q("TextBlock"), ID="eSc_dummyblock_")
@@ -129,8 +137,6 @@ def render_alto(image_name: str, width: int, height: int, lines: list[dict], sca
         tl = ET.SubElement(block, _q("TextLine"), **box, BASELINE=" ".join([x1, y2, x2, y2]))
         ET.SubElement(ET.SubElement(tl, _q("Shape")), _q("Polygon"), POINTS=" ".join([x1, y1, x1, y2, x2, y2, x2, y1]))
         ET.SubElement(tl, _q("String"), CONTENT=text, **box)
-    ET.indent(alto)
-    return ET.tostring(alto, encoding="UTF-8", xml_declaration=True)
 
 
 _PAGE_RESULT = pa.schema([("img", pa.string()), ("width", pa.int32()), ("height", pa.int32()), ("path", pa.string()),
@@ -145,18 +151,15 @@ def _page_writer(out_dir: str, base: str, scaled: bool):
             out = {name: [] for name in _PAGE_RESULT.names}
             for row in batch.to_pylist():
                 target = safe_target(root, (row["img"] or "") + ".xml")
-                scale = row.get("scale") if scaled else None
-                if target is None:
-                    status = "rejected_path"
-                elif scaled and scale is None:
-                    status = "skipped_scale"
-                else:
-                    data = render_alto(base + row["img"], row["width"], row["height"], row["lines"] or [], scale)
-                    write_file_atomically(target, data)
-                    status = "written"
-                for k in ("img", "width", "height", "path", "n_lines", "n_written"):
-                    out[k].append(row[k])
-                out["status"].append(status)
+                usable = [page for page in row["pages"] if not scaled or page["scale"] is not None]
+                if target is not None and usable:
+                    write_file_atomically(target, render_alto(base + row["img"], usable))
+                for page in row["pages"]:
+                    for k in ("width", "height", "path", "n_lines", "n_written"):
+                        out[k].append(page[k])
+                    out["img"].append(row["img"])
+                    written = "written" if page in usable else "skipped_scale"
+                    out["status"].append("rejected_path" if target is None else written)
             yield pa.RecordBatch.from_pydict(out, schema=_PAGE_RESULT)
 
     return write
@@ -190,7 +193,7 @@ def export_totals(summary: DataFrame) -> DataFrame:
 
 
 def write_training_pages(pages: DataFrame, out_dir: str, base: str = "", images: DataFrame | None = None) -> DataFrame:
-    """Write one ALTO file per page to ``<out_dir>/<img>.xml`` and return the written pages.
+    """Write one ALTO file per page image to ``<out_dir>/<img>.xml`` and return the written pages.
 
     With ``images`` (an image listing with headers), coordinates are rescaled to each
     scan's size and pages whose scan cannot be read are skipped. The result, a table
@@ -207,15 +210,17 @@ def write_training_pages(pages: DataFrame, out_dir: str, base: str = "", images:
     if images is not None:
         factors = rescale_boxes(pages.select("img", "width", "height"), images).select("img", "width", "height", "scale")
         todo = todo.join(factors, ["img", "width", "height"], "left")
-    result = todo.mapInArrow(
+    # One file per image: an image recognised at several sizes has a page for each.
+    page = F.struct(*[name for name in todo.columns if name != "img"])
+    result = todo.groupBy("img").agg(F.sort_array(F.collect_list(page)).alias("pages")).mapInArrow(
         _page_writer(out_dir, base, images is not None),
         "img string, width int, height int, path string, n_lines int, n_written int, status string",
     )
     result.filter(F.col("status") == "written").drop("status").write.parquet(summary_path)
     summary = spark.read.parquet(summary_path)
-    summary.select("path").write.text(f"{out_dir.rstrip('/')}/_manifest")
+    summary.select("path").distinct().write.text(f"{out_dir.rstrip('/')}/_manifest")
     total = export_totals(summary).first()
-    log.info("training pages written to %s: %s lines", out_dir, total["n_lines"])
+    print(f"{total['n_lines']} lines written to {out_dir}")
     return summary
 
 
@@ -311,7 +316,7 @@ def write_patched_pages(patches: DataFrame, files: DataFrame, out_dir: str, imag
     result.filter(F.col("status") == "written").drop("status").write.parquet(summary_path)
     summary = spark.read.parquet(summary_path)
     total = summary.agg(F.sum("n_patches")).first()[0]
-    log.info("patched files written to %s: %s labels", out_dir, total)
+    print(f"{total} labels written to {out_dir}")
     return summary
 
 

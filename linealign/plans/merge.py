@@ -83,23 +83,8 @@ def merge_round(spark: SparkSession, state_dir: str, round_name: str, lines: Dat
 
 def merge_rounds(spark: SparkSession, state_dir: str, rounds: list[tuple[str, DataFrame]],
                  predicate: str = S.DEFAULT_FILTER) -> list[str]:
-    """Merge every round not merged yet, in order, with one rewrite of the table.
+    """Merge every round not merged yet, one after another; returns the rounds merged by this call.
 
-    The merge is a maximum, so folding several rounds into one new version gives the
-    same table as merging them one by one; each round is still logged. Returns the
-    rounds merged by this call.
+    Each is logged once its version is written, so a stop loses the current round only.
     """
-    log = _log(spark, state_dir)
-    done = {r["round"] for r in log}
-    todo = [(name, lines) for name, lines in rounds if name not in done]
-    if not todo:
-        return []
-    incoming = round_labels(todo[0][1], predicate)
-    for _, lines in todo[1:]:
-        incoming = incoming.unionByName(round_labels(lines, predicate))
-    version = max((r["version"] for r in log), default=0) + 1
-    folder = _version_folder(version)
-    upsert(current_labels(spark, state_dir), incoming).write.parquet(f"{state_dir}/{folder}")
-    entries = [(name, version, folder) for name, _ in todo]
-    spark.createDataFrame(entries, _LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{state_dir}/log")
-    return [name for name, _ in todo]
+    return [name for name, lines in rounds if merge_round(spark, state_dir, name, lines, predicate)]

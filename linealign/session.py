@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -47,6 +48,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         configured = tempfile.mkdtemp(prefix="linealign-")
     sc.setCheckpointDir(configured)
     found = sc.getCheckpointDir() or configured
@@ -59,11 +62,17 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code in tasks can open the path."""
+    """Strip a ``file:`` scheme so Python code in tasks can open the path.
+
+    Any other scheme is an error: an ordinary file call would write to a folder of that
+    name on each machine's own disk.
+    """
     if path.startswith("file://"):
         return path[len("file://"):]
     if path.startswith("file:"):
         return path[len("file:"):]
+    if re.match(r"[A-Za-z][A-Za-z0-9+.-]+:", path):
+        raise ValueError(f"files can only be written to a folder that every machine mounts, not to {path}")
     return path
 
 

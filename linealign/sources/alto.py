@@ -39,13 +39,17 @@ def _q(tag: str) -> str:
 
 
 def _number(value: str | None, default=None):
-    """An attribute read as a number and rounded to an integer ('12.0' is 12)."""
+    """An attribute read as a number and rounded to an integer ('12.0' is 12).
+
+    What is no number, or none that 32 bits hold, counts as missing.
+    """
     if value is None:
         return default
     try:
-        return int(round(float(value)))
-    except ValueError:
+        number = int(round(float(value)))
+    except (ValueError, OverflowError):
         return default
+    return number if -(2**31) <= number < 2**31 else default
 
 
 def check_alto(content: bytes | None) -> tuple[ET.Element | None, str | None]:
@@ -58,7 +62,7 @@ def check_alto(content: bytes | None) -> tuple[ET.Element | None, str | None]:
         return None, "empty"
     try:
         root = ET.fromstring(content)
-    except (ET.ParseError, ValueError, UnicodeError):
+    except (ET.ParseError, ValueError, LookupError):
         return None, "malformed"
     name = root.find(f".//{_q('sourceImageInformation')}/{_q('fileName')}")
     if name is None or not (name.text or "").strip():

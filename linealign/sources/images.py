@@ -54,7 +54,7 @@ def rescale_boxes(lines: DataFrame, images: DataFrame) -> DataFrame:
     get ``scale = 1 / round_half_even(width / image_width)`` and scaled page sizes.
     """
     pages = lines.select("img", "width", "height").distinct()
-    sizes = images.select(F.col("path").alias("img"), G.png_width("header").cast("int").alias("image_width"),
+    sizes = images.select(F.col("path").alias("img"), G.png_width("header").try_cast("int").alias("image_width"),
                           F.lit(True).alias("_found"))
     joined = pages.join(sizes, "img", "left")
     ratio = G.scale_ratio(F.col("width"), F.col("image_width"))

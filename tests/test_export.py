@@ -3,6 +3,7 @@
 import os
 import xml.etree.ElementTree as ET
 
+import pytest
 from pyspark.sql import functions as F
 
 from linealign.plans import export as EX
@@ -112,3 +113,21 @@ def test_existing_outputs_are_not_replaced(spark, scratch):
         write_table(pages, table)
     write_table(pages, table, mode="append")
     assert spark.read.parquet(table).count() == 2
+
+
+def test_an_image_of_two_sizes_has_one_file_with_two_pages(spark, scratch):
+    line = [("a", "l1", 1, 2, 3, 4)]
+    schema = "img string, width int, height int, lines array<struct<srcText string, lineID string, x int, y int, w int, h int>>"
+    pages = spark.createDataFrame([("b/i.png", 10, 20, line), ("b/i.png", 30, 40, line)], schema)
+    written = EX.write_training_pages(pages, f"{scratch}/out")
+    assert written.count() == 2
+    assert [r.path for r in EX.read_manifest(spark, f"{scratch}/out").collect()] == ["b/i.png.xml"]
+    root = ET.parse(f"{scratch}/out/b/i.png.xml").getroot()
+    found = [p.get("WIDTH") for p in root.iter() if p.tag.endswith("}Page")]
+    assert found == ["10", "30"]
+
+
+def test_folders_that_tasks_cannot_open_are_refused(spark):
+    files = spark.createDataFrame([("a.txt", "x")], "path string, content string")
+    with pytest.raises(ValueError):
+        EX.write_files(files, "hdfs://cluster/out")

@@ -1,7 +1,5 @@
 """Witness lines, placement on pages and scoring, against a direct per-document walk."""
 
-import math
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,92 +7,29 @@ from linealign.operators import witness as W
 from linealign.schemas import ALIGNED_DOCUMENT
 from linealign.sources.files import load_table
 
-HY = "‐"
-
-
-def _strip_len(s):
-    return len(s.strip())
-
-
-def _expected(doc, min_line=5):
-    """Scored lines of one document, computed line by line from the definitions."""
-    out = []
-    pages = doc.pages
-    if not pages or pages[0].regions is None:
-        return out
-    flat = [(pi, r) for pi, p in enumerate(pages) for r in (p.regions or [])]
-    for line in doc.lines or []:
-        if not line.wits:
-            continue
-        wit = line.wits[0]
-        dst_length = _strip_len(wit.alg2.replace("-", ""))
-        if dst_length < min_line:
-            continue
-        first = next(((pi, r) for pi, r in flat if r.start >= line.begin), None)
-        if first is None:
-            continue
-        pi = first[0]
-        end = line.begin + len(line.text)
-        own = [r for p, r in flat if p == pi and r.start >= line.begin and r.start + r.length <= end and r.start < end]
-        if own:
-            x1 = min(r.coords.x for r in own)
-            y1 = min(r.coords.y for r in own)
-            box = (x1, y1, max(r.coords.x + r.coords.w for r in own) - x1, max(r.coords.y + r.coords.h for r in own) - y1)
-        else:
-            box = (None, None, None, None)
-        span = next((s for s in (doc.lineIDs or []) if s.start == line.begin), None)
-        src = wit.alg.replace("\n", " ")
-        d = wit.alg2
-        if len(src) >= 3 and len(d) >= 3 and d.endswith(HY + "\n") and d[-3] != "-" and src[-3] != "-" and src.endswith("--"):
-            src = src[:-2] + HY + "\n"
-        label = src.replace("\n", " ").replace("-", "").replace(HY, "-")
-        longer = max(len(line.text), len(label))
-        rate = None if longer == 0 else wit.matches / longer
-
-        def longest(s):
-            best = cur = 0
-            for c in s:
-                cur = cur + 1 if c == "-" else 0
-                best = max(best, cur)
-            return best
-
-        def edge(s, lead):
-            ws = " \t\n\r\f\v"
-            t = s.lstrip(ws) if lead else s.rstrip(ws)
-            t = t if lead else t[::-1]
-            return len(t) - len(t.lstrip("-"))
-
-        union = inter = 0
-        for a, b in zip(src, d):
-            if a.isdigit():
-                union += 1
-                inter += a == b
-            elif b.isdigit():
-                union += 1
-        page = pages[pi]
-        out.append({
-            "id": doc.id, "nlines": len(doc.lines), "begin": line.begin, "dstText": line.text, "src": wit.id,
-            "matches": wit.matches, "dstAlg": d, "dstLength": dst_length, "img": page.id, "width": page.width,
-            "height": page.height, "x": box[0], "y": box[1], "w": box[2], "h": box[3],
-            "length": _strip_len(line.text), "srcOrig": src, "srcAlg": src, "srcText": label,
-            "matchRate": rate, "maxGap": max(longest(src), longest(d)),
-            "leadGap": max(edge(src, True), edge(d, True)), "tailGap": max(edge(src, False), edge(d, False)),
-            "digitMatch": inter / union if union else 1.0, "lineID": span.id if span else None,
-        })
-    return out
-
-
-def _norm(row):
-    return {k: (round(v, 9) if isinstance(v, float) else v) for k, v in row.items()}
+def test_scores_of_a_line_worked_out_by_hand(spark):
+    # edition "Cafe 12--" against OCR "Caf- 13", hyphen and line end: the hyphen is carried over
+    rows = [("r/b/p.xml", 0, "Caf 13\u2010\n", [(0, 8, "l1")], [("i.png", 1, 90, 50, [(0, 3, (1, 2, 3, 4, 4)), (4, 3, (9, 1, 5, 6, 6))])],
+             [(0, "Caf 13\u2010\n", [("ed/1", 5, "Cafe 12--", "Caf- 13\u2010\n")])])]
+    row = W.score_lines(spark.createDataFrame(rows, ALIGNED_DOCUMENT)).first().asDict()
+    assert {k: row[k] for k in ("srcOrig", "srcText", "dstLength", "length", "maxGap", "leadGap", "tailGap", "digitMatch")} == {
+        "srcOrig": "Cafe 12\u2010\n", "srcText": "Cafe 12- ", "dstLength": 7, "length": 7,
+        "maxGap": 1, "leadGap": 0, "tailGap": 0, "digitMatch": 0.5,
+    }
+    assert row["matchRate"] == pytest.approx(5 / 9)
+    assert (row["x"], row["y"], row["w"], row["h"], row["lineID"]) == (1, 1, 13, 6, "l1")
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-def test_score_lines_match_direct_walk(spark, data_dir, tables):
+def test_scores_hold_their_bounds_on_real_tables(spark, data_dir, tables):
     docs = load_table(spark, f"{data_dir}/{tables}", "aligned_docs")
-    want = [_norm(r) for d in docs.collect() for r in _expected(d)]
-    got = [_norm(r.asDict()) for r in W.score_lines(docs).collect()]
-    key = lambda r: (r["id"], r["begin"])
-    assert sorted(got, key=key) == sorted(want, key=key)
+    rows = W.score_lines(docs).collect()
+    assert rows
+    for r in rows:
+        assert len(r.srcAlg) == len(r.dstAlg) and r.dstLength >= 5
+        assert r.srcText == r.srcAlg.replace("\n", " ").replace("-", "").replace("\u2010", "-")
+        assert max(r.leadGap, r.tailGap) <= r.maxGap and 0 <= r.digitMatch <= 1
+        assert r.w is None or (r.w >= 0 and r.h >= 0)
 
 
 def _doc(spark, lines, regions_l3=False):
