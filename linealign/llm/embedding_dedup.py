@@ -9,7 +9,8 @@ vector so that it passes the same number of filters, which keeps outliers from p
 
 Vectors are joined on their filters and every pair in a filter is verified by its cosine in
 double precision. A pair counts in the first filter that it shares only, so links can be
-counted without listing pairs.
+counted without listing pairs. Of pairs right at the threshold about one in a thousand shares no
+filter at 16 dimensions, and fewer at more; the more similar a pair, the surer it is found.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from linealign.llm.batches import map_columns, map_groups, stored
 from linealign.llm.components import connected_components
 
 CODES = 4096
-ROTATIONS = 4
+ROTATIONS = 6
 FILTERS = 8  # that a vector passes in each rotation
 TILE_VECTORS = 1024
 _FOUND = "vec_id bigint, n_links bigint, linked bigint"
