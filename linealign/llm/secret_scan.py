@@ -12,13 +12,12 @@ import random
 import re
 import string
 from collections.abc import Iterable
-from hashlib import sha256
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linealign.llm.batches import map_columns
+from linealign.llm.batches import map_columns, sample_per_value
 
 KINDS = ("assign", "access", "hex", "random")
 _ASSIGN = re.compile(
@@ -47,10 +46,12 @@ class LikelihoodRatio:
 
     @staticmethod
     def _log_steps(samples: Iterable[str]) -> np.ndarray:
+        """Smoothed log-probabilities of each character after each other; a sample may hold several strings, one a line."""
         counts = np.full((128, 128), 0.1)
         for sample in samples:
             codes = np.frombuffer(sample.encode("ascii", "replace"), np.uint8)
             np.add.at(counts, (codes[:-1], codes[1:]), 1)
+        counts[:, ord("\n")] = counts[ord("\n")] = 0.1
         return np.log(counts / counts.sum(axis=1, keepdims=True))
 
     def score(self, text: str) -> float:
@@ -59,15 +60,18 @@ class LikelihoodRatio:
 
 
 def fit_models(docs: DataFrame, sample_rows: int = 2000) -> LikelihoodRatio:
-    """Train both models: random strings against the words and identifiers of ``sample_rows`` documents at most.
+    """Train both models: random strings against the words and identifiers of about ``sample_rows`` documents.
 
-    Strings with a digit are left out of the ordinary samples unless they are short, as they
-    may be secrets themselves.
+    Long strings with a digit are left out of the ordinary samples, as they may be secrets
+    themselves.
     """
-    rows = docs.where(F.col("text").isNotNull()).select("text").limit(sample_rows)
-    words = (word for row in rows.toLocalIterator() for word in _IDENTIFIER.findall(row["text"]))
-    ordinary = [w for w in words if len(w) > 3 and (len(w) < _LONG or not any(map(str.isdigit, w)))]
-    return LikelihoodRatio(random_strings(4000), ordinary or ["identifier"])
+
+    def ordinary(text: str) -> str:
+        words = _IDENTIFIER.findall(text)
+        return "\n".join(w for w in words if len(w) > 3 and (len(w) < _LONG or not any(map(str.isdigit, w))))
+
+    chosen = sample_per_value(docs.select("doc_id", "text", F.lit(0).alias("all")), "all", "doc_id", sample_rows)
+    return LikelihoodRatio(random_strings(4000), (ordinary(row["text"] or "") for row in chosen.toLocalIterator()))
 
 
 def find_secrets(text: str, models: LikelihoodRatio, threshold: float = 0.5) -> list[tuple[int, int, int]]:

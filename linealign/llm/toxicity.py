@@ -11,8 +11,8 @@ offending spans. As only the highest counts, long texts are not more suspect tha
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass, field
-from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -28,7 +28,6 @@ _REMEMBERED = 400_000
 _SCORED = "doc_id bigint, score double, spans array<struct<start: bigint, end: bigint>>"
 
 
-@lru_cache(maxsize=200_000)
 def features(word: str) -> tuple[int, ...]:
     """Hashed features of a word: itself and its beginnings. A short word repeats itself."""
     whole = crc32(b"=" + word.encode()) % _FEATURES
@@ -94,43 +93,54 @@ class ChainModel:
         return np.split(found, np.cumsum(lengths)[:-1])
 
 
-def toxic_features(texts: list[list[str]], toxic: np.ndarray) -> set[int]:
+def toxic_features(texts: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     """Features that account for the toxic documents and hardly occur in others.
 
-    The feature in most of the toxic documents not yet accounted for is taken, again and
-    again, while it is in more of them than chance explains: three, or one in 300 of all toxic
-    ones. It may be in one clean document per hundred toxic ones.
+    ``texts`` holds each document's distinct features. The feature in most of the toxic
+    documents not yet accounted for is taken, again and again, while it is in more of them
+    than chance explains: three, or one in 300 of all toxic ones. It may be in one clean
+    document per hundred toxic ones.
     """
-    sets = [np.unique([f for w in set(words) for f in features(w)]).astype(np.int64) for words in texts]
-    count = lambda chosen: np.bincount(np.concatenate([np.zeros(0, np.int64), *chosen]), minlength=_FEATURES)
-    bad = [s for s, y in zip(sets, toxic) if y]
-    allowed = count([s for s, y in zip(sets, toxic) if not y]) <= count(bad) / 100
-    least, found = max(3, len(bad) / 300), set()
+
+    def count(chosen: list[np.ndarray]) -> np.ndarray:
+        total = np.zeros(_FEATURES, np.int32)
+        for one in chosen:
+            total[one] += 1
+        return total
+
+    bad = [s for s, y in zip(texts, toxic) if y]
+    allowed = count([s for s, y in zip(texts, toxic) if not y]) <= count(bad) / 100
+    least, found = max(3, len(bad) / 300), []
     while bad:
         counts = count(bad) * allowed
         best = int(counts.argmax())
         if counts[best] < least:
             break
-        found.add(best)
+        found.append(best)
         bad = [s for s in bad if best not in s]
-    return found
+    return np.array(found, np.int32)
 
 
-def train(texts: list[list[str]], toxic: np.ndarray, rounds: int = 60, rate: float = 0.5) -> ChainModel:
+def train(texts: Iterable[list[str]], toxic: np.ndarray, rounds: int = 60, rate: float = 0.5) -> ChainModel:
     """Label the tokens of the documents, then fit the chain model to them by gradient steps."""
-    model, marks = ChainModel(), toxic_features(texts, toxic)
-    if not marks:
+    model, numbers = ChainModel(), {}
+    coded = [np.array([numbers.setdefault(w, len(numbers)) for w in words], np.int32) for words in texts]
+    table = np.array([features(w) for w in numbers], np.int32).reshape(-1, 1 + len(_PREFIXES))
+    del numbers
+    marks = toxic_features([np.unique(table[words]) for words in coded], toxic)
+    if not len(marks):
         return model
+    marked = np.isin(table, marks).any(axis=1)
     chains, labels = [], []
-    for words, is_toxic in zip(texts, toxic):
+    for i, words in enumerate(coded):
         for start in range(0, len(words), _CHAIN):
-            rows = [features(w) for w in words[start : start + _CHAIN]]
-            label = [bool(is_toxic and not marks.isdisjoint(row)) for row in rows]
-            if any(label) or (start == 0 or crc32(words[start].encode()) % 4 == 0):
-                chains.append(rows)
+            chain = words[start : start + _CHAIN]
+            label = marked[chain] & toxic[i]
+            if label.any() or start == 0 or (i + start // _CHAIN) % 4 == 0:
+                chains.append(table[chain])
                 labels.append(label)
     shape = (len(chains), _CHAIN)
-    feature, used, truth = np.zeros((*shape, 1 + len(_PREFIXES)), np.int64), np.zeros(shape, bool), np.zeros(shape)
+    feature, used, truth = np.zeros((*shape, 1 + len(_PREFIXES)), np.int32), np.zeros(shape, bool), np.zeros(shape)
     for i, (rows, label) in enumerate(zip(chains, labels)):
         feature[i, : len(rows)], used[i, : len(rows)], truth[i, : len(rows)] = rows, True, label
     pairs = used[:, 1:]
@@ -167,7 +177,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 1000) -> ChainModel
     """
     chosen = sample_per_value(labels.select("doc_id", "toxic").dropDuplicates(["doc_id"]), "toxic", "doc_id", per_class)
     rows = docs.select("doc_id", "text").join(chosen.hint("broadcast"), "doc_id").orderBy("doc_id").collect()
-    texts = [_WORD.findall((row["text"] or "").lower()) for row in rows]
+    texts = (_WORD.findall((row["text"] or "").lower()) for row in rows)
     return train(texts, np.array([bool(row["toxic"]) for row in rows], bool))
 
 
