@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linealign.llm.batches import map_columns, stored
-from linealign.llm.bpe import load_vocabulary, vocabulary_path
+from linealign.llm.bpe import load_codec, load_vocabulary, vocabulary_path
 
 PIECES_PER_SHARD = 50_000
 _PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
@@ -86,6 +86,14 @@ def _encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("vocabulary", pat_str=_SPLIT, mergeable_ranks=tokens, special_tokens=special)
 
 
+def token_ids(text: str, path: str) -> np.ndarray:
+    """The ids of a text; strings of special tokens become those tokens."""
+    try:
+        return _encoding(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # its splitter gives up on a run of about a million spaces; the streaming encoder does not
+        return np.fromiter(load_codec(path).encode(text), np.uint32)
+
+
 def token_pieces(docs: DataFrame, size: int = 2048, vocabulary: str | None = None, end_id: int = 1) -> DataFrame:
     """Tokenise every document, add the end id, and cut it into full sequences and a rest.
 
@@ -94,9 +102,9 @@ def token_pieces(docs: DataFrame, size: int = 2048, vocabulary: str | None = Non
     path = vocabulary_path(vocabulary)
 
     def cut(doc_ids: list, texts: list) -> dict[str, list]:
-        encoding, out = _encoding(path), {name: [] for name in ("doc_id", "start", "length", "ids_crc32", "doc_tokens")}
+        out: dict[str, list] = {name: [] for name in ("doc_id", "start", "length", "ids_crc32", "doc_tokens")}
         for doc_id, text in zip(doc_ids, texts):
-            ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+            ids = np.append(token_ids(text or "", path), end_id).astype("<u4")
             for start in range(0, len(ids), size):
                 length = min(size, len(ids) - start)
                 out["doc_id"].append(doc_id)
