@@ -595,11 +595,11 @@ def build_training_set(spark: SparkSession, tables_dir: str, out_dir: str | None
     pages = cut_lineage(L.page_documents(_alto_words(spark, tables_dir)))
     editions = cut_lineage(E.usable_editions(_edition_files(spark, tables_dir)))
     CO.write_corpus(tag(pages.select("id", "text"), editions), f"{out}/corpus")
-    edition_grams = AL.edition_gram_table(editions)
+    seeds = AL.edition_seeds(editions)
     scored = []
     for name in _rounds(pages):
         round_pages = pages.filter(S.round_key("id") == name)
-        aligned = AL.aligned_documents(round_pages, editions, edition_grams=edition_grams)
+        aligned = AL.aligned_documents(round_pages, editions, seeds_of_editions=seeds)
         scored.append(witness.score_lines(aligned))
     lines = scored[0]
     for more in scored[1:]:

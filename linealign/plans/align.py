@@ -1,21 +1,23 @@
 """Alignment of OCR pages with editions: from candidate pairs to aligned documents.
 
-1. **Anchors.** Grams that occur once in their document and in at most ``max_df``
-   documents. An edition anchor and a page anchor with the same gram are a hit.
-2. **Passages.** Hits of an edition/page pair are ordered by diagonal
-   (edition offset minus page offset); a jump of more than ``band`` starts a new
-   island (gaps and islands with ``lag`` and a running sum). The island with most
-   hits, if it has at least ``min_match``, locates the page in the edition.
-3. **Alignment.** The whole page is aligned with the edition around that passage:
-   global on the page, free end gaps on the edition, within a band around the
-   passage's diagonal. This is the only Python step: a NumPy dynamic programme per
-   pair, row by row, with the horizontal-gap recurrence solved by a cumulative max.
-   Real hyphens are written as U+2010 so ``-`` always means a gap.
-4. **Lines.** The alignment is cut at the page's line ends (``--complete-lines``);
-   each line gets one witness per edition, ordered by matches (descending) then id.
-
-Documents are joined and grouped by id; a pair's hits are bounded by the page's
-length, so no group grows with the data.
+1. **Seeds.** Every run of ``n`` letters and digits of a document is a seed. Seeds that an
+   edition and a page share are hits. A seed found more than ``max_df`` times says little, so
+   there the phrase of ``3 * n`` characters that begins with it is compared instead. Editions
+   that share such a phrase have the same wording there, and the first of them stands for
+   all; the hits thus grow with the pages, however common a text is.
+2. **Passages.** Hits of an edition/page pair are ordered by diagonal (edition offset minus
+   page offset); a jump of more than ``band`` starts a new island (gaps and islands with
+   ``lag`` and a running value), and no island is wider than ``band``. Each one with at
+   least ``min_match`` hits is a passage.
+3. **Alignment.** The page's lines around each passage are aligned with the edition: global
+   on the lines, free end gaps on the edition, within a band around the passage's diagonal.
+   This is the only Python step: a NumPy dynamic programme per passage, row by row, with
+   the horizontal-gap recurrence solved by a cumulative max. Real hyphens are written as
+   U+2010 so ``-`` always means a gap.
+4. **Lines.** The alignment is cut at the page's line ends; each line gets one witness per
+   edition, from the passage that fits it best, ordered by matches (descending) then id.
+
+A pair's hits are bounded by the page's length, so no group grows with the data.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linealign.operators.grams import char_ngrams, rare_document_grams
+from linealign.operators.grams import char_ngrams
 from linealign.session import ship_by_value
 
 ship_by_value(__name__)
@@ -35,50 +37,51 @@ MATCH, MISMATCH, GAP = 2, -1, 2
 _NEG32 = -(1 << 29)  # below any reachable score; halving it stays far from int32 overflow
 
 
-def document_gram_table(docs: DataFrame, n: int = 7) -> DataFrame:
-    """``(id, ref, gram, pos, once)``: each distinct gram of a document, its first offset,
-    and whether it occurs only once there.
-
-    A grouped aggregate, reduced map-side: a document's grams are cut in its row and
-    most repeats are merged before the shuffle.
-    """
-    per_doc = char_ngrams(docs, n).groupBy("id", "ref", "gram").agg(
-        F.min("pos").alias("pos"), (F.count(F.lit(1)) == 1).alias("once")
+def document_seeds(docs: DataFrame, n: int = 7) -> DataFrame:
+    """``(id, ref, gram, phrase, pos)``: every gram of a document, with a hash of the ``3 * n`` characters from there."""
+    return char_ngrams(docs, n, 3 * n).select(
+        "id", "ref", F.substring("gram", 1, n).alias("gram"), F.xxhash64("gram").alias("phrase"), "pos"
     )
-    return per_doc.select("id", "ref", "gram", "pos", "once")
 
 
-def anchors(docs: DataFrame, n: int = 7, max_df: int = 100) -> DataFrame:
-    """``(id, ref, gram, pos)`` of grams occurring once in their document and in at most ``max_df`` documents."""
-    rare = rare_document_grams(document_gram_table(docs, n), max_df)
-    return rare.filter(F.col("once")).select("id", "ref", "gram", "pos")
+def _joined(editions: DataFrame, pages: DataFrame, key: str) -> DataFrame:
+    return editions.select(key, F.col("id").alias("src"), F.col("pos").alias("src_pos")).join(
+        pages.select(key, F.col("id").alias("dst"), F.col("pos").alias("dst_pos")), key
+    ).drop(key)
+
 
+def passage_hits(seeds: DataFrame, max_df: int = 100) -> DataFrame:
+    """``(src, dst, src_pos, dst_pos)``: places where an edition and a page share a seed.
 
-def passage_hits(anchor: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``(src, dst, src_pos, dst_pos)``: shared anchors of candidate edition/page pairs."""
-    eds = anchor.filter(F.col("ref") == 1).select("gram", F.col("id").alias("src"), F.col("pos").alias("src_pos"))
-    pages = anchor.filter(F.col("ref") == 0).select("gram", F.col("id").alias("dst"), F.col("pos").alias("dst_pos"))
-    hits = eds.join(pages, "gram")
-    return hits.join(pairs.select("src", "dst"), ["src", "dst"], "left_semi").drop("gram")
+    Seeds that occur more than ``max_df`` times are compared by their phrase, and only the
+    first edition with that phrase is a partner.
+    """
+    frequent = seeds.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > max_df).select("gram")
+    rare = seeds.join(frequent, "gram", "left_anti")
+    common = seeds.join(frequent, "gram", "left_semi")
+    first = common.filter(F.col("ref") == 1).groupBy("phrase").agg(F.min(F.struct("id", "pos")).alias("first"))
+    return _joined(rare.filter(F.col("ref") == 1), rare.filter(F.col("ref") == 0), "gram").unionByName(
+        _joined(first.select("phrase", "first.*"), common.filter(F.col("ref") == 0), "phrase")
+    )
 
 
 def chain_passages(hits: DataFrame, band: int = 50, min_match: int = 5) -> DataFrame:
-    """The best passage of each pair: ``src, dst, src_begin, src_end, dst_begin, dst_end, diag, n_hits``."""
-    diag = F.col("src_pos") - F.col("dst_pos")
+    """All passages of each pair: ``src, dst, src_begin, src_end, dst_begin, dst_end, diag, n_hits``."""
     order = Window.partitionBy("src", "dst").orderBy("diag", "src_pos")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    before = F.lag("diag").over(order)
     islands = (
-        hits.withColumn("diag", diag)
-        .withColumn("_jump", F.coalesce((F.col("diag") - F.lag("diag").over(order) > band).cast("int"), F.lit(0)))
-        .withColumn("island", F.sum("_jump").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        hits.withColumn("diag", F.col("src_pos") - F.col("dst_pos"))
+        .withColumn("_first", F.when(before.isNull() | (F.col("diag") - before > band), F.col("diag")))
+        .withColumn("island", F.last("_first", ignorenulls=True).over(so_far))
+        .withColumn("part", F.floor((F.col("diag") - F.col("island")) / F.lit(band + 1)))
     )
-    passages = islands.groupBy("src", "dst", "island").agg(
+    return islands.groupBy("src", "dst", "island", "part").agg(
         F.count(F.lit(1)).alias("n_hits"),
         F.min("src_pos").alias("src_begin"), F.max("src_pos").alias("src_end"),
         F.min("dst_pos").alias("dst_begin"), F.max("dst_pos").alias("dst_end"),
         F.avg("diag").cast("int").alias("diag"),
-    ).filter(F.col("n_hits") >= min_match)
-    best = Window.partitionBy("src", "dst").orderBy(F.col("n_hits").desc(), "src_begin")
-    return passages.withColumn("_r", F.row_number().over(best)).filter(F.col("_r") == 1).drop("_r", "island")
+    ).filter(F.col("n_hits") >= min_match).drop("island", "part")
 
 
 _FILLER = "\ue000"  # pads the edition so every OCR character has a column within the band
@@ -201,15 +204,13 @@ def _band_dp(items: list[tuple[str, str, int]], width: int) -> list[tuple[str, s
 
 def cut_lines(src_alg: str, dst_alg: str) -> list[tuple[int, str, str, int]]:
     """Per OCR line: ``(begin, alg, alg2, matches)``; a line ends after its newline column."""
-    out, begin, offset, start = [], 0, 0, 0
-    for col, ch in enumerate(dst_alg):
-        if ch != "-":
-            offset += 1
-        if ch == "\n":
-            s, d = src_alg[start:col + 1], dst_alg[start:col + 1]
-            out.append((begin, s, d, sum(1 for x, y in zip(s, d) if x == y and x != "-")))
-            begin, start = offset, col + 1
-    return out
+    src, dst = (np.frombuffer(side.encode("utf-32-le"), np.uint32) for side in (src_alg, dst_alg))
+    ends = np.flatnonzero(dst == ord("\n")) + 1
+    edges = np.r_[0, ends]
+    offsets = np.r_[0, np.cumsum(dst != ord("-"))][edges].tolist()
+    matches = np.diff(np.r_[0, np.cumsum((src == dst) & (src != ord("-")))][edges]).tolist()
+    edges = edges.tolist()
+    return [(begin, src_alg[i:j], dst_alg[i:j], n) for begin, i, j, n in zip(offsets, edges, edges[1:], matches)]
 
 
 _LINE_SCHEMA = pa.schema([("dst", pa.string()), ("src", pa.string()), ("begin", pa.int32()),
@@ -219,50 +220,60 @@ _LINE_SCHEMA = pa.schema([("dst", pa.string()), ("src", pa.string()), ("begin",
 def _align_batches(width: int):
     def run(batches):
         for batch in batches:
-            rows = [r for r in batch.to_pylist() if r["page_text"]]
-            items = [(r["page_text"].replace("-", HYPHEN), (r["slice"] or "").replace("-", HYPHEN), r["offset"]) for r in rows]
+            rows = [r for r in batch.to_pylist() if r["lines"]]
+            items = [(r["lines"].replace("-", HYPHEN), (r["slice"] or "").replace("-", HYPHEN), r["offset"]) for r in rows]
             out = {name: [] for name in _LINE_SCHEMA.names}
             for row, (s, d) in zip(rows, banded_alignments(items, width)):
                 for begin, alg, alg2, matches in cut_lines(s, d):
-                    for name, value in zip(_LINE_SCHEMA.names, (row["dst"], row["src"], begin, alg, alg2, matches)):
+                    for name, value in zip(_LINE_SCHEMA.names, (row["dst"], row["src"], row["start"] + begin, alg, alg2, matches)):
                         out[name].append(value)
             yield pa.RecordBatch.from_pydict(out, schema=_LINE_SCHEMA)
 
     return run
 
 
-def align_passages(passages: DataFrame, docs: DataFrame, width: int = 64) -> DataFrame:
+def align_passages(passages: DataFrame, docs: DataFrame, width: int = 64, reach: int = 200) -> DataFrame:
     """Aligned OCR lines ``(dst, src, begin, alg, alg2, matches)`` of every passage.
 
-    Only the slice of the edition the passage can reach is sent to Python: the page's
-    length plus the band on either side of the passage's diagonal.
+    Only the page's lines within ``reach`` characters of the passage are aligned, and only
+    the slice of the edition they can reach is sent to Python. Lines near two passages of a
+    pair occur once for each.
     """
     pages = docs.filter(F.col("ref") == 0).select(F.col("id").alias("dst"), F.col("text").alias("page_text"))
     eds = docs.filter(F.col("ref") == 1).select(F.col("id").alias("src"), F.col("text").alias("ed_text"))
-    first = F.greatest(F.col("diag") - width, F.lit(0))
-    last = F.col("diag") + F.length("page_text") + width
-    job = passages.join(pages, "dst").join(eds, "src").select(
-        "dst", "src", "page_text",
+    near = passages.join(pages, "dst").withColumn("_from", F.greatest(F.col("dst_begin") - reach, F.lit(0)))
+    near = near.withColumn(
+        "start", F.expr(r"_from - length(substring_index(substring(page_text, 1, _from), '\n', -1))")
+    ).withColumn(
+        "stop", F.expr(rf"coalesce(nullif(locate('\n', page_text, dst_end + {reach}), 0), length(page_text))")
+    ).select("dst", "src", "diag", "start", "stop", F.expr("substring(page_text, start + 1, stop - start)").alias("lines"))
+    first = F.greatest(F.col("diag") + F.col("start") - width, F.lit(0))
+    last = F.col("diag") + F.col("stop") + width
+    job = near.join(eds, "src").select(
+        "dst", "src", "start", "lines",
         F.substring("ed_text", (first + 1).cast("int"), (last - first).cast("int")).alias("slice"),
-        (F.col("diag") - first).cast("int").alias("offset"),
+        (F.col("diag") + F.col("start") - first).cast("int").alias("offset"),
     )
     # Pairs of one hot edition would otherwise share the task of the join's last
     # shuffle; spread them by pair, with an explicit count so the Python work is not
     # coalesced into a few tasks.
     spark = passages.sparkSession
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    job = job.repartition(n, "dst", "src")
+    job = job.repartition(n, "dst", "src", "start")
     return job.mapInArrow(_align_batches(width), "dst string, src string, begin int, alg string, alg2 string, matches int")
 
 
 def docwise_alignments(aligned_lines: DataFrame, page_docs: DataFrame) -> DataFrame:
     """Aligned documents: each page document with ``lines[]{begin, text, wits[]}``.
 
-    Every line of the page is listed, with or without witnesses.
+    Every line of the page is listed, with or without witnesses. An edition that aligns with
+    a line in several passages is listed once, with the most matches.
     """
     spans = F.transform("lineIDs", lambda s: F.struct(s["start"].alias("begin"), s["length"].alias("length")))
     lines = page_docs.select("id", F.inline(spans))
-    wits = aligned_lines.groupBy(F.col("dst").alias("id"), "begin").agg(
+    best = F.max(F.struct("matches", "alg", "alg2")).alias("best")
+    one_each = aligned_lines.withColumnRenamed("dst", "id").repartition("id").groupBy("id", "begin", "src").agg(best)
+    wits = one_each.select("id", "begin", "src", "best.*").groupBy("id", "begin").agg(
         F.sort_array(F.collect_list(F.struct((-F.col("matches")).alias("k"), F.col("src").alias("id"), "matches", "alg", "alg2"))).alias("w")
     )
     texts = page_docs.select("id", "text")
@@ -293,38 +304,30 @@ def _as_docs(page_docs: DataFrame | None, editions: DataFrame | None) -> DataFra
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
-def edition_gram_table(editions: DataFrame, n: int = 7) -> DataFrame:
-    """The editions' gram table, to reuse when several batches of pages are aligned."""
+def edition_seeds(editions: DataFrame, n: int = 7) -> DataFrame:
+    """The editions' seeds, to reuse when several batches of pages are aligned."""
     from linealign.session import cut_lineage
 
-    return cut_lineage(document_gram_table(_as_docs(None, editions), n))
+    return cut_lineage(document_seeds(_as_docs(None, editions), n))
 
 
 def aligned_documents(page_docs: DataFrame, editions: DataFrame, n: int = 7, min_match: int = 5,
                       max_df: int = 100, band: int = 50, width: int = 64,
-                      edition_grams: DataFrame | None = None) -> DataFrame:
+                      seeds_of_editions: DataFrame | None = None) -> DataFrame:
     """OCR page documents aligned with clean editions, ready for scoring.
 
-    Grams are cut once: the per-document gram table (first position, and whether the
-    gram occurs once) gives both the candidate pairs (rare grams shared by an edition
-    and a page) and the anchors (rare grams occurring once in their document).
-    ``edition_grams`` (from ``edition_gram_table``) saves cutting the editions again
-    when pages are aligned in several batches, such as recognition rounds.
+    ``seeds_of_editions`` (from ``edition_seeds``) saves cutting the editions again when
+    pages are aligned in several batches, such as recognition rounds.
     """
     from linealign.session import cut_lineage
 
-    # the page documents feed both the gram corpus and the final per-line assembly
+    # the page documents feed both the seeds and the final per-line assembly
     page_docs = cut_lineage(page_docs)
     docs = cut_lineage(_as_docs(page_docs, editions))
-    if edition_grams is None:
-        table = document_gram_table(docs, n)
+    if seeds_of_editions is None:
+        seeds = document_seeds(docs, n)
     else:
-        table = document_gram_table(docs.filter(F.col("ref") == 0), n).unionByName(edition_grams)
-    rare = cut_lineage(rare_document_grams(table, max_df))
-    src = rare.filter(F.col("ref") == 1).select("gram", F.col("id").alias("src"))
-    dst = rare.filter(F.col("ref") == 0).select("gram", F.col("id").alias("dst"))
-    pairs = src.join(dst, "gram").groupBy("src", "dst").agg(F.count(F.lit(1)).alias("shared")).filter(F.col("shared") >= min_match)
-    anchor = rare.filter(F.col("once")).select("id", "ref", "gram", "pos")
-    passages = chain_passages(passage_hits(anchor, pairs), band, min_match)
+        seeds = document_seeds(docs.filter(F.col("ref") == 0), n).unionByName(seeds_of_editions)
+    passages = chain_passages(passage_hits(cut_lineage(seeds), max_df), band, min_match)
     lines = cut_lineage(align_passages(passages, docs, width))
     return docwise_alignments(lines, page_docs)

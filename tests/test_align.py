@@ -81,13 +81,55 @@ def test_planted_pages_are_recovered(spark, sf001):
             assert [w.matches for w in line.wits] == sorted((w.matches for w in line.wits), reverse=True)
 
 
-def test_document_gram_table(spark):
-    docs = spark.createDataFrame([("a", 0, "abcdefgh abcdefgh xyz1234567"), ("b", 1, "short")], "id string, ref int, text string")
-    got = sorted(tuple(r) for r in AL.document_gram_table(docs, 7).collect())
-    kept = [(i, c.lower()) for i, c in enumerate(docs.first().text) if c.isalnum()]
-    grams = [(kept[i][0], "".join(c for _, c in kept[i:i + 7])) for i in range(len(kept) - 6)]
-    want = sorted(("a", 0, g, min(p for p, h in grams if h == g), sum(h == g for _, h in grams) == 1) for g in {h for _, h in grams})
-    assert got == want
+LAYOUT = ("id string, text string, lineIDs array<struct<start:int,length:int,id:string>>, pages array<struct<id:string,seq:int,"
+          "width:int,height:int,regions:array<struct<start:int,length:int,coords:struct<x:int,y:int,w:int,h:int,b:int>>>>>")
+
+
+def _page(name, lines):
+    text, spans = "", []
+    for line in lines:
+        spans.append((len(text), len(line) + 1, None))
+        text += line + "\n"
+    return name, text, spans, []
+
+
+def _prose(seed, n):
+    rng = random.Random(seed)
+    return ["".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randint(3, 9))) for _ in range(n)]
+
+
+def _lines(words):
+    return [" ".join(words[i:i + 8]) for i in range(0, len(words), 8)]
+
+
+def test_text_of_very_many_pages_and_editions_still_aligns(spark):
+    words = _prose(1, 80)
+    pages = [_page(f"r/p{k}.xml", _lines(words)) for k in range(150)]
+    editions = [(f"e{k}", " ".join(_prose(k + 2, 50) + words + _prose(k + 50, 50))) for k in range(3)]
+    aligned = AL.aligned_documents(spark.createDataFrame(pages, LAYOUT), spark.createDataFrame(editions, "id string, text string"))
+    rows = aligned.collect()
+    assert len(rows) == 150
+    for row in rows:
+        for line in row.lines:
+            assert line.wits[0].alg.strip() == line.text.strip(), (row.id, line)
+
+
+def test_two_passages_of_one_edition_both_align(spark):
+    first, second = _prose(3, 64), _prose(4, 64)
+    page = _page("r/p.xml", _lines(second) + _lines(first))
+    edition = " ".join(first + _prose(5, 400) + second + _prose(6, 40))
+    aligned = AL.aligned_documents(spark.createDataFrame([page], LAYOUT), spark.createDataFrame([("e", edition)], "id string, text string"))
+    lines = aligned.first().lines
+    assert len(lines) == 16
+    for line in lines:
+        assert [w.id for w in line.wits] == ["e"]
+        assert line.wits[0].matches >= len(line.text) - 2
+
+
+def test_no_passage_is_wider_than_the_band(spark):
+    hits = [("e", "p", 40 * i, 0) for i in range(100)] + [("f", "p", 1000 + i, i) for i in range(9)]
+    found = AL.chain_passages(spark.createDataFrame(hits, "src string, dst string, src_pos int, dst_pos int")).collect()
+    assert [(r.src, r.diag, r.n_hits) for r in found] == [("f", 1000, 9)]
 
 
 def test_precomputed_edition_grams_give_the_same_alignment(spark, sf001):
@@ -97,7 +139,7 @@ def test_precomputed_edition_grams_give_the_same_alignment(spark, sf001):
     pages = LO.page_documents(XA.alto_words(XA.parse_alto_files(load_table(spark, sf001, "alto_files")))).cache()
     eds = E.import_editions(load_table(spark, sf001, "edition_files")).cache()
     plain = AL.aligned_documents(pages, eds)
-    reused = AL.aligned_documents(pages, eds, edition_grams=AL.edition_gram_table(eds))
+    reused = AL.aligned_documents(pages, eds, seeds_of_editions=AL.edition_seeds(eds))
     flat = lambda df: sorted((r.id, l.begin, tuple((w.id, w.matches, w.alg, w.alg2) for w in l.wits))
                              for r in df.collect() for l in r.lines)
     assert flat(plain) == flat(reused)
