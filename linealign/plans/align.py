@@ -8,7 +8,7 @@
 2. **Passages.** Hits of an edition/page pair are ordered by diagonal (edition offset minus
    page offset); a jump of more than ``band`` starts a new island (gaps and islands with
    ``lag`` and a running value), and no island is wider than ``band``. Each one with at
-   least ``min_match`` hits is a passage.
+   least ``min_match`` hits that do not overlap is a passage.
 3. **Alignment.** The page's lines around each passage are aligned with the edition: global
    on the lines, free end gaps on the edition, within a band around the passage's diagonal.
    This is the only Python step: a NumPy dynamic programme per passage, row by row, with
@@ -65,8 +65,12 @@ def passage_hits(seeds: DataFrame, max_df: int = 100) -> DataFrame:
     )
 
 
-def chain_passages(hits: DataFrame, band: int = 50, min_match: int = 5) -> DataFrame:
-    """All passages of each pair: ``src, dst, src_begin, src_end, dst_begin, dst_end, diag, n_hits``."""
+def chain_passages(hits: DataFrame, band: int = 50, min_match: int = 5, n: int = 7) -> DataFrame:
+    """All passages of each pair: ``src, dst, src_begin, src_end, dst_begin, dst_end, diag, n_hits``.
+
+    One shared word already gives several overlapping hits, so the page is divided into
+    stretches of ``n`` characters, and ``n_hits`` is the number of stretches with a hit.
+    """
     order = Window.partitionBy("src", "dst").orderBy("diag", "src_pos")
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
     before = F.lag("diag").over(order)
@@ -77,7 +81,7 @@ def chain_passages(hits: DataFrame, band: int = 50, min_match: int = 5) -> DataF
         .withColumn("part", F.floor((F.col("diag") - F.col("island")) / F.lit(band + 1)))
     )
     return islands.groupBy("src", "dst", "island", "part").agg(
-        F.count(F.lit(1)).alias("n_hits"),
+        F.count_distinct(F.floor(F.col("dst_pos") / n)).alias("n_hits"),
         F.min("src_pos").alias("src_begin"), F.max("src_pos").alias("src_end"),
         F.min("dst_pos").alias("dst_begin"), F.max("dst_pos").alias("dst_end"),
         F.avg("diag").cast("int").alias("diag"),
@@ -328,6 +332,6 @@ def aligned_documents(page_docs: DataFrame, editions: DataFrame, n: int = 7, min
         seeds = document_seeds(docs, n)
     else:
         seeds = document_seeds(docs.filter(F.col("ref") == 0), n).unionByName(seeds_of_editions)
-    passages = chain_passages(passage_hits(cut_lineage(seeds), max_df), band, min_match)
+    passages = chain_passages(passage_hits(cut_lineage(seeds), max_df), band, min_match, n)
     lines = cut_lineage(align_passages(passages, docs, width))
     return docwise_alignments(lines, page_docs)

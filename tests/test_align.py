@@ -127,7 +127,8 @@ def test_two_passages_of_one_edition_both_align(spark):
 
 
 def test_no_passage_is_wider_than_the_band(spark):
-    hits = [("e", "p", 40 * i, 0) for i in range(100)] + [("f", "p", 1000 + i, i) for i in range(9)]
+    hits = [("e", "p", 40 * i, 0) for i in range(100)] + [("f", "p", 1000 + 7 * i, 7 * i) for i in range(9)]
+    hits += [("g", "p", 1000 + i, i) for i in range(9)]  # one long word
     found = AL.chain_passages(spark.createDataFrame(hits, "src string, dst string, src_pos int, dst_pos int")).collect()
     assert [(r.src, r.diag, r.n_hits) for r in found] == [("f", 1000, 9)]
 
