@@ -573,6 +573,21 @@ def stream_ingest_alto(spark: SparkSession, landing_dir: str, state_dir: str | N
     return docs.select("id", "text", F.size("lineIDs").cast("int").alias("n_lines"), "modificationTime")
 
 
+def _alto_table(tables_dir: str) -> str:
+    """The alto_files table as a pattern: a file stream takes a single file only through one."""
+    return f"{tables_dir}/alto_files*.parquet"
+
+
+def ocr_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """OCR progress of all files listed in alto_files, read as a stream."""
+    return stream_ocr_progress(spark, _alto_table(tables_dir))
+
+
+def ingest_alto_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ALTO files of alto_files, ingested as a stream."""
+    return stream_ingest_alto(spark, _alto_table(tables_dir))
+
+
 # ---- alignment and the whole build -------------------------------------------------
 
 

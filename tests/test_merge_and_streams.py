@@ -102,3 +102,8 @@ def test_ingest_stream_over_alto_files_on_disk(spark, sf001, scratch):
     got = {r.id: r.text for r in result.collect()}
     want = {r.id: r.text for r in jobs.page_text(spark, sf001).collect() if r.id in {x.path for x in rows}}
     assert got == want
+
+
+def test_stream_over_the_listing_table_ingests_every_readable_page(spark, sf001):
+    streamed = jobs.ingest_alto_stream(spark, sf001).select("id", "text").collect()
+    assert sorted(streamed) == sorted(jobs.ingest_alto_pages(spark, sf001).select("id", "text").collect())
