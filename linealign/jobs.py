@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from linealign.functions import alignment as A
 from linealign.functions import cleaning as C
+from linealign.operators import coverage, rounds
 from linealign.operators import grams as GR
 from linealign.operators import layout as L
 from linealign.operators import selection as S
@@ -67,6 +68,16 @@ def cer_by_round(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.cer_by_round(_scored(spark, tables_dir))
 
 
+def retraining_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per book and retrained round, whether the same lines were read better than in the round before."""
+    return rounds.retraining_gain(_scored(spark, tables_dir))
+
+
+def suspect_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels that two or more rounds contradict with the same reading, to be checked against the page."""
+    return rounds.suspect_labels(_scored(spark, tables_dir))
+
+
 def match_rate_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per round: approximate 10th, 50th and 90th match-rate percentiles."""
     return stats.match_rate_quantiles(_scored(spark, tables_dir))
@@ -358,6 +369,22 @@ def ingest_alto_pages(spark: SparkSession, tables_dir: str, out_dir: str | None
     return _written(spark, L.page_documents(_alto_words(spark, tables_dir)), out_dir, "page-documents")
 
 
+def page_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each page scan got on its way to training labels."""
+    return coverage.page_status(
+        I.page_catalog(_image_files(spark, tables_dir)),
+        X.parse_alto_files(load_table(spark, tables_dir, "alto_files")),
+        _aligned(spark, tables_dir),
+        _scored(spark, tables_dir),
+    )
+
+
+def book_editions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which edition covers each scanned book best, to see which books still need one."""
+    editions = E.import_editions(_edition_files(spark, tables_dir))
+    return coverage.book_editions(L.page_text(_alto_words(spark, tables_dir)), editions)
+
+
 # ---- alignment input and n-grams ---------------------------------------------------
 
 
@@ -412,6 +439,19 @@ def split_dataset(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return spark.read.parquet(out).select(*S.BOX_KEY, "split")
 
 
+def compile_dataset(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The lines a trainer reads, with their place on the scan, label and split.
+
+    Writes ``lines``, one set per split, and ``skipped_pages``: pages without a usable scan and why.
+    """
+    out = _out(spark, out_dir, "line-dataset")
+    pages = rescale_boxes(spark, tables_dir)
+    pages.filter(F.col("status") != "ok").select("img", "width", "height", "status").write.parquet(f"{out}/skipped_pages")
+    lines = T.compile_dataset(_best_per_box(spark, tables_dir), pages, S.BOX_KEY)
+    T.write_splits(lines, f"{out}/lines")
+    return spark.read.schema(lines.schema).parquet(f"{out}/lines").select(*lines.columns)
+
+
 def _normalized(spark, tables_dir):
     best = _best_per_box(spark, tables_dir)
     return best.select(*S.BOX_KEY, T.normalize_label(F.col("srcText")).alias("label"))

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linealign.functions.text import chars, unicode_strip
+from linealign.functions.text import chars
 from linealign.operators.selection import DEFAULT_FILTER, book_key, is_training_line, round_key
+from linealign.operators.training import normalize_label
 
 
 def usable_lines_per_book(lines: DataFrame, predicate: str = DEFAULT_FILTER) -> DataFrame:
@@ -91,18 +92,19 @@ def kept_lines_by_round(lines: DataFrame, predicate: str = DEFAULT_FILTER) -> Da
 def cer_by_round(lines: DataFrame, predicate: str = DEFAULT_FILTER) -> DataFrame:
     """Character error rate of the OCR against its label, per round, over the kept lines.
 
-    Both sides are stripped of outer whitespace; ``n_edits`` is the summed edit distance
-    (in code points), ``n_chars`` the summed label length, ``cer = n_edits / n_chars``.
+    Both sides are normalised as the trainer does, so composed and decomposed accents are equal;
+    ``n_edits`` is the summed edit distance (in code points), ``n_chars`` the summed label length,
+    ``cer = n_edits / n_chars``.
     """
-    ocr = unicode_strip(F.col("dstText"))
-    label = unicode_strip(F.col("srcText"))
-    kept = lines.filter(is_training_line(predicate))
+    kept = lines.filter(is_training_line(predicate)).select(
+        "id", normalize_label(F.col("dstText")).alias("ocr"), normalize_label(F.col("srcText")).alias("label")
+    )
     return (
         kept.groupBy(round_key("id").alias("round"))
         .agg(
             F.count(F.lit(1)).alias("n_lines"),
-            F.sum(F.length(label)).cast("long").alias("n_chars"),
-            F.sum(F.levenshtein(ocr, label)).cast("long").alias("n_edits"),
+            F.sum(F.length("label")).cast("long").alias("n_chars"),
+            F.sum(F.levenshtein("ocr", "label")).cast("long").alias("n_edits"),
         )
         .withColumn("cer", F.try_divide(F.col("n_edits").cast("double"), F.col("n_chars").cast("double")))
     )

@@ -68,6 +68,18 @@ def normalize_labels(rows: DataFrame, text: str = "srcText", out: str = "label")
     return rows.withColumn(out, normalize_label(F.col(text)))
 
 
+def compile_dataset(best: DataFrame, pages: DataFrame, key: list[str]) -> DataFrame:
+    """Selected lines as the trainer reads them: box on the actual scan, normalised label, split.
+
+    ``best`` has one label per line box, ``pages`` the scale of each page. Lines with a blank
+    label go, and so do those of pages whose ``status`` is not ``ok``.
+    """
+    usable = pages.filter(F.col("status") == "ok").select("img", "width", "height", "scale")
+    lines = normalize_labels(best).filter(F.col("label") != "").join(usable, ["img", "width", "height"])
+    on_scan = [(F.col(side) * F.col("scale")).alias(f"scan_{side}") for side in ("x", "y", "w", "h")]
+    return split_dataset(lines, key).select(*key, *on_scan, "label", "split")
+
+
 def new_characters(labels: DataFrame, alphabet: DataFrame, label: str = "label") -> DataFrame:
     """Label characters missing from ``alphabet``: ``ch``, occurrences ``n``, labels containing it ``n_lines``.
 

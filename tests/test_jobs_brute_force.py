@@ -209,7 +209,8 @@ def test_cer_by_round(spark, odd, scored):
         if FILTER(r):
             w = want[_round(r.id)]
             w[0] += 1
-            w[1] += len(r.srcText.strip())
-            w[2] += _edits(r.dstText.strip(), r.srcText.strip())
+            ocr, label = (" ".join(unicodedata.normalize("NFD", text).split()) for text in (r.dstText, r.srcText))
+            w[1] += len(label)
+            w[2] += _edits(ocr, label)
     got = {r["round"]: (r.n_lines, r.n_chars, r.n_edits) for r in jobs.cer_by_round(spark, odd).collect()}
     assert got == {k: tuple(v) for k, v in want.items()}
