@@ -1,16 +1,19 @@
-"""Finding licence notices by how well a known notice helps to compress them.
+"""Finding licence notices by their wording, named by how well a known notice helps to compress them.
 
-Lines that speak of rights are candidates. Each is compressed on its own and with every
-template as a dictionary; the template that saves most names the likely licence. The words
-then decide: what differs from the template must be little, and no licence name or version.
+Every known notice is fitted to the words of the whole text, wherever it stands: line ends,
+punctuation and case do not matter. What differs from the notice must be little, and no
+licence name or version. Where several notices fit the same words, each serves as a dictionary
+to compress them, and the one that saves most names the licence.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right, insort
 from difflib import SequenceMatcher
 from functools import lru_cache
 
+import numpy as np
 import zstandard
 from pyspark.sql import DataFrame
 
@@ -55,11 +58,12 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ],
 }
-_RIGHTS = re.compile(r"licen[cs]e|licensed|permitted|permission|warrant", re.I)
-_LINE = re.compile(r"[^\n]*\S[^\n]*")
-_WORD = re.compile(r"[\w.-]*\w")
 # Words that tell one licence from another: any with a digit, and these.
-_NAMES = {"apache", "attribution", "attribution-noncommercial", "attribution-sharealike", "bsd", "by", "by-nc", "by-sa", "gnu", "lesser", "mit", "mozilla"}
+_NAMES = {"affero", "apache", "attribution", "attribution-noncommercial", "attribution-sharealike", "bsd", "by", "by-nc", "by-sa", "gnu", "lesser", "mit", "mozilla"}
+_RIGHTS = re.compile(r"licen[cs]e|permitted|permission|warrant|\bcc\s+by\b", re.I)
+_WORD = re.compile(r"[\w.-]*\w")
+_STOP = re.compile(r"[.:;]?")
+_STEP = 1 << 32  # one changed word; the lower bits of a cost hold where the passage starts
 _FOUND = "doc_id bigint, license string, start bigint, end bigint, saved double, changed_words bigint"
 
 
@@ -68,18 +72,23 @@ def _words(text: str) -> list[str]:
 
 
 @lru_cache(maxsize=1)
-def _templates() -> tuple[zstandard.ZstdCompressor, list[tuple[str, list[str], zstandard.ZstdCompressor]]]:
-    """A compressor without a dictionary, and for each notice its licence, words and compressor."""
-    found = []
-    for name, notices in NOTICES.items():
-        for notice in notices:
-            raw = zstandard.ZstdCompressionDict(notice.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            found.append((name, _words(notice), zstandard.ZstdCompressor(level=19, dict_data=raw)))
-    return zstandard.ZstdCompressor(level=19), found
+def _templates() -> tuple[dict[str, int], list[tuple[str, list[str]]]]:
+    """A number for each word of the notices, and each notice's licence and words."""
+    templates = [(name, _words(notice)) for name, notices in NOTICES.items() for notice in notices]
+    return {w: i for i, w in enumerate(sorted({w for _, words in templates for w in words}))}, templates
+
+
+@lru_cache(maxsize=4096)
+def _bytes_saved(passage: str, notice: str) -> tuple[int, float]:
+    """How many bytes of the compressed passage the notice saves as a dictionary, and their share."""
+    raw = zstandard.ZstdCompressionDict(notice.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    alone = len(zstandard.ZstdCompressor(level=19).compress(passage.encode()))
+    saved = alone - len(zstandard.ZstdCompressor(level=19, dict_data=raw).compress(passage.encode()))
+    return saved, saved / alone
 
 
 def changed_words(words: list[str], template: list[str]) -> list[str]:
-    """The words in which a line and a notice differ, from the notice's first shared word to its last."""
+    """The words in which a passage and a notice differ, from the notice's first shared word to its last."""
     steps = SequenceMatcher(None, words, template, autojunk=False).get_opcodes()
     while steps and steps[0][0] != "equal":
         steps = steps[1:]
@@ -90,18 +99,61 @@ def changed_words(words: list[str], template: list[str]) -> list[str]:
     return inner + [w for w in template if w not in shared and w not in inner]
 
 
-def name_license(line: str, most_changed: float = 0.2) -> tuple[str, float, int] | None:
-    """The licence that a line states, the share of its compressed size that the notice saves, and the changed words."""
-    plain, templates = _templates()
-    data, words = line.encode(), _words(line)
-    alone = len(plain.compress(data))
-    ranked = sorted(((1 - len(t.compress(data)) / alone, name, notice) for name, notice, t in templates), key=lambda x: -x[0])
-    for saved, name, notice in ranked[:5]:
-        changed = changed_words(words, notice)
-        decisive = any(w in _NAMES or any(map(str.isdigit, w)) for w in changed)
-        if saved > 0 and not decisive and len(changed) <= most_changed * len(notice):
-            return name, saved, len(changed)
-    return None
+def fitting_passages(codes: np.ndarray, template: list[int], most: int) -> list[tuple[int, int]]:
+    """Where a text has the template's words with at most ``most`` added or missing: (first word, end), best first.
+
+    For each end the passage with the fewest changes is given, of equal ones the shortest.
+    """
+    places = np.arange(len(codes) + 1)
+    cost = len(codes) - places
+    for word in template:
+        kept = np.where(codes == word, cost[:-1], np.iinfo(np.int64).max)
+        cost = cost + _STEP
+        np.minimum(cost[1:], kept, out=cost[1:])
+        cost = np.minimum.accumulate(cost - places * _STEP) + places * _STEP
+    ends = np.flatnonzero(cost // _STEP <= most)
+    ends = ends[np.argsort(cost[ends] // _STEP, kind="stable")]
+    return list(zip((len(codes) - cost[ends] % _STEP).tolist(), ends.tolist()))
+
+
+def _free(taken: list[tuple[int, int]], start: int, end: int) -> bool:
+    """Whether a span overlaps none of the sorted ``taken`` ones, which do not overlap either."""
+    i = bisect_right(taken, (start, end))
+    return (i == 0 or taken[i - 1][1] <= start) and (i == len(taken) or taken[i][0] >= end)
+
+
+def find_notices(text: str, most_changed: float = 0.2) -> list[tuple[str, int, int, float, int]]:
+    """All licence notices of a text, in order: licence, start, end, share of the compressed size saved, changed words."""
+    if not _RIGHTS.search(text):
+        return []
+    numbers, templates = _templates()
+    spans = [m.span() for m in _WORD.finditer(text)]
+    words = [text[a:b].lower() for a, b in spans]
+    present = set(words)
+    codes = np.array([numbers.get(w, -1) for w in words])
+    fits = []
+    for name, notice in templates:
+        # a missing word that the notice repeats is not counted as changed
+        most = int(most_changed * len(notice)) + len(notice) - len(set(notice))
+        if sum(w not in present for w in notice) > most:
+            continue
+        own: list[tuple[int, int]] = []
+        for first, end in fitting_passages(codes, [numbers[w] for w in notice], most):
+            if first == end or not _free(own, first, end):
+                continue
+            changed = changed_words(words[first:end], notice)
+            decisive = any(w in _NAMES or any(map(str.isdigit, w)) for w in changed)
+            if decisive or len(changed) > most_changed * len(notice) or not _RIGHTS.search(text, spans[first][0], spans[end - 1][1]):
+                continue
+            insort(own, (first, end))
+            fits.append((*_bytes_saved(" ".join(words[first:end]), " ".join(notice)), first, end, name, len(changed)))
+    taken: list[tuple[int, int]] = []
+    found = []
+    for _, share, first, end, name, n_changed in sorted(fits, key=lambda fit: (-fit[0], fit[2:])):
+        if _free(taken, first, end):
+            insort(taken, (first, end))
+            found.append((name, spans[first][0], _STOP.match(text, spans[end - 1][1]).end(), share, n_changed))
+    return sorted(found, key=lambda notice: notice[1])
 
 
 def license_notices(docs: DataFrame) -> DataFrame:
@@ -111,12 +163,7 @@ def license_notices(docs: DataFrame) -> DataFrame:
     """
 
     def scan(doc_ids: list, texts: list) -> dict[str, list]:
-        rows = []
-        for doc_id, text in zip(doc_ids, texts):
-            if text and _RIGHTS.search(text):
-                for line in _LINE.finditer(text):
-                    if _RIGHTS.search(line[0]) and (found := name_license(line[0])):
-                        rows.append((doc_id, found[0], line.start(), line.end(), found[1], found[2]))
+        rows = [(doc_id, *notice) for doc_id, text in zip(doc_ids, texts) for notice in find_notices(text or "")]
         names = ("doc_id", "license", "start", "end", "saved", "changed_words")
         return {name: [row[i] for row in rows] for i, name in enumerate(names)}
 
