@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right, insort
+from collections.abc import Callable
 from difflib import SequenceMatcher
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import zstandard
@@ -58,10 +59,25 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ],
 }
+# Names of the same licences. They count as headings, alone on their lines, and in a sentence that licenses something under them.
+TITLES = {
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License, Version 2.0, January 2004", "Apache License 2.0", "Apache 2.0", "Apache-2.0"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "BSD 3-Clause", "BSD-3-Clause"],
+    "CC-BY-4.0": ["CC BY 4.0", "CC-BY-4.0", "Creative Commons Attribution 4.0 International License"],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GNU General Public License, Version 2, June 1991", "GPL-2.0", "GPLv2"],
+    "GPL-3.0": ["GNU General Public License, version 3", "GNU General Public License, Version 3, 29 June 2007", "GPL-3.0", "GPLv3"],
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT"],
+    "MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL-2.0"],
+}
 # Words that tell one licence from another: any with a digit, and these.
 _NAMES = {"affero", "apache", "attribution", "attribution-noncommercial", "attribution-sharealike", "bsd", "by", "by-nc", "by-sa", "gnu", "lesser", "mit", "mozilla"}
 _RIGHTS = re.compile(r"licen[cs]e|permitted|permission|warrant|\bcc\s+by\b", re.I)
 _WORD = re.compile(r"[\w.-]*\w")
+_GRANT = re.compile(r"\b(?:licen[cs]ed|released|distributed|available)\s+(?:\w+\s+){0,4}?under\b", re.I)
+_SENTENCE = re.compile(r"[.!?]\s+(?=[A-Z])|\n\s*\n")
+_LINE_END = re.compile(r"[^\w\n]*(?:\n|$)")
 _STOP = re.compile(r"[.:;]?")
 _STEP = 1 << 32  # one changed word; the lower bits of a cost hold where the passage starts
 _FOUND = "doc_id bigint, license string, start bigint, end bigint, saved double, changed_words bigint"
@@ -72,10 +88,10 @@ def _words(text: str) -> list[str]:
 
 
 @lru_cache(maxsize=1)
-def _templates() -> tuple[dict[str, int], list[tuple[str, list[str]]]]:
-    """A number for each word of the notices, and each notice's licence and words."""
-    templates = [(name, _words(notice)) for name, notices in NOTICES.items() for notice in notices]
-    return {w: i for i, w in enumerate(sorted({w for _, words in templates for w in words}))}, templates
+def _templates() -> tuple[dict[str, int], list[tuple[str, list[str], bool]]]:
+    """A number for each word of the notices, and each notice's licence and words, and whether it is only a title."""
+    templates = [(name, _words(notice), known is TITLES) for known in (NOTICES, TITLES) for name, notices in known.items() for notice in notices]
+    return {w: i for i, w in enumerate(sorted({w for _, words, _ in templates for w in words}))}, templates
 
 
 @lru_cache(maxsize=4096)
@@ -122,19 +138,34 @@ def _free(taken: list[tuple[int, int]], start: int, end: int) -> bool:
     return (i == 0 or taken[i - 1][1] <= start) and (i == len(taken) or taken[i][0] >= end)
 
 
+def _titles_count(text: str) -> Callable[[int, int], bool]:
+    """A test whether the title at a place of the text states a licence."""
+    grants = [m.end() for m in _GRANT.finditer(text)]
+    sentences = [0, *(m.end() for m in _SENTENCE.finditer(text))]
+
+    def counts(start: int, end: int) -> bool:
+        i = bisect_right(grants, start)
+        if i and grants[i - 1] >= sentences[bisect_right(sentences, start) - 1]:
+            return True
+        return bool(_RIGHTS.search(text, start, end) and not _WORD.search(text, text.rfind("\n", 0, start) + 1, start) and _LINE_END.match(text, end))
+
+    return counts
+
+
 def find_notices(text: str, most_changed: float = 0.2) -> list[tuple[str, int, int, float, int]]:
     """All licence notices of a text, in order: licence, start, end, share of the compressed size saved, changed words."""
-    if not _RIGHTS.search(text):
+    if not _RIGHTS.search(text) and not _GRANT.search(text):
         return []
     numbers, templates = _templates()
     spans = [m.span() for m in _WORD.finditer(text)]
     words = [text[a:b].lower() for a, b in spans]
     present = set(words)
     codes = np.array([numbers.get(w, -1) for w in words])
+    counts = _titles_count(text)
     fits = []
-    for name, notice in templates:
+    for name, notice, title in templates:
         # a missing word that the notice repeats is not counted as changed
-        most = int(most_changed * len(notice)) + len(notice) - len(set(notice))
+        most = 0 if title else int(most_changed * len(notice)) + len(notice) - len(set(notice))
         if sum(w not in present for w in notice) > most:
             continue
         own: list[tuple[int, int]] = []
@@ -143,7 +174,8 @@ def find_notices(text: str, most_changed: float = 0.2) -> list[tuple[str, int, i
                 continue
             changed = changed_words(words[first:end], notice)
             decisive = any(w in _NAMES or any(map(str.isdigit, w)) for w in changed)
-            if decisive or len(changed) > most_changed * len(notice) or not _RIGHTS.search(text, spans[first][0], spans[end - 1][1]):
+            states = counts if title else partial(_RIGHTS.search, text)
+            if decisive or len(changed) > most_changed * len(notice) or not states(spans[first][0], spans[end - 1][1]):
                 continue
             insort(own, (first, end))
             fits.append((*_bytes_saved(" ".join(words[first:end]), " ".join(notice)), first, end, name, len(changed)))
