@@ -2,9 +2,9 @@
 
 1. **Seeds.** Every run of ``n`` letters and digits of a document is a seed. Seeds that an
    edition and a page share are hits. A seed found more than ``max_df`` times says little, so
-   there the phrase of ``3 * n`` characters that begins with it is compared instead. Editions
-   that share such a phrase have the same wording there, and the first of them stands for
-   all; the hits thus grow with the pages, however common a text is.
+   there the phrase of ``3 * n`` characters that begins with it is compared instead. Every
+   edition with the phrase gets a hit, at the first place where it has it, as each is to be
+   a witness of the lines.
 2. **Passages.** Hits of an edition/page pair are ordered by diagonal (edition offset minus
    page offset); a jump of more than ``band`` starts a new island (gaps and islands with
    ``lag`` and a running value), and no island is wider than ``band``. Each one with at
@@ -17,7 +17,7 @@
 4. **Lines.** The alignment is cut at the page's line ends; each line gets one witness per
    edition, from the passage that fits it best, ordered by matches (descending) then id.
 
-A pair's hits are bounded by the page's length, so no group grows with the data.
+A pair's hits on common seeds are bounded by the page's length.
 """
 
 from __future__ import annotations
@@ -53,15 +53,15 @@ def _joined(editions: DataFrame, pages: DataFrame, key: str) -> DataFrame:
 def passage_hits(seeds: DataFrame, max_df: int = 100) -> DataFrame:
     """``(src, dst, src_pos, dst_pos)``: places where an edition and a page share a seed.
 
-    Seeds that occur more than ``max_df`` times are compared by their phrase, and only the
-    first edition with that phrase is a partner.
+    Seeds that occur more than ``max_df`` times are compared by their phrase, of which only
+    the first place in each edition counts.
     """
     frequent = seeds.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > max_df).select("gram")
     rare = seeds.join(frequent, "gram", "left_anti")
     common = seeds.join(frequent, "gram", "left_semi")
-    first = common.filter(F.col("ref") == 1).groupBy("phrase").agg(F.min(F.struct("id", "pos")).alias("first"))
+    first = common.filter(F.col("ref") == 1).groupBy("phrase", "id").agg(F.min("pos").alias("pos"))
     return _joined(rare.filter(F.col("ref") == 1), rare.filter(F.col("ref") == 0), "gram").unionByName(
-        _joined(first.select("phrase", "first.*"), common.filter(F.col("ref") == 0), "phrase")
+        _joined(first, common.filter(F.col("ref") == 0), "phrase")
     )
 
 

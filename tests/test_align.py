@@ -112,6 +112,7 @@ def test_text_of_very_many_pages_and_editions_still_aligns(spark):
     for row in rows:
         for line in row.lines:
             assert line.wits[0].alg.strip() == line.text.strip(), (row.id, line)
+            assert {w.id for w in line.wits if w.alg.strip() == line.text.strip()} == {"e0", "e1", "e2"}
 
 
 def test_two_passages_of_one_edition_both_align(spark):
