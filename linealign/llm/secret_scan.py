@@ -2,8 +2,8 @@
 
 Credentials with a known shape are found by patterns. Other keys are random strings, which
 two character Markov models tell from ordinary identifiers: one is trained on samples of
-random strings, the other on words and identifiers of the corpus. A string counts as a
-secret if it is much likelier under the first.
+random strings, the other on words and identifiers of the corpus. A string of any length
+counts as a secret if it is much likelier under the first.
 """
 
 from __future__ import annotations
@@ -27,7 +27,12 @@ _KEYWORDS = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _IDENTIFIER = re.compile(r"[A-Za-z0-9+/_=-]+")
-_LONG = 20  # no access key, hexadecimal string or random string that counts is shorter
+_IN_IDENTIFIER = np.array([bool(_IDENTIFIER.match(chr(code))) for code in range(128)])
+_LONG = 20  # no access key or hexadecimal string that counts is shorter
+# A shorter string with this log-likelihood ratio in all is a secret. Of random strings of 16 letters and digits 99.6 %
+# reach it, of 12 characters 96 %; of 19710 different words and identifiers of program code none did.
+_SURE = 20.0
+_VARIED = 6  # different letters and digits, which ruled lines and placeholders do not have
 _ALPHABETS = (string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/", "0123456789abcdef", string.ascii_uppercase + string.digits)
 _SPANS = "doc_id bigint, spans array<struct<kind: string, start: bigint, end: bigint>>"
 
@@ -39,7 +44,7 @@ def random_strings(n: int, seed: int = 7) -> list[str]:
 
 
 class LikelihoodRatio:
-    """Two first-order character models over ASCII; ``score`` is the mean log-likelihood ratio of a step."""
+    """Two first-order character models over ASCII; ``strings`` gives the log-likelihood ratio of each string in a text."""
 
     def __init__(self, secrets: Iterable[str], ordinary: Iterable[str]):
         self.table = self._log_steps(secrets) - self._log_steps(ordinary)
@@ -54,9 +59,13 @@ class LikelihoodRatio:
         counts[:, ord("\n")] = counts[ord("\n")] = 0.1
         return np.log(counts / counts.sum(axis=1, keepdims=True))
 
-    def score(self, text: str) -> float:
+    def strings(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and summed log-likelihood ratio of every run of letters, digits and ``+/_=-``."""
         codes = np.frombuffer(text.encode("ascii", "replace"), np.uint8)
-        return float(self.table[codes[:-1], codes[1:]].mean()) if len(codes) > 1 else 0.0
+        edges = np.flatnonzero(np.diff(np.r_[False, _IN_IDENTIFIER[codes], False]))
+        starts, ends = edges[::2], edges[1::2]
+        sums = np.r_[0.0, np.cumsum(self.table[codes[:-1], codes[1:]])]
+        return starts, ends, sums[ends - 1] - sums[starts]
 
 
 def fit_models(docs: DataFrame, sample_rows: int = 2000) -> LikelihoodRatio:
@@ -75,19 +84,27 @@ def fit_models(docs: DataFrame, sample_rows: int = 2000) -> LikelihoodRatio:
 
 
 def find_secrets(text: str, models: LikelihoodRatio, threshold: float = 0.5) -> list[tuple[int, int, int]]:
-    """The spans of secrets in a text as (start, number of the kind, end), in order."""
+    """The spans of secrets in a text as (start, number of the kind, end), in order.
+
+    ``threshold`` is the mean ratio of a step from which long strings count; of shorter ones the
+    sum decides.
+    """
     found = []
     if any(map(text.lower().__contains__, _KEYWORDS)):
         found += [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 6]
     if max(map(len, text.split()), default=0) >= _LONG:
         found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
         found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-        taken = sorted(found)
-        for m in _IDENTIFIER.finditer(text):
-            if m.end() - m.start() < _LONG or not any(map(str.isdigit, m[0])) or models.score(m[0]) < threshold:
-                continue
-            if not any(start < m.end() and m.start() < end for start, _, end in taken):
-                found.append((m.start(), 3, m.end()))
+    taken = sorted(found)
+    starts, ends, ratios = models.strings(text)
+    lengths = ends - starts
+    for i in np.flatnonzero(ratios >= np.where(lengths >= _LONG, threshold * (lengths - 1), _SURE)).tolist():
+        first, last = int(starts[i]), int(ends[i])
+        one = text[first:last]
+        if (len(one) < _LONG or not any(map(str.isdigit, one))) and len(set(filter(str.isalnum, one))) < _VARIED:
+            continue
+        if not any(start < last and first < end for start, _, end in taken):
+            found.append((first, 3, last))
     return sorted(found)
 
 
