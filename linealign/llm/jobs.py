@@ -11,6 +11,7 @@ from linealign.llm import (
     exact_dedup,
     jaccard_join,
     language,
+    language_model,
     license_scan,
     packing,
     repeated_text,
@@ -92,3 +93,11 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the licence notices in all documents."""
     return license_scan.license_notices(load_table(spark, tables_dir, "documents"))
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document with a language model trained outside fold 0 of 10."""
+    docs = load_table(spark, tables_dir, "documents")
+    model, counts = language_model.fit(docs.where(_fold(10) != 0))
+    found = language_model.score_documents(docs, model, counts)
+    return found.select("doc_id", F.coalesce(_fold(10) == 0, F.lit(False)).alias("held_out"), *found.columns[1:])
