@@ -195,12 +195,13 @@ def document_proofs(docs: DataFrame, received: str = "text") -> DataFrame:
     digests, so repeated rows have leaves of their own. An empty table has no proofs.
     """
     fields = [F.col(name) for name in _FIELDS]
-    rows = docs.select(
+    # stored first, as sorting by range reads its input twice
+    rows = stored(docs.select(
         "doc_id",
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("name"),  # joins lose nulls
         leaf_digest([*fields, F.col("text")]).alias("digest"),
         leaf_digest([*fields, F.col(received)]).alias("received"),
-    )
+    ), "merkle-digests")
     rows = stored(number_rows(rows, [], [F.col("name"), F.col("doc_id").asc_nulls_first(), F.col("digest")]), "merkle-rows")
     sources = rows.groupBy("name").agg(F.min("n").alias("first"), F.count("*").alias("width"))
     sources = stored(number_rows(sources, [], [F.col("name")], "tree"), "merkle-sources")
