@@ -1,31 +1,31 @@
-"""Alignment of OCR pages with editions: from candidate pairs to aligned documents.
-
-1. **Seeds.** Every run of ``n`` letters and digits of a document is a seed. Seeds that an
-   edition and a page share are hits. A seed found more than ``max_df`` times says little, so
-   there the phrase of ``3 * n`` characters that begins with it is compared instead. Every
-   edition with the phrase gets a hit, at the first place where it has it, as each is to be
-   a witness of the lines.
-2. **Passages.** Hits of an edition/page pair are ordered by diagonal (edition offset minus
-   page offset); a jump of more than ``band`` starts a new island (gaps and islands with
-   ``lag`` and a running value), and no island is wider than ``band``. Each one with at
-   least ``min_match`` hits that do not overlap is a passage.
-3. **Alignment.** The page's lines around each passage are aligned with the edition: global
-   on the lines, free end gaps on the edition, within a band around the passage's diagonal.
-   This is the only Python step: a NumPy dynamic programme per passage, row by row, with
-   the horizontal-gap recurrence solved by a cumulative max. Real hyphens are written as
-   U+2010 so ``-`` always means a gap.
+"""Alignment of OCR pages with editions: from shared seeds to aligned documents.
+
+1. **Seeds.** A seed is a pattern of letters with gaps, so that some seeds survive every few
+   letters even where many are misread. Seeds that an edition and a page share are hits. In
+   each stretch of a page the seeds that are rare in the editions count.
+2. **Passages.** The hits of an edition/page pair are chained: a passage is the heaviest
+   sequence of hits that ascends on both sides. It may leave out text on either side, and
+   goes on there at another diagonal (edition offset minus page offset), in a new piece.
+3. **Alignment.** The page's lines around each piece are aligned with the edition: global
+   on the lines, free end gaps on the edition, within a band around the piece's diagonal: a
+   NumPy dynamic programme for many pieces, row by row, with the horizontal-gap recurrence
+   solved by a cumulative max. Real hyphens are written as U+2010 so ``-`` always means a gap.
 4. **Lines.** The alignment is cut at the page's line ends; each line gets one witness per
    edition, from the passage that fits it best, ordered by matches (descending) then id.
 
-A pair's hits on common seeds are bounded by the page's length.
+Pages never influence each other, so a page gets the same witnesses in a small and a large
+corpus. A pair's hits are bounded by the page's length times the places where the edition repeats it.
 """
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from linealign.operators.grams import char_ngrams
 from linealign.session import ship_by_value
@@ -37,60 +37,120 @@ MATCH, MISMATCH, GAP = 2, -1, 2
 _NEG32 = -(1 << 29)  # below any reachable score; halving it stays far from int32 overflow
 
 
-def document_seeds(docs: DataFrame, n: int = 7) -> DataFrame:
-    """``(id, ref, gram, phrase, pos)``: every gram of a document, with a hash of the ``3 * n`` characters from there."""
-    return char_ngrams(docs, n, 3 * n).select(
-        "id", "ref", F.substring("gram", 1, n).alias("gram"), F.xxhash64("gram").alias("phrase"), "pos"
-    )
+SHAPE = "111010010100110111"  # letters of a seed that have to agree; the gaps let it pass over misread ones
+_SPAN = len(SHAPE)
+_GAP_COST = 0.01  # of each character that a chain leaves out, in hits
+_PLACES = "array<struct<src_pos:int,dst_pos:int>>"
 
 
-def _joined(editions: DataFrame, pages: DataFrame, key: str) -> DataFrame:
-    return editions.select(key, F.col("id").alias("src"), F.col("pos").alias("src_pos")).join(
-        pages.select(key, F.col("id").alias("dst"), F.col("pos").alias("dst_pos")), key
-    ).drop(key)
+def document_seeds(docs: DataFrame) -> DataFrame:
+    """``(id, ref, seed, pos)``: at every letter or digit, a hash of those of the next ones that ``SHAPE`` marks."""
+    marked = [F.substring("gram", m.start() + 1, len(m[0])) for m in re.finditer("1+", SHAPE)]
+    return char_ngrams(docs, _SPAN).select("id", "ref", F.xxhash64(*marked).alias("seed"), "pos")
 
 
-def passage_hits(seeds: DataFrame, max_df: int = 100) -> DataFrame:
+def passage_hits(seeds: DataFrame, common: int = 100) -> DataFrame:
     """``(src, dst, src_pos, dst_pos)``: places where an edition and a page share a seed.
 
-    Seeds that occur more than ``max_df`` times are compared by their phrase, of which only
-    the first place in each edition counts.
+    Seeds with more than ``common`` places in the editions only count where a page has no rarer
+    one nearby, and then the rarest do. Each stretch of a page thus keeps seeds, however
+    common its text, and its hits never depend on other pages.
     """
-    frequent = seeds.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > max_df).select("gram")
-    rare = seeds.join(frequent, "gram", "left_anti")
-    common = seeds.join(frequent, "gram", "left_semi")
-    first = common.filter(F.col("ref") == 1).groupBy("phrase", "id").agg(F.min("pos").alias("pos"))
-    return _joined(rare.filter(F.col("ref") == 1), rare.filter(F.col("ref") == 0), "gram").unionByName(
-        _joined(first, common.filter(F.col("ref") == 0), "phrase")
-    )
+    editions = seeds.filter(F.col("ref") == 1)
+    known = seeds.filter(F.col("ref") == 0).join(editions.groupBy("seed").agg(F.count("*").alias("n")), "seed")
+    least = F.min("n").over(Window.partitionBy("id", F.floor(F.col("pos") / _SPAN)))
+    chosen = known.withColumn("least", least).filter(F.col("n") <= F.greatest(F.lit(common), 2 * F.col("least")))
+    return editions.select("seed", F.col("id").alias("src"), F.col("pos").alias("src_pos")).join(
+        chosen.select("seed", F.col("id").alias("dst"), F.col("pos").alias("dst_pos")), "seed"
+    ).drop("seed")
 
 
-def chain_passages(hits: DataFrame, band: int = 50, min_match: int = 5, n: int = 7) -> DataFrame:
-    """All passages of each pair: ``src, dst, src_begin, src_end, dst_begin, dst_end, diag, n_hits``.
+def best_chain(hits: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The hits, as (edition, page) offsets, of the heaviest chain that ascends on both sides.
 
-    One shared word already gives several overlapping hits, so the page is divided into
-    stretches of ``n`` characters, and ``n_hits`` is the number of stretches with a hit.
+    Each hit weighs 1 and each character left out between two hits, on either side, costs
+    ``_GAP_COST``. A Fenwick tree over the page offsets holds the best chain that ends before each.
+    """
+    order = sorted(hits, key=lambda hit: (hit[0], -hit[1]))  # hits at one place of the edition can't follow each other
+    ranks = {pos: rank for rank, pos in enumerate(sorted({pos for _, pos in hits}), 1)}
+    tree: list[tuple[float, int]] = [(0.0, -1)] * (len(ranks) + 1)
+    before, best, end = [-1] * len(order), 0.0, -1
+    for i, (src, dst) in enumerate(order):
+        way = _GAP_COST * (src + dst)
+        found, rank = (way, -1), ranks[dst] - 1  # a new chain
+        while rank:
+            found = max(found, tree[rank])
+            rank &= rank - 1
+        score, before[i] = found[0] - way + 1, found[1]
+        if score > best:
+            best, end = score, i
+        rank = ranks[dst]
+        while rank < len(tree):
+            tree[rank] = max(tree[rank], (score + way, i))
+            rank += rank & -rank
+    chain = []
+    while end >= 0:
+        chain.append(order[end])
+        end = before[end]
+    return chain[::-1]
+
+
+def find_passages(hits: list[tuple[int, int]], band: int, min_letters: int) -> list[list[list[tuple[int, int]]]]:
+    """The chains of a pair, heaviest first, each cut into pieces that stay within ``band`` diagonals.
+
+    Each stretch of the page belongs to one chain, so text that the edition repeats goes
+    where its surroundings are.
+    """
+    found = []
+    while hits:
+        chain = best_chain(hits)
+        steps = [min(b[1] - a[1], _SPAN) for a, b in zip(chain, chain[1:])]
+        if sum(steps) + _SPAN < min_letters:
+            break
+        pieces: list[list[tuple[int, int]]] = []
+        for src, dst in chain:
+            if not pieces or abs(src - dst - (pieces[-1][0][0] - pieces[-1][0][1])) > band // 2:
+                pieces.append([])
+            pieces[-1].append((src, dst))
+        found.append(pieces)
+        hits = [hit for hit in hits if not chain[0][1] - _SPAN < hit[1] < chain[-1][1] + _SPAN]
+    return found
+
+
+_PIECES = pa.schema([("src", pa.string()), ("dst", pa.string()), ("passage", pa.int32()), ("src_begin", pa.int32()), ("src_end", pa.int32()),
+                     ("dst_begin", pa.int32()), ("dst_end", pa.int32()), ("diag", pa.int32()), ("n_hits", pa.int32())])
+
+
+def chain_passages(hits: DataFrame, band: int = 50, min_letters: int = 30) -> DataFrame:
+    """All passages of each pair, in pieces: ``src, dst, passage, src_begin, src_end, dst_begin, dst_end, diag, n_hits``.
+
+    A passage is a chain of hits in the same order on both sides. Where one side leaves out or
+    adds text it goes on at another diagonal, as a new piece. Passages whose hits cover
+    fewer than ``min_letters`` characters of the page are left out.
     """
-    order = Window.partitionBy("src", "dst").orderBy("diag", "src_pos")
-    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    before = F.lag("diag").over(order)
-    islands = (
-        hits.withColumn("diag", F.col("src_pos") - F.col("dst_pos"))
-        .withColumn("_first", F.when(before.isNull() | (F.col("diag") - before > band), F.col("diag")))
-        .withColumn("island", F.last("_first", ignorenulls=True).over(so_far))
-        .withColumn("part", F.floor((F.col("diag") - F.col("island")) / F.lit(band + 1)))
-    )
-    return islands.groupBy("src", "dst", "island", "part").agg(
-        F.count_distinct(F.floor(F.col("dst_pos") / n)).alias("n_hits"),
-        F.min("src_pos").alias("src_begin"), F.max("src_pos").alias("src_end"),
-        F.min("dst_pos").alias("dst_begin"), F.max("dst_pos").alias("dst_end"),
-        F.avg("diag").cast("int").alias("diag"),
-    ).filter(F.col("n_hits") >= min_match).drop("island", "part")
-
 
-_FILLER = "\ue000"  # pads the edition so every OCR character has a column within the band
+    def run(batches):
+        for batch in batches:
+            out = {name: [] for name in _PIECES.names}
+            for row in batch.to_pylist():
+                places = [(hit["src_pos"], hit["dst_pos"]) for hit in row["hits"]]
+                for number, pieces in enumerate(find_passages(places, band, min_letters)):
+                    for piece in pieces:
+                        (src_begin, dst_begin), (src_end, dst_end) = piece[0], piece[-1]
+                        diag = sorted(src - dst for src, dst in piece)[len(piece) // 2]
+                        values = (row["src"], row["dst"], number, src_begin, src_end, dst_begin, dst_end, diag, len(piece))
+                        for name, value in zip(_PIECES.names, values):
+                            out[name].append(value)
+            yield pa.RecordBatch.from_pydict(out, schema=_PIECES)
+
+    covered = F.max("dst_pos") - F.min("dst_pos") + _SPAN
+    pairs = hits.groupBy("src", "dst").agg(F.collect_list(F.struct("src_pos", "dst_pos")).cast(_PLACES).alias("hits"), covered.alias("covered"))
+    return pairs.filter(F.col("covered") >= min_letters).drop("covered").mapInArrow(run, from_arrow_schema(_PIECES))
+
+
+_FILLER = 0xE000  # pads the edition so every OCR character has a column within the band
 _GROUP = 64  # pairs aligned together in one vectorised pass
-_MOVE_BUDGET = 1 << 28  # bytes of traceback moves held at once by one group
+_ROWS = 4096  # rows whose moves are held at once
 
 
 def banded_alignment(ocr: str, edition: str, offset: int, width: int) -> tuple[str, str]:
@@ -102,19 +162,6 @@ def banded_alignment(ocr: str, edition: str, offset: int, width: int) -> tuple[s
     return banded_alignments([(ocr, edition, offset)], width)[0]
 
 
-def _groups(order: list[int], items: list[tuple[str, str, int]], width: int):
-    """Consecutive groups of at most ``_GROUP`` pairs whose traceback matrix stays within ``_MOVE_BUDGET`` bytes."""
-    group: list[int] = []
-    for t in order:
-        rows = len(items[t][0]) + 1  # the longest page so far, as pairs come sorted by length
-        if group and (len(group) >= _GROUP or rows * (len(group) + 1) * (2 * width + 1) > _MOVE_BUDGET):
-            yield group
-            group = []
-        group.append(t)
-    if group:
-        yield group
-
-
 def banded_alignments(items: list[tuple[str, str, int]], width: int) -> list[tuple[str, str]]:
     """Align many ``(ocr, edition, offset)`` triples; pairs of similar length share each pass.
 
@@ -123,87 +170,86 @@ def banded_alignments(items: list[tuple[str, str, int]], width: int) -> list[tup
     """
     results: list = [None] * len(items)
     order = sorted(range(len(items)), key=lambda t: len(items[t][0]))
-    for group in _groups(order, items, width):
-        padded = []
-        for t in group:
-            ocr, edition, offset = items[t]
-            left = _FILLER * (width + 1 + max(0, -offset))
-            right = _FILLER * (len(ocr) + width + 1 + max(0, offset - len(edition)))
-            padded.append((ocr, left + edition + right, offset + len(left)))
-        for t, (src, dst) in zip(group, _band_dp(padded, width)):
-            cols = [(x, y) for x, y in zip(src, dst) if not (x == _FILLER and y == "-")]
-            results[t] = ("".join("-" if x == _FILLER else x for x, _ in cols), "".join(y for _, y in cols))
+    for first in range(0, len(order), _GROUP):
+        group = order[first:first + _GROUP]
+        for t, sides in zip(group, _Band([items[t] for t in group], width).align()):
+            results[t] = sides
     return results
 
 
-def _codes(texts: list[str], length: int) -> np.ndarray:
-    out = np.full((len(texts), max(length, 1)), 0xFFFFFFFF, dtype=np.uint32)
-    for p, text in enumerate(texts):
-        if text:
-            out[p, :len(text)] = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
-    return out
-
-
-def _band_dp(items: list[tuple[str, str, int]], width: int) -> list[tuple[str, str]]:
-    """Banded alignment of a group of pairs, one row of every pair per vectorised step."""
-    ocrs = [o for o, _, _ in items]
-    eds = [e for _, e, _ in items]
-    lens = np.array([len(o) for o in ocrs])
-    ms = np.array([len(e) for e in eds], dtype=np.int64)[:, None]
-    offs = np.array([off for _, _, off in items], dtype=np.int64)[:, None]
-    n_max = int(lens.max()) if len(lens) else 0
-    a = _codes(ocrs, n_max)
-    b = _codes(eds, int(ms.max()))
-    ks = np.arange(2 * width + 1, dtype=np.int64)[None, :]
-    gap_ramp = (GAP * ks).astype(np.int32)
-    base = offs + ks - width  # edition index of band cell k in row 0
-    neg = np.int32(_NEG32)
-    move = np.zeros((n_max + 1, len(items), ks.shape[1]), dtype=np.uint8)
-    score = np.where((base >= 0) & (base <= ms), 0, neg).astype(np.int32)
-    final = score.copy()
-    pad = np.full((len(items), 1), neg, dtype=np.int32)
-    for i in range(1, n_max + 1):
-        j = base + i
-        valid = (j >= 0) & (j <= ms)
-        same = np.take_along_axis(b, np.clip(j - 1, 0, b.shape[1] - 1), axis=1) == a[:, i - 1:i]
-        diag = score + np.where(same, np.int32(MATCH), np.int32(MISMATCH))
-        diag[~(valid & (j >= 1))] = neg
-        up = np.concatenate([score[:, 1:], pad], axis=1) - np.int32(GAP)
-        best = np.maximum(diag, up)
-        row = np.maximum.accumulate(best + gap_ramp, axis=1) - gap_ramp
-        step = np.where(row > best, np.uint8(3), np.where(diag >= up, np.uint8(1), np.uint8(2)))
-        row[~valid | (row < neg // 2)] = neg
-        score = row
-        move[i] = step
-        ends = lens == i
-        if ends.any():
-            final[ends] = score[ends]
-    out = []
-    for p, (ocr, edition, offset) in enumerate(items):
-        n, m = len(ocr), len(edition)
-        last_j = n + offset + ks[0] - width
-        k = int(np.argmax(np.where((last_j >= 0) & (last_j <= m), final[p], neg)))
-        src, dst = [], []
-        i = n
-        moves = move[:, p, :]
-        while i > 0:
-            jj = i + offset + k - width
-            step = moves[i, k]
-            if step == 1:
-                src.append(edition[jj - 1])
-                dst.append(ocr[i - 1])
-                i -= 1
-            elif step == 2:
-                src.append("-")
-                dst.append(ocr[i - 1])
-                i -= 1
-                k += 1
-            else:
-                src.append(edition[jj - 1])
-                dst.append("-")
-                k -= 1
-        out.append(("".join(reversed(src)), "".join(reversed(dst))))
-    return out
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
+
+
+class _Band:
+    """Banded alignment of a group of pairs, one row of every pair per vectorised step.
+
+    The way back needs the move into every cell. They are held for ``_ROWS`` rows at a time:
+    the first pass keeps the scores at every such distance, and the way back computes
+    the moves between two of them again. Memory thus hardly grows with the length of the text.
+    """
+
+    def __init__(self, items: list[tuple[str, str, int]], width: int):
+        self.lengths = np.array([len(ocr) for ocr, _, _ in items])
+        n = int(self.lengths.max())
+        self.ocr = np.full((len(items), max(n, 1)), 0xFFFFFFFF, np.uint32)
+        # the padded edition starts at the band's first column of row 0
+        self.cells = 2 * width + 1
+        self.edition = np.full((len(items), n + self.cells + 1), _FILLER, np.uint32)
+        for p, (ocr, edition, offset) in enumerate(items):
+            self.ocr[p, :len(ocr)] = _codes(ocr)
+            begin = offset - width
+            part = _codes(edition[max(begin, 0):max(begin + self.edition.shape[1], 0)])
+            self.edition[p, max(-begin, 0):][:len(part)] = part
+        self.ramp = (GAP * np.arange(self.cells)).astype(np.int32)
+        self.pad = np.full((len(items), 1), _NEG32, np.int32)
+
+    def _rows(self, score: np.ndarray, first: int, last: int, moves: np.ndarray | None = None) -> np.ndarray:
+        """The scores of row ``last``, from those of row ``first``; ``moves`` gets the moves of the rows between."""
+        for i in range(first + 1, last + 1):
+            # cell k of row i stands after column i + k of the padded edition
+            same = self.edition[:, i - 1:i - 1 + self.cells] == self.ocr[:, i - 1:i]
+            diag = score + np.where(same, np.int32(MATCH), np.int32(MISMATCH))
+            up = np.concatenate([score[:, 1:], self.pad], axis=1) - np.int32(GAP)
+            best = np.maximum(diag, up)
+            row = np.maximum.accumulate(best + self.ramp, axis=1) - self.ramp
+            if moves is not None:
+                moves[i - first - 1] = np.where(row > best, np.uint8(3), np.where(diag >= up, np.uint8(1), np.uint8(2)))
+            ended = self.lengths < i
+            score = np.where(ended[:, None], score, row) if ended.any() else row
+        return score
+
+    def align(self) -> list[tuple[str, str]]:
+        n, pairs = int(self.lengths.max()), np.arange(len(self.lengths))
+        starts = list(range(0, n, _ROWS)) or [0]
+        scores = [np.zeros((len(pairs), self.cells), np.int32)]
+        moves = np.empty((min(n, _ROWS), len(pairs), self.cells), np.uint8)
+        for first, last in zip(starts, [*starts[1:], n]):
+            scores.append(self._rows(scores[-1], first, last, moves if last == n else None))
+        cell, row, path = scores.pop().argmax(axis=1), self.lengths.copy(), []
+        ends = row + cell
+        for first in reversed(starts):
+            start = scores.pop()
+            if first != starts[-1]:
+                self._rows(start, first, first + _ROWS, moves)
+            steps = []
+            while (active := row > first).any():
+                step = np.where(active, moves[np.maximum(row - first - 1, 0), pairs, cell], np.uint8(0))
+                steps.append(step)
+                row = row - ((step == 1) | (step == 2))
+                cell = cell + (step == 2) - (step == 3)
+            path.append(np.array(steps[::-1], np.uint8).reshape(-1, len(pairs)))
+        way = np.concatenate(path[::-1])
+        return [self._sides(p, way[way[:, p] > 0, p], int(ends[p])) for p in pairs]
+
+    def _sides(self, pair: int, path: np.ndarray, end: int) -> tuple[str, str]:
+        """Both sides of an alignment from its moves; ``end`` is the last column of the padded edition."""
+        src, dst = (np.full(len(path), ord("-"), np.uint32) for _ in range(2))
+        dst[path != 3] = self.ocr[pair, :self.lengths[pair]]
+        src[path != 2] = self.edition[pair, end - int((path != 2).sum()):end]
+        src[src == _FILLER] = ord("-")
+        kept = (src != ord("-")) | (dst != ord("-"))
+        return tuple(side[kept].tobytes().decode("utf-32-le") for side in (src, dst))
 
 
 def cut_lines(src_alg: str, dst_alg: str) -> list[tuple[int, str, str, int]]:
@@ -308,16 +354,15 @@ def _as_docs(page_docs: DataFrame | None, editions: DataFrame | None) -> DataFra
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
-def edition_seeds(editions: DataFrame, n: int = 7) -> DataFrame:
+def edition_seeds(editions: DataFrame) -> DataFrame:
     """The editions' seeds, to reuse when several batches of pages are aligned."""
     from linealign.session import cut_lineage
 
-    return cut_lineage(document_seeds(_as_docs(None, editions), n))
+    return cut_lineage(document_seeds(_as_docs(None, editions)))
 
 
-def aligned_documents(page_docs: DataFrame, editions: DataFrame, n: int = 7, min_match: int = 5,
-                      max_df: int = 100, band: int = 50, width: int = 64,
-                      seeds_of_editions: DataFrame | None = None) -> DataFrame:
+def aligned_documents(page_docs: DataFrame, editions: DataFrame, min_letters: int = 30, common: int = 100,
+                      band: int = 50, width: int = 64, seeds_of_editions: DataFrame | None = None) -> DataFrame:
     """OCR page documents aligned with clean editions, ready for scoring.
 
     ``seeds_of_editions`` (from ``edition_seeds``) saves cutting the editions again when
@@ -329,9 +374,8 @@ def aligned_documents(page_docs: DataFrame, editions: DataFrame, n: int = 7, min
     page_docs = cut_lineage(page_docs)
     docs = cut_lineage(_as_docs(page_docs, editions))
     if seeds_of_editions is None:
-        seeds = document_seeds(docs, n)
-    else:
-        seeds = document_seeds(docs.filter(F.col("ref") == 0), n).unionByName(seeds_of_editions)
-    passages = chain_passages(passage_hits(cut_lineage(seeds), max_df), band, min_match, n)
+        seeds_of_editions = edition_seeds(editions)
+    seeds = document_seeds(docs.filter(F.col("ref") == 0)).unionByName(seeds_of_editions)
+    passages = cut_lineage(chain_passages(passage_hits(seeds, common), band, min_letters))
     lines = cut_lineage(align_passages(passages, docs, width))
     return docwise_alignments(lines, page_docs)

@@ -1,7 +1,9 @@
 """Page/edition alignment: invariants of every alignment, and recovery of planted pages."""
 
 import random
+import tracemalloc
 
+import pytest
 from pyspark.sql import functions as F
 
 from linealign.operators import witness as W
@@ -27,6 +29,42 @@ def test_banded_alignment_invariants():
             assert not any(x == "-" and y == "-" for x, y in zip(s, d))
 
 
+def _best_score(ocr, edition):
+    """The score of the best alignment of all of ``ocr`` with any part of ``edition``."""
+    row = [0] * (len(edition) + 1)
+    for letter in ocr:
+        above, row = row, [row[0] - 2]
+        for j, other in enumerate(edition, 1):
+            row.append(max(above[j - 1] + (2 if letter == other else -1), above[j] - 2, row[-1] - 2))
+    return max(row)
+
+
+def test_alignments_are_the_best_ones(monkeypatch):
+    rng = random.Random(9)
+    items = []
+    for _ in range(300):
+        edition = "".join(rng.choice("abc ") for _ in range(rng.randint(0, 40)))
+        ocr = "".join(c for c in edition[rng.randint(0, 9):] if rng.random() > 0.2) + rng.choice(["", "ab", "\n"])
+        items.append((ocr, "." * 50 + edition + "." * 50, 50))
+    found = AL.banded_alignments(items, 50)
+    for (ocr, edition, _), (src, dst) in zip(items, found):
+        assert sum(2 if x == y else -2 if "-" in (x, y) else -1 for x, y in zip(src, dst)) == _best_score(ocr, edition)
+    monkeypatch.setattr(AL, "_ROWS", 7)
+    assert AL.banded_alignments(items, 50) == found
+
+
+def test_moves_of_a_long_line_are_not_all_held(monkeypatch):
+    monkeypatch.setattr(AL, "_ROWS", 500)
+    rng = random.Random(2)
+    line = "".join(rng.choice("abcdefgh") for _ in range(10_000))
+    tracemalloc.start()
+    src, dst = AL.banded_alignment(line[:5000] + line[5003:], line, 0, 64)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert src == line and dst.count("-") == 3
+    assert peak < len(line) * 129 / 2
+
+
 def test_cut_lines():
     s, d = "ab-cd e", "abxcd\ne"
     assert AL.cut_lines(s + "\n", d + "\n") == [(0, "ab-cd ", "abxcd\n", 4), (6, "e\n", "e\n", 2)]
@@ -127,11 +165,51 @@ def test_two_passages_of_one_edition_both_align(spark):
         assert line.wits[0].matches >= len(line.text) - 2
 
 
-def test_no_passage_is_wider_than_the_band(spark):
-    hits = [("e", "p", 40 * i, 0) for i in range(100)] + [("f", "p", 1000 + 7 * i, 7 * i) for i in range(9)]
-    hits += [("g", "p", 1000 + i, i) for i in range(9)]  # one long word
-    found = AL.chain_passages(spark.createDataFrame(hits, "src string, dst string, src_pos int, dst_pos int")).collect()
-    assert [(r.src, r.diag, r.n_hits) for r in found] == [("f", 1000, 9)]
+def test_chains_are_the_heaviest_ones():
+    rng = random.Random(7)
+    for _ in range(200):
+        hits = [(rng.randint(0, 400), rng.randint(0, 400)) for _ in range(rng.randint(1, 30))]
+        best = {}
+        for src, dst in sorted(hits):
+            before = [best[a] - 0.01 * (src - a[0] + dst - a[1]) for a in best if a[0] < src and a[1] < dst]
+            best[src, dst] = 1 + max(0, *before, 0)
+        chain = AL.best_chain(hits)
+        assert all(a[0] < b[0] and a[1] < b[1] for a, b in zip(chain, chain[1:]))
+        ways = sum(b[0] - a[0] + b[1] - a[1] for a, b in zip(chain, chain[1:]))
+        assert abs(len(chain) - 0.01 * ways - max(best.values())) < 1e-9
+
+
+def test_a_page_that_lacks_a_paragraph_is_one_passage():
+    hits = [(i, i) for i in range(0, 400, 3)] + [(i + 500, i) for i in range(400, 800, 3)]
+    [pieces] = AL.find_passages(hits, 50, 35)
+    assert [(piece[0], piece[-1]) for piece in pieces] == [((0, 0), (399, 399)), ((900, 400), (1299, 799))]
+
+
+def test_repeated_text_is_placed_by_its_surroundings():
+    chapter = range(100, 200)
+    hits = [(i, i) for i in range(100)] + [(i + 5000, i) for i in chapter] + [(i, i) for i in chapter] + [(i, i) for i in range(200, 300)]
+    assert AL.find_passages(hits, 50, 35) == [[[(i, i) for i in range(300)]]]
+    assert AL.find_passages([(i, i) for i in range(10)], 50, 35) == []  # one long word
+
+
+def _misread(line, rng, every):
+    """The line with one letter in ``every`` misread, as a recogniser might."""
+    return "".join(rng.choice("qxz") if c != " " and rng.random() < 1 / every else c for c in line)
+
+
+def _ids_and_lines(rows):
+    return {row.id: [(line.begin, sorted((w.id, w.matches, w.alg, w.alg2) for w in line.wits)) for line in row.lines] for row in rows}
+
+
+@pytest.mark.parametrize("every", [8, 15])
+def test_misread_pages_get_the_same_witnesses_in_any_company(spark, every):
+    words, rng = _prose(21, 80), random.Random(every)
+    editions = spark.createDataFrame([(f"e{k}", " ".join(_prose(k + 30, 300) + words + _prose(k + 40, 300))) for k in range(2)], "id string, text string")
+    pages = [_page(f"r/p{k}.xml", [_misread(line, rng, every) for line in _lines(words)]) for k in range(300)]
+    few, many = (_ids_and_lines(AL.aligned_documents(spark.createDataFrame(part, LAYOUT), editions).collect()) for part in (pages[:3], pages))
+    assert len(many) == 300 and all(few[page] == many[page] for page in few)
+    for lines in many.values():
+        assert len(lines) == 10 and all([w[0] for w in wits] == ["e0", "e1"] for _, wits in lines)
 
 
 def test_precomputed_edition_grams_give_the_same_alignment(spark, sf001):
@@ -145,10 +223,3 @@ def test_precomputed_edition_grams_give_the_same_alignment(spark, sf001):
     flat = lambda df: sorted((r.id, l.begin, tuple((w.id, w.matches, w.alg, w.alg2) for w in l.wits))
                              for r in df.collect() for l in r.lines)
     assert flat(plain) == flat(reused)
-
-
-def test_groups_bound_the_traceback_memory():
-    items = [("a" * 1_200_000 + "\n", "a", 0)] * 2 + [("ab\n", "ab", 0)] * 100
-    order = sorted(range(len(items)), key=lambda t: len(items[t][0]))
-    sizes = [len(g) for g in AL._groups(order, items, 64)]
-    assert sum(sizes) == len(items) and max(sizes) <= 64 and sizes[-2:] == [1, 1]
