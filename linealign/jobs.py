@@ -19,9 +19,11 @@ from linealign.operators import selection as S
 from linealign.operators import stats, witness
 from linealign.operators import training as T
 from linealign.plans import align as AL
+from linealign.plans import build as B
 from linealign.plans import corpus as CO
 from linealign.plans import export as EX
 from linealign.plans import merge as MG
+from linealign.plans.stages import Stages, files_fingerprint
 from linealign.sources import alto as X
 from linealign.sources import editions as E
 from linealign.sources import images as I
@@ -638,32 +640,29 @@ def align_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AL.aligned_documents(pages, editions)
 
 
-def build_training_set(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def _stages(spark: SparkSession, tables_dir: str, names: list[str], out_dir: str | None, purpose: str) -> Stages:
+    inputs = files_fingerprint(spark, [f"{tables_dir.rstrip('/')}/{name}.parquet" for name in names])
+    return Stages(spark, _out(spark, out_dir, purpose), inputs)
+
+
+def build_training_set(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                       options: B.LabelOptions = B.LabelOptions(), scale: bool = False, base: str = "") -> DataFrame:
     """Ingest, align and score each round's OCR, merge the rounds, export training pages.
 
-    Rounds are the first path segment of the OCR files. Returns the written pages.
+    Rounds are the first path segment of the OCR files. Returns the written pages. Called again
+    with the same ``out_dir``, it goes on after the last stage that was finished.
     """
-    from linealign.plans.corpus import tag_corpus as tag
-    from linealign.session import cut_lineage
+    stages = _stages(spark, tables_dir, ["alto_files", "edition_files"] + ["image_files"] * scale, out_dir, "training-set")
+    pages = L.page_documents(_alto_words(spark, tables_dir))
+    editions = E.usable_editions(_edition_files(spark, tables_dir))
+    return B.build_training_set(stages, pages, editions, options, _scans(spark, tables_dir, scale), base)
+
 
-    out = _out(spark, out_dir, "training-set")
-    pages = cut_lineage(L.page_documents(_alto_words(spark, tables_dir)))
-    editions = cut_lineage(E.usable_editions(_edition_files(spark, tables_dir)))
-    CO.write_corpus(tag(pages.select("id", "text"), editions), f"{out}/corpus")
-    seeds = AL.edition_seeds(editions)
-    scored = []
-    for name in _rounds(pages):
-        round_pages = pages.filter(S.round_key("id") == name)
-        aligned = AL.aligned_documents(round_pages, editions, seeds_of_editions=seeds)
-        scored.append(witness.score_lines(aligned))
-    lines = scored[0]
-    for more in scored[1:]:
-        lines = lines.unionByName(more)
-    # partitioned by round, so a one-round export or statistic reads only its folder
-    lines.withColumn("round", S.round_key("id")).write.partitionBy("round").parquet(f"{out}/lines")
-    merged = spark.read.parquet(f"{out}/lines").drop("round")
-    written = EX.write_training_pages(EX.training_pages(merged), f"{out}/pages")
-    # the trainer splits whole page files, so the split is keyed by page
-    T.write_splits(T.split_dataset(written.select("img", "width", "height", "path"), ["img", "width", "height"]),
-                   f"{out}/splits")
-    return written
+def build_print_set(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                    options: B.LabelOptions = B.PRINT_LABELS, base: str = "") -> DataFrame:
+    """Training lines for historical print from aligned documents: repaired, filtered, capped per book, scaled to the scans.
+
+    Called again with the same ``out_dir``, it goes on after the last stage that was finished.
+    """
+    stages = _stages(spark, tables_dir, ["aligned_docs", "image_files"], out_dir, "print-set")
+    return B.build_print_set(stages, _aligned(spark, tables_dir), _image_files(spark, tables_dir), options, base)
