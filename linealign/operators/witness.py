@@ -45,6 +45,19 @@ def _flat_regions() -> Column:
     )
 
 
+def _search_steps(items: Column) -> Column:
+    """The powers of two up to the size of ``items``, greatest first: the steps of a binary search in it."""
+    return F.filter(F.array(*(F.lit(1 << i) for i in reversed(range(31)))), lambda step: step <= F.size(items))
+
+
+def _starts_before(items: Column, steps: Column, offset: Column) -> Column:
+    """How many of ``items``, which ascend by ``start``, start before ``offset``."""
+    return F.aggregate(
+        steps, F.lit(0),
+        lambda n, step: F.when(F.get(items, n + step - 1)["start"] < offset, n + step).otherwise(n),
+    )
+
+
 def witness_lines(docs: DataFrame, min_line: int = 5, fields: tuple[str, ...] = ()) -> DataFrame:
     """One row per aligned line, with its primary witness only.
 
@@ -81,9 +94,11 @@ def placed_lines(docs: DataFrame, min_line: int = 5, fields: tuple[str, ...] = (
     starts at or after the line's start; a line with none is dropped. The line's
     regions are that page's regions with ``begin <= start``, ``start + length <= end``
     and ``start < end``. ``lineID`` comes from the ``lineIDs`` span starting at the
-    line's start. Each step is a separate array transform, so every per-line lookup
-    is evaluated once; ``inline_outer`` keeps Catalyst from re-running the whole
-    transform as an inferred filter under the generator.
+    line's start. Regions and spans must ascend by ``start``, as in page documents: a line
+    finds its own by binary search, so long pages cost little more per line than short ones.
+    Each step is a separate array transform, so every per-line lookup is evaluated once;
+    ``inline_outer`` keeps Catalyst from re-running the whole transform as an inferred
+    filter under the generator.
     """
     extra = list(fields)
     witnessed = spread(with_layout(docs), "id").select(
@@ -101,27 +116,31 @@ def placed_lines(docs: DataFrame, min_line: int = 5, fields: tuple[str, ...] = (
             lambda l: l["dstLength"] >= min_line,
         ).alias("wl"),
     )
-    first = witnessed.select(
+    regions, spans = F.col("regions"), F.col("lineIDs")
+    witnessed = witnessed.withColumns({"region_steps": _search_steps(regions), "span_steps": _search_steps(spans)})
+    found = witnessed.select(
         "id", *extra, "nlines", "pages", "lineIDs", "regions",
         F.transform(
             "wl",
             lambda l: F.struct(
                 l.alias("l"),
-                F.get(F.filter(F.col("regions"), lambda r: r["start"] >= l["begin"]), 0)["page"].alias("page_no"),
+                _starts_before(regions, F.col("region_steps"), l["begin"]).alias("first"),
+                _starts_before(regions, F.col("region_steps"), l["begin"] + F.length(l["text"])).alias("last"),
+                _starts_before(spans, F.col("span_steps"), l["begin"]).alias("span"),
             ),
         ).alias("fl"),
     )
 
     def place(e):
-        l, page_no = e["l"], e["page_no"]
+        l = e["l"]
         end = l["begin"] + F.length(l["text"])
+        page_no = F.get(regions, e["first"])["page"]
         own = F.filter(
-            F.col("regions"),
-            lambda r: (r["page"] == page_no) & (r["start"] >= l["begin"])
-            & ((r["start"] + r["length"]) <= end) & (r["start"] < end),
+            F.slice(regions, e["first"] + 1, e["last"] - e["first"]),
+            lambda r: (r["page"] == page_no) & ((r["start"] + r["length"]) <= end),
         )
         page = F.get(F.col("pages"), page_no)
-        span = F.get(F.filter(F.col("lineIDs"), lambda s: s["start"] == l["begin"]), 0)
+        span = F.get(spans, e["span"])
         return F.struct(
             l["begin"].alias("begin"),
             l["text"].alias("text"),
@@ -134,12 +153,12 @@ def placed_lines(docs: DataFrame, min_line: int = 5, fields: tuple[str, ...] = (
             F.transform(own, lambda r: F.struct(r["start"].alias("start"), r["length"].alias("length"),
                                                 r["x"].alias("x"), r["y"].alias("y"),
                                                 r["w"].alias("w"), r["h"].alias("h"))).alias("regions"),
-            span["id"].alias("lineID"),
+            F.when(span["start"] == l["begin"], span["id"]).alias("lineID"),
         )
 
-    placed = first.select(
+    placed = found.select(
         "id", *extra, "nlines",
-        F.transform(F.filter("fl", lambda e: e["page_no"].isNotNull()), place).alias("placed"),
+        F.transform(F.filter("fl", lambda e: e["first"] < F.size(regions)), place).alias("placed"),
     )
     return placed.select("id", *extra, "nlines", F.inline_outer("placed")).filter(F.col("begin").isNotNull())
 

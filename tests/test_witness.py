@@ -65,3 +65,16 @@ def test_documents_without_layout_are_dropped(spark):
             ("d", 0, "", [], [("i", 0, 0, 0, [])], [])]
     docs = spark.createDataFrame(rows, ALIGNED_DOCUMENT)
     assert [r.id for r in W.with_layout(docs).collect()] == ["d"]
+
+
+def test_lines_of_a_long_page_find_their_own_words(spark):
+    # a linear search per line would take minutes here
+    n, text = 20000, "ab cd\n"
+    regions = [(6 * i + k, 2, (k, i, 2, 1, 1)) for i in range(n) for k in (0, 3)]
+    half = n  # two words a line, so half of the lines are on each page
+    row = ("r/b/p.xml", 0, text * n, [(6 * i, 6, f"l{i}") for i in range(n)],
+           [("a.png", 1, 9, 9, regions[:half]), ("b.png", 2, 9, 9, regions[half:])],
+           [(6 * i, text, [("e", 6, text, text)]) for i in range(n)])
+    placed = W.placed_lines(spark.createDataFrame([row], ALIGNED_DOCUMENT))
+    got = {(r.begin, r.img, r.lineID, tuple(w.start for w in r.regions)) for r in placed.select("begin", "img", "lineID", "regions").collect()}
+    assert got == {(6 * i, "a.png" if i < n // 2 else "b.png", f"l{i}", (6 * i, 6 * i + 3)) for i in range(n)}
