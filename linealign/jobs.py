@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from linealign.functions import alignment as A
 from linealign.functions import cleaning as C
-from linealign.operators import coverage, rounds
+from linealign.operators import coverage, leaves, reading, rounds
 from linealign.operators import grams as GR
 from linealign.operators import layout as L
 from linealign.operators import selection as S
@@ -126,6 +126,11 @@ def best_per_box(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _best_per_box(spark, tables_dir)
 
 
+def one_label_per_place(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One label per place on a page image, where rounds drew the same line's box differently."""
+    return S.one_label_per_place(_best_per_box(spark, tables_dir))
+
+
 def best_per_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One label per ALTO line id and image across rounds."""
     return S.best_per_line(S.training_filter(_scored(spark, tables_dir)))
@@ -387,6 +392,17 @@ def book_editions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coverage.book_editions(L.page_text(_alto_words(spark, tables_dir)), editions)
 
 
+def leaf_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Books whose scans lie in another order than their text, or lack some of it."""
+    editions = E.import_editions(_edition_files(spark, tables_dir))
+    return leaves.leaf_order(L.page_text(_alto_words(spark, tables_dir)), editions)
+
+
+def reading_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best text of each scanned page: trusted labels, and the newest recognition elsewhere."""
+    return reading.reading_text(_alto_words(spark, tables_dir), _scored(spark, tables_dir))
+
+
 # ---- alignment input and n-grams ---------------------------------------------------
 
 

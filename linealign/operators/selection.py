@@ -85,6 +85,40 @@ def best_per_box(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*BOX_KEY).agg(best).select(*BOX_KEY, "_best.srcText", "_best.matchRate")
 
 
+def one_label_per_place(best: DataFrame) -> DataFrame:
+    """The rows of ``best_per_box`` without those whose box another, better row already covers.
+
+    Recognition rounds draw the box of a line a little differently each time. Two boxes of an
+    image are the same place when they share more than half of the area they cover together. The
+    best label comes first (highest matchRate, greatest label, then smallest box values) and
+    stays; a row is dropped only for one that stays. A page image is one group.
+    """
+    tie = ["begin", "x", "y", "w", "h", "width", "height"]
+    order = [F.col("matchRate"), F.col("srcText"), *((-F.col(c).cast("long")).alias(c) for c in tie)]
+    rows = best.groupBy("img").agg(F.sort_array(F.collect_list(F.struct(*order)), asc=False).alias("rows"))
+
+    def edge(row, start, length):  # the values are negated for sorting
+        return (-row[start]).cast("double"), (-row[start] - row[length]).cast("double")
+
+    def shared(a, b, start, length):
+        (a1, a2), (b1, b2) = edge(a, start, length), edge(b, start, length)
+        return F.greatest(F.least(a2, b2) - F.greatest(a1, b1), F.lit(0.0))
+
+    def area(row):
+        return row["w"].cast("double") * row["h"].cast("double")
+
+    def same_place(a, b):
+        both = shared(a, b, "x", "w") * shared(a, b, "y", "h")
+        return (a["w"] < 0) & (a["h"] < 0) & (b["w"] < 0) & (b["h"] < 0) & (both * 3 > area(a) + area(b))
+
+    kept = F.aggregate(
+        "rows", F.slice("rows", 1, 0),
+        lambda kept, row: F.when(F.exists(kept, lambda better: same_place(better, row)), kept).otherwise(F.array_append(kept, row)),
+    )
+    rows = rows.select("img", F.inline_outer(kept))
+    return rows.select("img", *((-F.col(c)).cast("int").alias(c) for c in BOX_KEY[1:]), "srcText", "matchRate")
+
+
 def best_per_line(lines: DataFrame) -> DataFrame:
     """One label per ALTO line id on each image: greatest ``(matchRate, id, srcText)``."""
     best = F.max(F.struct("matchRate", "id", "srcText")).alias("_best")
