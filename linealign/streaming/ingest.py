@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linealign.operators.layout import page_documents
+from linealign.session import new_work_dir
 from linealign.sources.alto import alto_problems, alto_words, parse_alto_files
 
 
@@ -34,7 +35,9 @@ def start_alto_ingest(listing: DataFrame, table_dir: str, quarantine_dir: str, c
     """Start the ingest stream; ``listing`` is a streaming file listing with ``content``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # a file that landed twice within the batch counts once, as last written
+        newest = Window.partitionBy("path").orderBy(F.col("modificationTime").desc(), F.col("content").desc())
+        batch = batch.withColumn("_r", F.row_number().over(newest)).filter(F.col("_r") == 1).drop("_r").persist()
         docs, problems = ingest_batch(batch)
         name = f"b{batch_id:010d}-{uuid.uuid4().hex[:12]}"
         tag = [F.lit(batch_id).cast("long").alias("batch"), F.current_timestamp().alias("written_at")]
@@ -51,7 +54,17 @@ def start_alto_ingest(listing: DataFrame, table_dir: str, quarantine_dir: str, c
 
 
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The page-document table: one row per file id, from the latest writing of the latest batch that held it."""
+    """The page-document table: one row per file id, from the latest writing of the latest batch that held it.
+
+    Page texts are not shuffled to find it. The versions that a later one replaces are listed from
+    three narrow columns first; being stored, the list has a known size, and Spark sends it
+    to every task if it is below ``spark.sql.autoBroadcastJoinThreshold``.
+    """
+    version = ["id", "batch", "written_at"]
     rows = spark.read.option("recursiveFileLookup", "true").parquet(table_dir)
     latest = Window.partitionBy("id").orderBy(F.col("batch").desc(), F.col("written_at").desc())
-    return rows.withColumn("_r", F.row_number().over(latest)).filter(F.col("_r") == 1).drop("_r", "batch", "written_at")
+    replaced = rows.select(*version).withColumn("_r", F.row_number().over(latest)).filter(F.col("_r") > 1).drop("_r")
+    path = new_work_dir(spark, "replaced-pages")
+    replaced.write.parquet(path)
+    replaced = spark.read.schema(replaced.schema).parquet(path)
+    return rows.join(replaced, version, "left_anti").drop("batch", "written_at")

@@ -107,3 +107,25 @@ def test_ingest_stream_over_alto_files_on_disk(spark, sf001, scratch):
 def test_stream_over_the_listing_table_ingests_every_readable_page(spark, sf001):
     streamed = jobs.ingest_alto_stream(spark, sf001).select("id", "text").collect()
     assert sorted(streamed) == sorted(jobs.ingest_alto_pages(spark, sf001).select("id", "text").collect())
+
+
+def test_file_that_lands_again_replaces_its_earlier_version(spark, scratch):
+    from datetime import datetime
+
+    from linealign.schemas import FILE_LISTING
+    from linealign.streaming.ingest import read_ingested
+
+    # made-up pages of one word
+    page = ('<alto xmlns="http://www.loc.gov/standards/alto/ns-v4#"><Description><sourceImageInformation><fileName>b/1.png</fileName>'
+            '</sourceImageInformation></Description><Layout><Page><PrintSpace><TextBlock><TextLine><String CONTENT="{}"/></TextLine>'
+            "</TextBlock></PrintSpace></Page></Layout></alto>")
+    landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    for files in ([("a", "first", 1), ("a", "second", 2), ("b", "only", 1)], [("a", "third", 3), ("c", "new", 3)]):
+        rows = [{"path": f"{name}.xml", "modificationTime": datetime(2024, 1, day), "length": 1, "content": page.format(word).encode()}
+                for name, word, day in files]
+        spark.createDataFrame(rows, FILE_LISTING).write.mode("append").parquet(landing)
+        got = jobs.stream_ingest_alto(spark, landing, state)
+    assert {(r.id, r.text) for r in got.collect()} == {("a.xml", "third\n"), ("b.xml", "only\n"), ("c.xml", "new\n")}
+    assert got.count() == 3
+    # page texts stay where they are read
+    assert "Exchange hashpartitioning" not in read_ingested(spark, f"{state}/pages")._jdf.queryExecution().executedPlan().toString()
