@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from linealign.functions import alignment as A
 from linealign.functions import cleaning as C
-from linealign.operators import coverage, leaves, reading, rounds
+from linealign.operators import correction, coverage, leaves, reading, rounds
 from linealign.operators import grams as GR
 from linealign.operators import layout as L
 from linealign.operators import selection as S
@@ -80,6 +80,11 @@ def suspect_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rounds.suspect_labels(_scored(spark, tables_dir))
 
 
+def correct_ocr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The OCR text of every scored line, corrected with what labels of other images teach."""
+    return correction.correct_ocr(_scored(spark, tables_dir))
+
+
 def match_rate_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per round: approximate 10th, 50th and 90th match-rate percentiles."""
     return stats.match_rate_quantiles(_scored(spark, tables_dir))
