@@ -8,16 +8,14 @@ Two ways to turn labels into training files:
   words of each winning line by its label and keeping the segmentation.
 
 Selection and counting are Spark plans. The files are written by Python tasks
-(``mapInArrow``), one file per row, each to a temporary name that is then renamed, so
-a retried task leaves a complete file. Output paths come from the data, so any path
-that would leave the output folder is refused. Files go to a folder every executor
-can write (a shared filesystem mount).
+(``mapInArrow``), one file per row, to any storage that ``sources.sink`` opens, and appear in
+the output folder when all of them are written. Output paths come from the data, so any path
+that would leave the output folder is refused.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 import xml.etree.ElementTree as ET
 
 import pyarrow as pa
@@ -26,8 +24,9 @@ from pyspark.sql import functions as F
 
 from linealign.functions import geometry as G
 from linealign.operators import selection as S
-from linealign.session import local_path, path_exists, ship_by_value
+from linealign.session import ship_by_value
 from linealign.sources.alto import check_alto
+from linealign.sources.sink import folder_uri, inside, open_folder, whole_export, write_file
 
 ship_by_value(__name__)
 
@@ -42,26 +41,6 @@ def _q(tag: str) -> str:
     return f"{{{ALTO_NS}}}{tag}"
 
 
-def safe_target(root: str, relative: str) -> str | None:
-    """``root/relative`` if it stays inside ``root``, else None."""
-    if not relative or os.path.isabs(relative) or "\x00" in relative:
-        return None
-    base = os.path.abspath(root)
-    target = os.path.abspath(os.path.join(base, relative))
-    if os.path.commonpath([base, target]) != base or target == base:
-        return None
-    return target
-
-
-def write_file_atomically(target: str, data: bytes) -> None:
-    """Write ``data`` to ``target`` through a temporary name in the same folder."""
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    tmp = f"{target}.tmp-{uuid.uuid4().hex}"
-    with open(tmp, "wb") as fh:
-        fh.write(data)
-    os.replace(tmp, target)
-
-
 _FILE_RESULT = pa.schema([("path", pa.string()), ("status", pa.string())])
 
 
@@ -70,20 +49,21 @@ def write_files(files: DataFrame, out_dir: str, path_col: str = "path", content_
 
     Parent folders are created; paths that would leave ``out_dir`` are refused.
     """
-    root = local_path(out_dir)
+    uri = folder_uri(files.sparkSession, out_dir)
 
     def write(batches):
+        folder = open_folder(uri)
         for batch in batches:
             out = {"path": [], "status": []}
             for row in batch.to_pylist():
-                target = safe_target(root, row[path_col] or "")
+                target = inside(row[path_col])
                 data = row[content_col]
                 if target is None:
                     status = "rejected_path"
                 elif data is None:
                     status = "no_content"
                 else:
-                    write_file_atomically(target, data.encode("utf-8") if isinstance(data, str) else data)
+                    write_file(folder, target, data.encode("utf-8") if isinstance(data, str) else data)
                     status = "written"
                 out["path"].append(row[path_col])
                 out["status"].append(status)
@@ -143,17 +123,16 @@ _PAGE_RESULT = pa.schema([("img", pa.string()), ("width", pa.int32()), ("height"
                           ("n_lines", pa.int32()), ("n_written", pa.int32()), ("status", pa.string())])
 
 
-def _page_writer(out_dir: str, base: str, scaled: bool):
-    root = local_path(out_dir)
-
+def _page_writer(uri: str, base: str, scaled: bool):
     def write(batches):
+        folder = open_folder(uri)
         for batch in batches:
             out = {name: [] for name in _PAGE_RESULT.names}
             for row in batch.to_pylist():
-                target = safe_target(root, (row["img"] or "") + ".xml")
+                target = inside((row["img"] or "") + ".xml")
                 usable = [page for page in row["pages"] if not scaled or page["scale"] is not None]
                 if target is not None and usable:
-                    write_file_atomically(target, render_alto(base + row["img"], usable))
+                    write_file(folder, target, render_alto(base + row["img"], usable))
                 for page in row["pages"]:
                     for k in ("width", "height", "path", "n_lines", "n_written"):
                         out[k].append(page[k])
@@ -203,22 +182,21 @@ def write_training_pages(pages: DataFrame, out_dir: str, base: str = "", images:
     from linealign.sources.images import rescale_boxes
 
     spark = pages.sparkSession
-    summary_path = f"{out_dir.rstrip('/')}/_pages"
-    if path_exists(spark, summary_path):
-        raise FileExistsError(f"{out_dir} already holds an export; choose a new folder")
     todo = pages.select("*", *_page_counts())
     if images is not None:
         factors = rescale_boxes(pages.select("img", "width", "height"), images).select("img", "width", "height", "scale")
         todo = todo.join(factors, ["img", "width", "height"], "left")
     # One file per image: an image recognised at several sizes has a page for each.
     page = F.struct(*[name for name in todo.columns if name != "img"])
-    result = todo.groupBy("img").agg(F.sort_array(F.collect_list(page)).alias("pages")).mapInArrow(
-        _page_writer(out_dir, base, images is not None),
-        "img string, width int, height int, path string, n_lines int, n_written int, status string",
-    )
-    result.filter(F.col("status") == "written").drop("status").write.parquet(summary_path)
-    summary = spark.read.parquet(summary_path)
-    summary.select("path").distinct().write.text(f"{out_dir.rstrip('/')}/_manifest")
+    images_with_pages = todo.groupBy("img").agg(F.sort_array(F.collect_list(page)).alias("pages"))
+    with whole_export(spark, out_dir, "_pages") as folder:
+        result = images_with_pages.mapInArrow(
+            _page_writer(folder_uri(spark, folder), base, images is not None),
+            "img string, width int, height int, path string, n_lines int, n_written int, status string",
+        )
+        result.filter(F.col("status") == "written").drop("status").write.parquet(f"{folder}/_pages")
+        spark.read.parquet(f"{folder}/_pages").select("path").distinct().write.text(f"{folder}/_manifest")
+    summary = spark.read.parquet(f"{out_dir.rstrip('/')}/_pages")
     total = export_totals(summary).first()
     print(f"{total['n_lines']} lines written to {out_dir}")
     return summary
@@ -261,19 +239,18 @@ def patch_alto(root: ET.Element, file_id: str, labels: dict[str, str], image_roo
 _PATCH_RESULT = pa.schema([("id", pa.string()), ("n_patches", pa.int32()), ("n_applied", pa.int32()), ("status", pa.string())])
 
 
-def _patch_writer(out_dir: str, image_root: str):
-    root_dir = local_path(out_dir)
-
+def _patch_writer(uri: str, image_root: str):
     def write(batches):
-        for prefix, uri in KNOWN_NAMESPACES.items():
-            ET.register_namespace(prefix, uri)
+        folder = open_folder(uri)
+        for prefix, namespace in KNOWN_NAMESPACES.items():
+            ET.register_namespace(prefix, namespace)
         for batch in batches:
             out = {"id": [], "n_patches": [], "n_applied": [], "status": []}
             for row in batch.to_pylist():
                 pairs = row["lines"] or []
                 labels = {p["lineID"]: p["srcText"] for p in pairs}
                 tree, _ = check_alto(row["content"])
-                target = safe_target(root_dir, row["id"] or "")
+                target = inside(row["id"])
                 applied = None
                 if tree is None:
                     status = "unreadable"
@@ -281,7 +258,7 @@ def _patch_writer(out_dir: str, image_root: str):
                     status = "rejected_path"
                 else:
                     applied = patch_alto(tree, row["id"], labels, image_root)
-                    write_file_atomically(target, ET.tostring(tree, encoding="UTF-8", xml_declaration=True))
+                    write_file(folder, target, ET.tostring(tree, encoding="UTF-8", xml_declaration=True))
                     status = "written"
                 out["id"].append(row["id"])
                 out["n_patches"].append(len(pairs))
@@ -308,13 +285,12 @@ def write_patched_pages(patches: DataFrame, files: DataFrame, out_dir: str, imag
     under ``<out_dir>/_patched``.
     """
     spark = patches.sparkSession
-    summary_path = f"{out_dir.rstrip('/')}/_patched"
-    if path_exists(spark, summary_path):
-        raise FileExistsError(f"{out_dir} already holds patched files; choose a new folder")
     joined = patches.join(files.select(F.col("path").alias("id"), "content"), "id", "inner")
-    result = joined.mapInArrow(_patch_writer(out_dir, image_root or os.getcwd()), "id string, n_patches int, n_applied int, status string")
-    result.filter(F.col("status") == "written").drop("status").write.parquet(summary_path)
-    summary = spark.read.parquet(summary_path)
+    with whole_export(spark, out_dir, "_patched") as folder:
+        result = joined.mapInArrow(_patch_writer(folder_uri(spark, folder), image_root or os.getcwd()),
+                                   "id string, n_patches int, n_applied int, status string")
+        result.filter(F.col("status") == "written").drop("status").write.parquet(f"{folder}/_patched")
+    summary = spark.read.parquet(f"{out_dir.rstrip('/')}/_patched")
     total = summary.agg(F.sum("n_patches")).first()[0]
     print(f"{total} labels written to {out_dir}")
     return summary

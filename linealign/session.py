@@ -86,11 +86,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def ensure_dir(path: str) -> str:
-    os.makedirs(local_path(path), exist_ok=True)
-    return path
-
-
 def ship_by_value(module_name: str) -> None:
     """Send the functions of ``module_name`` to Python workers by value.
 

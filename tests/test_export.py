@@ -130,4 +130,4 @@ def test_an_image_of_two_sizes_has_one_file_with_two_pages(spark, scratch):
 def test_folders_that_tasks_cannot_open_are_refused(spark):
     files = spark.createDataFrame([("a.txt", "x")], "path string, content string")
     with pytest.raises(ValueError):
-        EX.write_files(files, "hdfs://cluster/out")
+        EX.write_files(files, "ftp://host/out")
