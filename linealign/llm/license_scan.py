@@ -27,6 +27,11 @@ NOTICES = {
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
         "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
     ],
+    "BSD-2-Clause": [
+        "Released under the BSD 2-Clause License.",
+        # the disclaimer follows the second condition at once
+        "must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. This software is provided by the copyright holders and contributors \"as is\" and any express or implied warranties",
+    ],
     "BSD-3-Clause": [
         "Released under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
@@ -62,6 +67,7 @@ NOTICES = {
 # Names of the same licences. They count as headings, alone on their lines, and in a sentence that licenses something under them.
 TITLES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License, Version 2.0, January 2004", "Apache License 2.0", "Apache 2.0", "Apache-2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "BSD 2-Clause", "BSD-2-Clause"],
     "BSD-3-Clause": ["BSD 3-Clause License", "BSD 3-Clause", "BSD-3-Clause"],
     "CC-BY-4.0": ["CC BY 4.0", "CC-BY-4.0", "Creative Commons Attribution 4.0 International License"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
@@ -76,6 +82,7 @@ _NAMES = {"affero", "apache", "attribution", "attribution-noncommercial", "attri
 _RIGHTS = re.compile(r"licen[cs]e|permitted|permission|warrant|\bcc\s+by\b", re.I)
 _WORD = re.compile(r"[\w.-]*\w")
 _GRANT = re.compile(r"\b(?:licen[cs]ed|released|distributed|available)\s+(?:\w+\s+){0,4}?under\b", re.I)
+_DENIED = re.compile(r"(?:\b(?:not(?!\s+(?:only|just|merely)\b)|never|no\s+longer|cannot)|n['\u2019]t)\s+(?:\w+\s+){0,2}\Z", re.I)
 _SENTENCE = re.compile(r"[.!?]\s+(?=[A-Z])|\n\s*\n")
 _LINE_END = re.compile(r"[^\w\n]*(?:\n|$)")
 _STOP = re.compile(r"[.:;]?")
@@ -138,9 +145,14 @@ def _free(taken: list[tuple[int, int]], start: int, end: int) -> bool:
     return (i == 0 or taken[i - 1][1] <= start) and (i == len(taken) or taken[i][0] >= end)
 
 
+def _denied(text: str, start: int) -> bool:
+    """Whether the words before a place deny what follows, as in "not released under"."""
+    return bool(_DENIED.search(text[max(start - 60, 0):start]))
+
+
 def _titles_count(text: str) -> Callable[[int, int], bool]:
     """A test whether the title at a place of the text states a licence."""
-    grants = [m.end() for m in _GRANT.finditer(text)]
+    grants = [m.end() for m in _GRANT.finditer(text) if not _denied(text, m.start())]
     sentences = [0, *(m.end() for m in _SENTENCE.finditer(text))]
 
     def counts(start: int, end: int) -> bool:
@@ -175,7 +187,7 @@ def find_notices(text: str, most_changed: float = 0.2) -> list[tuple[str, int, i
             changed = changed_words(words[first:end], notice)
             decisive = any(w in _NAMES or any(map(str.isdigit, w)) for w in changed)
             states = counts if title else partial(_RIGHTS.search, text)
-            if decisive or len(changed) > most_changed * len(notice) or not states(spans[first][0], spans[end - 1][1]):
+            if decisive or len(changed) > most_changed * len(notice) or not states(spans[first][0], spans[end - 1][1]) or _denied(text, spans[first][0]):
                 continue
             insort(own, (first, end))
             fits.append((*_bytes_saved(" ".join(words[first:end]), " ".join(notice)), first, end, name, len(changed)))
@@ -185,13 +197,19 @@ def find_notices(text: str, most_changed: float = 0.2) -> list[tuple[str, int, i
         if _free(taken, first, end):
             insort(taken, (first, end))
             found.append((name, spans[first][0], _STOP.match(text, spans[end - 1][1]).end(), share, n_changed))
-    return sorted(found, key=lambda notice: notice[1])
+    found.sort(key=lambda notice: notice[1])
+    for i, (notice, after) in enumerate(zip(found, found[1:])):
+        # both BSD licences open alike; the passage after the conditions tells them apart
+        if notice[0] == "BSD-3-Clause" and after[0] == "BSD-2-Clause" and text[notice[2] - 1] == ":":
+            found[i] = ("BSD-2-Clause", *notice[1:])
+    return found
 
 
 def license_notices(docs: DataFrame) -> DataFrame:
     """One row per licence notice found: its document, licence, place (code points, end exclusive) and fit.
 
-    Documents without notices, null texts included, have no rows.
+    Documents without notices, null texts included, have no rows. Repeated documents have theirs each time.
+    Notices that the words before them deny ("not released under ...") do not count.
     """
 
     def scan(doc_ids: list, texts: list) -> dict[str, list]:
