@@ -15,6 +15,9 @@
 
 Pages never influence each other, so a page gets the same witnesses in a small and a large
 corpus. A pair's hits are bounded by the page's length times the places where the edition repeats it.
+
+All joins are merge joins by hint. Spark estimates a table's size from the files it was read from, and a
+few megabytes of compressed text become gigabytes of seeds: it would collect and broadcast them.
 """
 
 from __future__ import annotations
@@ -57,11 +60,12 @@ def passage_hits(seeds: DataFrame, common: int = 100) -> DataFrame:
     common its text, and its hits never depend on other pages.
     """
     editions = seeds.filter(F.col("ref") == 1)
-    known = seeds.filter(F.col("ref") == 0).join(editions.groupBy("seed").agg(F.count("*").alias("n")), "seed")
+    places = editions.groupBy("seed").agg(F.count("*").alias("n"))
+    known = seeds.filter(F.col("ref") == 0).join(places.hint("merge"), "seed")
     least = F.min("n").over(Window.partitionBy("id", F.floor(F.col("pos") / _SPAN)))
     chosen = known.withColumn("least", least).filter(F.col("n") <= F.greatest(F.lit(common), 2 * F.col("least")))
     return editions.select("seed", F.col("id").alias("src"), F.col("pos").alias("src_pos")).join(
-        chosen.select("seed", F.col("id").alias("dst"), F.col("pos").alias("dst_pos")), "seed"
+        chosen.select("seed", F.col("id").alias("dst"), F.col("pos").alias("dst_pos")).hint("merge"), "seed"
     ).drop("seed")
 
 
@@ -291,7 +295,7 @@ def align_passages(passages: DataFrame, docs: DataFrame, width: int = 64, reach:
     """
     pages = docs.filter(F.col("ref") == 0).select(F.col("id").alias("dst"), F.col("text").alias("page_text"))
     eds = docs.filter(F.col("ref") == 1).select(F.col("id").alias("src"), F.col("text").alias("ed_text"))
-    near = passages.join(pages, "dst").withColumn("_from", F.greatest(F.col("dst_begin") - reach, F.lit(0)))
+    near = passages.join(pages.hint("merge"), "dst").withColumn("_from", F.greatest(F.col("dst_begin") - reach, F.lit(0)))
     near = near.withColumn(
         "start", F.expr(r"_from - length(substring_index(substring(page_text, 1, _from), '\n', -1))")
     ).withColumn(
@@ -299,7 +303,7 @@ def align_passages(passages: DataFrame, docs: DataFrame, width: int = 64, reach:
     ).select("dst", "src", "diag", "start", "stop", F.expr("substring(page_text, start + 1, stop - start)").alias("lines"))
     first = F.greatest(F.col("diag") + F.col("start") - width, F.lit(0))
     last = F.col("diag") + F.col("stop") + width
-    job = near.join(eds, "src").select(
+    job = near.join(eds.hint("merge"), "src").select(
         "dst", "src", "start", "lines",
         F.substring("ed_text", (first + 1).cast("int"), (last - first).cast("int")).alias("slice"),
         (F.col("diag") + F.col("start") - first).cast("int").alias("offset"),
@@ -327,7 +331,7 @@ def docwise_alignments(aligned_lines: DataFrame, page_docs: DataFrame) -> DataFr
         F.sort_array(F.collect_list(F.struct((-F.col("matches")).alias("k"), F.col("src").alias("id"), "matches", "alg", "alg2"))).alias("w")
     )
     texts = page_docs.select("id", "text")
-    per_line = lines.join(wits, ["id", "begin"], "left").join(texts, "id").select(
+    per_line = lines.join(wits.hint("merge"), ["id", "begin"], "left").join(texts.hint("merge"), "id").select(
         "id", "begin",
         F.struct(
             F.col("begin"),
@@ -338,7 +342,7 @@ def docwise_alignments(aligned_lines: DataFrame, page_docs: DataFrame) -> DataFr
         ).alias("line"),
     )
     grouped = per_line.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("begin", "line"))).alias("l"))
-    return page_docs.join(grouped, "id", "left").select(
+    return page_docs.join(grouped.hint("merge"), "id", "left").select(
         "id", F.lit(0).alias("ref"), "text", "lineIDs", "pages",
         F.coalesce(F.transform("l", lambda x: x["line"]), F.array().cast(
             "array<struct<begin:int,text:string,wits:array<struct<id:string,matches:int,alg:string,alg2:string>>>>")).alias("lines"),

@@ -8,6 +8,7 @@ from linealign import jobs
 from linealign.operators import grams as G
 from linealign.operators import numbering
 from linealign.operators import selection as S
+from linealign.plans import align as AL
 from linealign.sources.files import load_table
 
 
@@ -51,3 +52,12 @@ def test_gram_frequencies_are_aggregated_not_windowed(spark):
     docs = spark.createDataFrame([("a", 0, "abcdefghij"), ("b", 1, "abcdefghij")], "id string, ref int, text string")
     plan = _plan(G.rare_document_grams(G.document_grams(docs), 100))
     assert "Window" not in plan and "partial_count" in plan
+
+
+def test_alignment_broadcasts_neither_seeds_nor_texts(spark, scratch):
+    rows = [("a", 0, "abcdefghij" * 5), ("b", 1, "abcdefghij" * 5)]
+    spark.createDataFrame(rows, "id string, ref int, text string").write.parquet(f"{scratch}/docs")
+    docs = spark.read.parquet(f"{scratch}/docs")  # Spark takes the size of the files for that of the table
+    hits = AL.passage_hits(AL.document_seeds(docs))
+    lines = AL.align_passages(AL.chain_passages(hits), docs)
+    assert "Broadcast" not in _plan(hits) + _plan(lines)
