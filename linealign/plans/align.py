@@ -136,13 +136,14 @@ def chain_passages(hits: DataFrame, band: int = 50, min_letters: int = 30) -> Da
     def run(batches):
         for batch in batches:
             out = {name: [] for name in _PIECES.names}
-            for row in batch.to_pylist():
+            for number in range(batch.num_rows):
+                row = batch.slice(number, 1).to_pylist()[0]  # the hits of one pair are many
                 places = [(hit["src_pos"], hit["dst_pos"]) for hit in row["hits"]]
-                for number, pieces in enumerate(find_passages(places, band, min_letters)):
+                for passage, pieces in enumerate(find_passages(places, band, min_letters)):
                     for piece in pieces:
                         (src_begin, dst_begin), (src_end, dst_end) = piece[0], piece[-1]
                         diag = sorted(src - dst for src, dst in piece)[len(piece) // 2]
-                        values = (row["src"], row["dst"], number, src_begin, src_end, dst_begin, dst_end, diag, len(piece))
+                        values = (row["src"], row["dst"], passage, src_begin, src_end, dst_begin, dst_end, diag, len(piece))
                         for name, value in zip(_PIECES.names, values):
                             out[name].append(value)
             yield pa.RecordBatch.from_pydict(out, schema=_PIECES)
@@ -155,6 +156,7 @@ def chain_passages(hits: DataFrame, band: int = 50, min_letters: int = 30) -> Da
 _FILLER = 0xE000  # pads the edition so every OCR character has a column within the band
 _GROUP = 64  # pairs aligned together in one vectorised pass
 _ROWS = 4096  # rows whose moves are held at once
+_PASSAGES = 512  # aligned before their lines leave Python
 
 
 def banded_alignment(ocr: str, edition: str, offset: int, width: int) -> tuple[str, str]:
@@ -273,8 +275,8 @@ _LINE_SCHEMA = pa.schema([("dst", pa.string()), ("src", pa.string()), ("begin",
 
 def _align_batches(width: int):
     def run(batches):
-        for batch in batches:
-            rows = [r for r in batch.to_pylist() if r["lines"]]
+        for part in (batch.slice(first, _PASSAGES) for batch in batches for first in range(0, batch.num_rows, _PASSAGES)):
+            rows = [r for r in part.to_pylist() if r["lines"]]
             items = [(r["lines"].replace("-", HYPHEN), (r["slice"] or "").replace("-", HYPHEN), r["offset"]) for r in rows]
             out = {name: [] for name in _LINE_SCHEMA.names}
             for row, (s, d) in zip(rows, banded_alignments(items, width)):

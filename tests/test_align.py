@@ -3,6 +3,7 @@
 import random
 import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -223,3 +224,10 @@ def test_precomputed_edition_grams_give_the_same_alignment(spark, sf001):
     flat = lambda df: sorted((r.id, l.begin, tuple((w.id, w.matches, w.alg, w.alg2) for w in l.wits))
                              for r in df.collect() for l in r.lines)
     assert flat(plain) == flat(reused)
+
+
+def test_aligned_lines_leave_python_in_small_tables():
+    row = {"dst": "p", "src": "e", "start": 0, "lines": "some words\n", "slice": "some words", "offset": 0}
+    tables = list(AL._align_batches(8)([pa.RecordBatch.from_pylist([row] * 2000)]))
+    assert sum(table.num_rows for table in tables) == 2000
+    assert max(table.num_rows for table in tables) < 1000
