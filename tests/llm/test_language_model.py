@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from linealign.llm import language_model as L
@@ -45,6 +46,29 @@ def test_context_predicts_held_out_text(spark, monkeypatch):
     assert sum(row.score for row in walks) > sum(row.base_score for row in walks) + 0.4 * sum(row.n_tokens for row in walks)
 
 
+def test_slopes_are_the_derivatives_by_every_weight(spark):
+    docs = _docs(spark, enumerate(_walks(5, 30)))
+    model = L._vocabulary(L.count_tokens(docs))
+    texts = [row.text for row in docs.collect()]
+
+    def likelihood(weights):
+        return sum(L._log_probabilities(model, weights, L._choices(model, *some[1:])).sum(dtype=float) for some in L._tokens(texts))
+
+    at_zero = L._first_slopes(docs, model)
+    weights = np.random.default_rng(1).normal(0, 0.3, model.weights.shape).astype(np.float32)
+    for start, found in [(model.weights, at_zero), (weights, None)]:
+        with L._sent(docs, start) as sent:
+            slopes = L._slopes(docs, model, sent)
+        if found is not None:
+            assert np.allclose(slopes, found, atol=1e-2)
+        for row, outcome in zip(*np.unravel_index(np.argsort(-np.abs(slopes), axis=None)[:2000:400], slopes.shape)):
+            sides = [start.copy(), start.copy()]
+            sides[0][row, outcome] -= 0.05
+            sides[1][row, outcome] += 0.05
+            rise = (likelihood(sides[1]) - likelihood(sides[0])) / 0.1
+            assert slopes[row, outcome] == pytest.approx(rise, rel=0.02, abs=0.1)
+
+
 def test_probabilities_of_different_texts_sum_to_less_than_one(spark):
     draw = random.Random(3)
     train = [" ".join(draw.choices("abcde", k=draw.randint(0, 2))) for _ in range(400)]
