@@ -54,6 +54,15 @@ def test_gram_frequencies_are_aggregated_not_windowed(spark):
     assert "Window" not in plan and "partial_count" in plan
 
 
+def test_candidate_pairs_shuffle_grams_and_pages_but_no_pairs(spark):
+    docs = spark.createDataFrame([("a", 0, "abcdefghijklm"), ("b", 1, "abcdefghijklm")], "id string, ref int, text string")
+    pairs = G.candidate_pairs(docs, 7, 5, 100)
+    dealt = re.findall(r"hashpartitioning\(([^)]*), \d+\)", _plan(pairs))
+    assert len([keys for keys in dealt if keys.startswith("gram#")]) == 1
+    assert not [keys for keys in dealt if "," in keys]
+    assert [tuple(row) for row in pairs.collect()] == [("b", "a", 7)]
+
+
 def test_alignment_broadcasts_neither_seeds_nor_texts(spark, scratch):
     rows = [("a", 0, "abcdefghij" * 5), ("b", 1, "abcdefghij" * 5)]
     spark.createDataFrame(rows, "id string, ref int, text string").write.parquet(f"{scratch}/docs")
