@@ -46,6 +46,16 @@ def test_context_predicts_held_out_text(spark, monkeypatch):
     assert sum(row.score for row in walks) > sum(row.base_score for row in walks) + 0.4 * sum(row.n_tokens for row in walks)
 
 
+def test_short_texts_do_not_fill_a_table_in_every_task(spark):
+    docs = _docs(spark, enumerate(["a b c"] * 40)).repartition(4)
+
+    def mark(table, *tokens):
+        table[0] = 1
+
+    tables = [L._summed(docs, tokens, mark, np.int64)[0, 0] for tokens in (160, 2 * L._SHARE, 100 * L._SHARE)]
+    assert tables == [1, 2, 4]
+
+
 def test_slopes_are_the_derivatives_by_every_weight(spark):
     docs = _docs(spark, enumerate(_walks(5, 30)))
     model = L._vocabulary(L.count_tokens(docs))
